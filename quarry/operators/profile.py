@@ -27,16 +27,15 @@ def by_dimensions(df: DataFrame, dims: list[str], aggs: list[Column]) -> DataFra
 def measures_long(df: DataFrame, measures: list[str], stats) -> DataFrame:
     """One row per measure from a single wide aggregate.
 
-    ``stats(col)`` returns a list of aliased aggregate columns for one measure;
-    the aliases must be the same for every measure.
+    ``stats(col)`` returns (name, aggregate column) pairs for one measure; the
+    names are the same for every measure.
     """
     exprs = []
-    names = None
+    names: list[str] = []
     for i, m in enumerate(measures):
-        cols = stats(F.col(m))
-        if names is None:
-            names = [c._jc.toString().split(" AS ")[-1].strip("`") for c in cols]
-        exprs += [c.alias(f"_{i}_{k}") for k, c in enumerate(cols)]
+        pairs = stats(F.col(m))
+        names = [n for n, _ in pairs]
+        exprs += [c.alias(f"_{i}_{k}") for k, (_, c) in enumerate(pairs)]
     wide = df.agg(*exprs)
     structs = [
         F.struct(F.lit(m).alias("measure"), *[F.col(f"_{i}_{k}").alias(names[k]) for k in range(len(names))])
