@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import f_sf, t_ppf, t_two_sided, vec
+from quarry.operators.gram import batch_sums, from_upper, raw_moments, shifted_moments, upper
 
 INTERCEPT = "(Intercept)"
 _ALIAS_TOL = 1e-9
@@ -119,33 +120,11 @@ def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def moment_exprs(y: str, xs: list[str], intercept: bool, prefix: str = "") -> list[Column]:
-    """Aggregates of one fit: count, means and co-moments (or raw cross-products)."""
-    cols = [y] + xs
-    exprs = [F.count(F.lit(1)).alias(f"{prefix}n")]
-    for i, a in enumerate(cols):
-        exprs.append(F.avg(F.col(a).cast("double")).alias(f"{prefix}m{i}"))
-        for j in range(i, len(cols)):
-            b = cols[j]
-            if intercept:
-                e = F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double"))
-            else:
-                e = F.sum(F.col(a).cast("double") * F.col(b).cast("double"))
-            exprs.append(e.alias(f"{prefix}c{i}_{j}"))
-    return exprs
-
-
-def solve_from_moments(row, y: str, xs: list[str], intercept: bool, prefix: str = "") -> LinearFit | None:
-    n = int(row[f"{prefix}n"] or 0)
-    k = len(xs) + 1
+def solve_from_moments(y: str, xs: list[str], n: int, mean: np.ndarray, m: np.ndarray, intercept: bool) -> LinearFit | None:
+    """Solve least squares from (n, means, M) where M is the population covariance
+    of (y, xs) for a model with intercept and the raw cross-products otherwise."""
     if n == 0:
         return None
-    mean = np.array([row[f"{prefix}m{i}"] or 0.0 for i in range(k)], dtype=float)
-    m = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = row[f"{prefix}c{i}_{j}"]
-            m[i, j] = m[j, i] = float(v) if v is not None else 0.0
     scale = float(n) if intercept else 1.0
     a_full = m[1:, 1:] * scale
     b_full = m[1:, 0] * scale
@@ -153,7 +132,7 @@ def solve_from_moments(row, y: str, xs: list[str], intercept: bool, prefix: str
     kept: list[int] = []
     for j in range(len(xs)):
         ajj = a_full[j, j]
-        if ajj <= 1e-12 * max(1.0, abs(syy)) and ajj <= 0:
+        if ajj <= 0:
             continue
         if kept:
             akk = a_full[np.ix_(kept, kept)]
@@ -161,7 +140,7 @@ def solve_from_moments(row, y: str, xs: list[str], intercept: bool, prefix: str
             resid = ajj - akj @ np.linalg.solve(akk, akj)
         else:
             resid = ajj
-        if ajj > 0 and resid > _ALIAS_TOL * ajj:
+        if resid > _ALIAS_TOL * ajj:
             kept.append(j)
     dropped = [xs[j] for j in range(len(xs)) if j not in kept]
     if kept:
@@ -173,9 +152,9 @@ def solve_from_moments(row, y: str, xs: list[str], intercept: bool, prefix: str
         inv = np.zeros((0, 0))
         slopes = np.zeros(0)
         sse = syy
-    xbar = mean[1:][kept]
     names = [xs[j] for j in kept]
     if intercept:
+        xbar = mean[1:][kept]
         b0 = mean[0] - xbar @ slopes
         mx = inv @ xbar
         top = np.concatenate([[1.0 / n + xbar @ mx], -mx])
@@ -185,91 +164,114 @@ def solve_from_moments(row, y: str, xs: list[str], intercept: bool, prefix: str
         full[1:, 1:] = inv
         beta = np.concatenate([[b0], slopes])
         terms = [INTERCEPT] + names
-        sst = syy
     else:
         full = inv
         beta = slopes
         terms = names
-        sst = syy
-    sse = max(float(sse), 0.0)
-    return LinearFit(y, terms, dropped, beta, full, n, sse, float(sst), intercept,
+    return LinearFit(y, terms, dropped, beta, full, n, max(float(sse), 0.0), float(syy), intercept,
                      {c: float(v) for c, v in zip([y] + xs, mean)})
 
 
 def ols(df: DataFrame, y: str, xs: list[str], intercept: bool = True) -> LinearFit | None:
-    """Least squares of y on xs over rows where y and every x are non-null."""
-    rows = complete_rows(df, [y] + xs)
-    return solve_from_moments(rows.agg(*moment_exprs(y, xs, intercept)).collect()[0], y, xs, intercept)
+    """Least squares of y on xs over rows where y and every x are non-null.
 
+    One cheap aggregate gives the means; one Arrow pass gives the shifted
+    cross-products (see ``quarry.operators.gram``).
+    """
+    cols = [y] + xs
+    if intercept:
+        n, mean, cov = shifted_moments(df, cols)
+        return solve_from_moments(y, xs, n, mean, cov, True)
+    n, sums, cross = raw_moments(df, cols)
+    return solve_from_moments(y, xs, n, sums / max(n, 1), cross, False)
 
-def ols_by(df: DataFrame, group: str, y: str, xs: list[str], intercept: bool = True) -> dict:
-    """One fit per group value in a single grouped aggregate."""
-    rows = complete_rows(df, [y] + xs)
-    out = {}
-    for r in rows.groupBy(group).agg(*moment_exprs(y, xs, intercept)).collect():
-        out[r[group]] = solve_from_moments(r, y, xs, intercept)
-    return out
 
+def ols_by(df: DataFrame, group: str, values: list, y: str, xs: list[str], intercept: bool = True) -> dict:
+    """One fit per listed group value."""
+    return {v: ols(df.filter(F.col(group) == v), y, xs, intercept) for v in values}
 
-def ols_many(df: DataFrame, ys: list[str], xs: list[str], intercept: bool = True) -> dict[str, LinearFit | None]:
-    """Several outcomes on one design in a single pass. Each outcome uses the
-    rows where it and the design are non-null."""
-    exprs = []
-    for k, y in enumerate(ys):
-        sub = complete_rows_flag([y] + xs)
-        cols = [y] + xs
-        prefix = f"o{k}_"
-        exprs.append(F.count_if(sub).alias(f"{prefix}n"))
-        for i, a in enumerate(cols):
-            ca = F.when(sub, F.col(a).cast("double"))
-            exprs.append(F.avg(ca).alias(f"{prefix}m{i}"))
-            for j in range(i, len(cols)):
-                cb = F.when(sub, F.col(cols[j]).cast("double"))
-                e = F.covar_pop(ca, cb) if intercept else F.sum(ca * cb)
-                exprs.append(e.alias(f"{prefix}c{i}_{j}"))
-    row = df.agg(*exprs).collect()[0]
-    return {y: solve_from_moments(row, y, xs, intercept, prefix=f"o{k}_") for k, y in enumerate(ys)}
-
-
-def complete_rows_flag(cols: list[str]) -> Column:
+
+def ols_many(df: DataFrame, ys: list[str], xs: list[str]) -> dict[str, LinearFit | None]:
+    """Several outcomes on one design in a single pass; each outcome uses the rows
+    where it and the design are non-null."""
+    k = len(xs)
+    cols = ys + xs
     cond = F.lit(True)
-    for c in cols:
+    for c in xs:
         cond = cond & F.col(c).isNotNull()
-    return cond
+    row = df.filter(cond).agg(*[F.avg(F.col(c).cast("double")) for c in cols]).collect()[0]
+    shift = np.array([0.0 if v is None else float(v) for v in row])
+    q = len(ys)
+    width_one = 1 + (k + 1) + (k + 1) * (k + 2) // 2
+
+    def fn(x):
+        x = x - shift
+        design = x[:, q:]
+        ok = ~np.isnan(design).any(axis=1)
+        out = []
+        for j in range(q):
+            mask = ok & ~np.isnan(x[:, j])
+            z = np.column_stack([x[mask, j], design[mask]])
+            out.append(np.concatenate([[len(z)], z.sum(axis=0), upper(z.T @ z)]))
+        return np.concatenate(out)
+
+    v = batch_sums(df, cols, fn, q * width_one)
+    fits = {}
+    for j, y in enumerate(ys):
+        part = v[j * width_one:(j + 1) * width_one]
+        n = int(round(part[0]))
+        if n == 0:
+            fits[y] = None
+            continue
+        d = part[1:k + 2] / n
+        cov = from_upper(part[k + 2:], k + 1) / n - np.outer(d, d)
+        c0 = np.concatenate([[shift[j]], shift[q:]])
+        fits[y] = solve_from_moments(y, xs, n, c0 + d, cov, True)
+    return fits
 
 
 def _term_cols(fit: LinearFit) -> list[Column]:
     return [F.lit(1.0) if t == INTERCEPT else F.col(t).cast("double") for t in fit.terms]
 
 
-def sandwich(fit: LinearFit, rows: DataFrame, weight: Column) -> np.ndarray:
-    """(X'X)^-1 (sum w_i x_i x_i') (X'X)^-1 with the meat aggregated over rows."""
-    cols = _term_cols(fit)
-    p = fit.p
-    exprs = []
-    for i in range(p):
-        for j in range(i, p):
-            exprs.append(F.sum(weight * cols[i] * cols[j]).alias(f"s{i}_{j}"))
-    r = rows.agg(*exprs).collect()[0]
-    meat = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            meat[i, j] = meat[j, i] = float(r[f"s{i}_{j}"] or 0.0)
-    return fit.xtx_inv @ meat @ fit.xtx_inv
+def hc_covariance(fit: LinearFit, df: DataFrame, kind: str = "HC3") -> np.ndarray:
+    """Heteroskedasticity-robust covariance: HC0 weighs x x' by e^2, HC3 by e^2 / (1 - h)^2.
 
+    The meat sum(w_i x_i x_i') is one Arrow pass with the fit's coefficients
+    and (X'X)^-1 shipped to the tasks.
+    """
+    xs = [t for t in fit.terms if t != INTERCEPT]
+    beta, inv, p = fit.beta, fit.xtx_inv, fit.p
+    add_one = fit.intercept
+
+    def fn(x):
+        x = x[~np.isnan(x).any(axis=1)]
+        design = np.column_stack([np.ones(len(x)), x[:, 1:]]) if add_one else x[:, 1:]
+        e = x[:, 0] - design @ beta
+        if kind == "HC3":
+            h = np.einsum("ij,jk,ik->i", design, inv, design)
+            w = e * e / (1.0 - h) ** 2
+        else:
+            w = e * e
+        return upper(design.T @ (design * w[:, None]))
 
-def hc_covariance(fit: LinearFit, df: DataFrame, kind: str = "HC3") -> np.ndarray:
-    """Heteroskedasticity-robust covariance: HC0 uses e^2, HC3 e^2 / (1 - h)^2."""
-    rows = complete_rows(df, [fit.y] + [t for t in fit.terms if t != INTERCEPT])
-    e = F.col(fit.y).cast("double") - fit.prediction()
-    if kind == "HC0":
-        w = e * e
-    elif kind == "HC3":
-        h = fit.leverage()
-        w = (e * e) / ((F.lit(1.0) - h) * (F.lit(1.0) - h))
-    else:
-        raise ValueError(kind)
-    return sandwich(fit, rows, w)
+    meat = from_upper(batch_sums(df, [fit.y] + xs, fn, p * (p + 1) // 2), p)
+    return inv @ meat @ inv
+
+
+def residual_sums(fit: LinearFit, df: DataFrame, fn_rows, width: int) -> np.ndarray:
+    """Sum a function of (design, residual) over the fit's complete rows."""
+    xs = [t for t in fit.terms if t != INTERCEPT]
+    beta = fit.beta
+    add_one = fit.intercept
+
+    def fn(x):
+        x = x[~np.isnan(x).any(axis=1)]
+        design = np.column_stack([np.ones(len(x)), x[:, 1:]]) if add_one else x[:, 1:]
+        e = x[:, 0] - design @ beta
+        return fn_rows(design, e, x[:, 0])
+
+    return batch_sums(df, [fit.y] + xs, fn, width)
 
 
 def cluster_covariance(fit: LinearFit, df: DataFrame, entity: str) -> np.ndarray:
@@ -305,10 +307,6 @@ def wald_f(fit: LinearFit, cov: np.ndarray, restricted: list[str], targets: list
     return stat, f_sf(stat, len(idx), fit.df_resid)
 
 
-def coefficient_frame(spark: SparkSession, fit: LinearFit, extra: dict | None = None) -> list[tuple]:
-    return fit.coefficient_rows()
-
-
 def treatment_levels(df: DataFrame, col: str) -> list[str]:
     """Distinct non-null levels of a factor, alphabetical; the first is the baseline.
 

@@ -78,11 +78,11 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
     r = running_weight(counts, score, ["pos", "neg"])
-    totals = counts.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    totals = counts.agg(F.sum("pos").alias("_tot_pos"), F.sum("neg").alias("_tot_neg"))
     pts = r.crossJoin(F.broadcast(totals)).select(
         F.col(score).cast("double").alias("threshold"),
-        ((F.col("_P") - F.col("pos_before")) / F.col("_P")).alias("tpr"),
-        ((F.col("_N") - F.col("neg_before")) / F.col("_N")).alias("fpr"),
+        ((F.col("_tot_pos") - F.col("pos_before")) / F.col("_tot_pos")).alias("tpr"),
+        ((F.col("_tot_neg") - F.col("neg_before")) / F.col("_tot_neg")).alias("fpr"),
     )
     origin = totals.select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))
     return pts.unionByName(origin)
