@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -21,6 +22,8 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
