@@ -253,3 +253,101 @@ def resume_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.join(sent, "doc_id", "left").join(best, "doc_id", "left").join(skills, "doc_id", "left").select(
         "doc_id", "distinct_words", "score", "compound", "label", "top_item_id", "top_score",
         F.coalesce(F.col("skill_mentions"), F.lit(0)).cast("bigint").alias("skill_mentions"))
+
+
+def question_draws(spark: SparkSession, data_dir: str, rounds: int = 1, seed: int = 7, per_round: int = 5,
+                   history: DataFrame | None = None) -> DataFrame:
+    """Up to five random catalogue questions per document and round, never repeating
+    a question already shown to that document.
+
+    Each document draws catalogue positions from a seeded hash of (document,
+    draw number), so the work per document is bounded by the number of
+    questions it needs rather than the catalogue size; repeats and seen
+    questions are skipped. A document whose draws run short (a nearly
+    exhausted catalogue) is completed by ranking all its eligible items by a
+    seeded hash. Results do not depend on partitioning.
+    """
+    from quarry.operators.ordering import global_rank
+
+    docs = documents(spark, data_dir).select("doc_id")
+    cat = _catalog(spark, data_dir).select("item_id").distinct()
+    ranked_cat = global_rank(cat, [F.col("item_id").asc()], "_pos").withColumn("_pos", F.col("_pos") - 1)
+    n_items = ranked_cat.count()
+    need = rounds * per_round
+    hist = history.select("doc_id", "item_id").distinct().join(cat, "item_id") if history is not None else spark.createDataFrame([], "doc_id bigint, item_id bigint")
+    h = hist.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_h"))
+    d = docs.join(h, "doc_id", "left").withColumn("_h", F.coalesce(F.col("_h"), F.lit(0))).withColumn(
+        "_want", F.least(F.lit(need), F.lit(n_items) - F.col("_h")))
+    draws = F.sequence(F.lit(0), F.lit(3) * (F.col("_want") + F.col("_h")) + 20)
+    cand = d.filter(F.col("_want") > 0).select("doc_id", "_want", F.explode(draws).alias("_j")).withColumn(
+        "_pos", F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_j")), F.lit(max(n_items, 1))))
+    cand = cand.join(ranked_cat, "_pos").join(hist.withColumn("_seen", F.lit(True)), ["doc_id", "item_id"], "left").filter(F.col("_seen").isNull())
+    first = cand.groupBy("doc_id", "item_id").agg(F.min("_j").alias("_j"), F.first("_want").alias("_want"))
+    w = Window.partitionBy("doc_id").orderBy("_j")
+    picked = first.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= F.col("_want"))
+    got = picked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_got"))
+    short = d.filter(F.col("_want") > 0).join(got, "doc_id", "left").filter(F.coalesce(F.col("_got"), F.lit(0)) < F.col("_want")).select("doc_id", "_want")
+    every = short.select("doc_id", "_want", F.explode(F.sequence(F.lit(0), F.lit(max(n_items - 1, 0)))).alias("_pos")).join(ranked_cat, "_pos")
+    fill = every.join(hist.withColumn("_seen", F.lit(True)), ["doc_id", "item_id"], "left").filter(F.col("_seen").isNull()).withColumn(
+        "_key", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("item_id")))
+    fill = fill.withColumn("_k", F.row_number().over(Window.partitionBy("doc_id").orderBy("_key", "item_id"))).filter(F.col("_k") <= F.col("_want"))
+    chosen = picked.select("doc_id", "item_id", "_k").join(short.select("doc_id"), "doc_id", "left_anti").unionByName(fill.select("doc_id", "item_id", "_k"))
+    return chosen.select(
+        "doc_id", (F.floor((F.col("_k") - 1) / per_round) + 1).cast("int").alias("round"),
+        (F.pmod(F.col("_k") - 1, F.lit(per_round)) + 1).cast("int").alias("position"), "item_id")
+
+
+# Determiners and adjective suffixes used by the shape tagger below.
+DETERMINERS = ["a", "an", "the", "this", "that", "these", "those", "le", "la", "les", "un", "une", "el", "los", "las", "der", "die", "das", "ein", "eine"]
+
+
+def shape_tag(word, lower, nxt) -> "F.Column":
+    """A coarse part-of-speech tag from word shape: DT, CD, PUNCT, NNP, JJ or NN.
+
+    The documents carry no tags; callers with a tagger pass their own tag column.
+    """
+    return (
+        F.when(lower.isin(*DETERMINERS), F.lit("DT"))
+        .when(word.rlike(r"^\p{N}+$"), F.lit("CD"))
+        .when(~word.rlike(r"[\p{L}\p{N}]"), F.lit("PUNCT"))
+        .when(word.rlike(r"^\p{Lu}"), F.lit("NNP"))
+        .when(lower.rlike(r"(able|ible|al|ful|ive|ous|less|ic)$"), F.lit("JJ"))
+        .otherwise(F.lit("NN"))
+    )
+
+
+def token_features(tokens: DataFrame, tag_col: str = "pos") -> DataFrame:
+    """Per-token features for sequence labelling plus B/I/O noun-chunk tags.
+
+    tokens: (doc_id, sent, idx, word, pos). Neighbours come from lag and lead
+    within one sentence. A chunk is an optional determiner, any adjectives and
+    a noun: a segment starts at every token except an adjective or noun that
+    follows a determiner or adjective; segments that end in a noun are chunks.
+    """
+    w = Window.partitionBy("doc_id", "sent").orderBy("idx")
+    lower = F.lower("word")
+    base = tokens.select(
+        "doc_id", "sent", "idx", "word", F.col(tag_col).alias("pos"), lower.alias("lower"),
+        F.substring(lower, -3, 3).alias("suffix3"), F.substring(lower, -2, 2).alias("suffix2"),
+        (F.col("word").rlike(r"^\p{Lu}+$") & F.col("word").rlike(r"\p{L}")).alias("is_upper"),
+        F.col("word").rlike(r"^\p{Lu}[\p{Ll}']*$").alias("is_title"), F.col("word").rlike(r"^\p{N}+$").alias("is_digit"),
+        F.substring(F.col(tag_col), 1, 2).alias("pos_prefix"),
+        F.lag("word").over(w).alias("prev_word"), F.lead("word").over(w).alias("next_word"),
+        F.lag(tag_col).over(w).alias("prev_pos"), F.lead(tag_col).over(w).alias("next_pos"),
+    ).withColumn("bos", F.col("prev_word").isNull()).withColumn("eos", F.col("next_word").isNull())
+    nounish = F.col("pos").isin("NN", "NNP", "JJ")
+    continues = nounish & F.col("prev_pos").isin("DT", "JJ")
+    starts = base.withColumn("_seg", F.sum(F.when(continues, 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ws = Window.partitionBy("doc_id", "sent", "_seg")
+    seg = starts.withColumn("_last_pos", F.last("pos").over(ws.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).withColumn(
+        "_first", F.min("idx").over(ws)).withColumn("_chunk", F.col("_last_pos").isin("NN", "NNP") & (F.col("pos").isin("DT", "JJ", "NN", "NNP")))
+    chunk = F.when(~F.col("_chunk"), F.lit("O")).when(F.col("idx") == F.col("_first"), F.lit("B-NP")).otherwise(F.lit("I-NP"))
+    return seg.select(*[c for c in base.columns], chunk.alias("chunk")).drop()
+
+
+def document_token_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token features and noun-chunk tags of every document, tagged by word shape."""
+    t = document_token_table(spark, data_dir)
+    w = Window.partitionBy("doc_id", "sent").orderBy("idx")
+    tagged = t.withColumn("pos", shape_tag(F.col("word"), F.lower("word"), F.lead("word").over(w)))
+    return token_features(tagged)

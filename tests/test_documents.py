@@ -146,3 +146,37 @@ def test_sentiment_thresholds(spark):
     from quarry.operators.textmining import compound
     v = spark.createDataFrame([(0.0,), (0.2,)], "s double").select(compound(F.col("s")).alias("c")).collect()
     assert v[0].c == 0.0 and math.isclose(v[1].c, 0.2 / math.sqrt(0.04 + 15))
+
+
+def test_question_draws_distinct_and_unseen(spark, sf001):
+    hist = spark.createDataFrame([(0, 1), (0, 2), (1, 3)], "doc_id long, item_id long")
+    got = dm.question_draws(spark, sf001, rounds=3, seed=5, history=hist).collect()
+    again = dm.question_draws(spark.newSession(), sf001, rounds=3, seed=5, history=hist).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, again))
+    by_doc = {}
+    for r in got:
+        by_doc.setdefault(r.doc_id, []).append(r)
+    _, docs = duckdb_rows("SELECT count(*) FROM documents", sf001)
+    _, cat = duckdb_rows("SELECT count(DISTINCT item_id) FROM benchmark", sf001)
+    assert len(by_doc) == docs[0][0]
+    for d, rows in by_doc.items():
+        items = [r.item_id for r in rows]
+        assert len(items) == len(set(items)) == min(15, cat[0][0] - (2 if d == 0 else 1 if d == 1 else 0))
+        assert sorted((r.round, r.position) for r in rows) == [(k // 5 + 1, k % 5 + 1) for k in range(len(items))]
+    assert not {1, 2} & {r.item_id for r in by_doc[0]}
+
+
+def test_question_draws_exhausted_catalogue(spark, sf001):
+    got = dm.question_draws(spark, sf001, rounds=20, seed=1).collect()
+    _, cat = duckdb_rows("SELECT count(DISTINCT item_id) FROM benchmark", sf001)
+    per = Counter(r.doc_id for r in got)
+    assert set(per.values()) == {min(100, cat[0][0])}
+
+
+def test_noun_chunks(spark):
+    # Made-up tagged sentence for the test.
+    rows = [(1, 0, 0, "The", "DT"), (1, 0, 1, "quick", "JJ"), (1, 0, 2, "fox", "NN"), (1, 0, 3, "jumps", "VB"), (1, 0, 4, "a", "DT"), (1, 0, 5, "fence", "NN"), (1, 0, 6, ".", "PUNCT")]
+    df = spark.createDataFrame(rows, "doc_id long, sent int, idx int, word string, pos string")
+    got = [(r.word, r.chunk, r.bos, r.eos, r.suffix3) for r in dm.token_features(df).orderBy("idx").collect()]
+    assert [g[1] for g in got] == ["B-NP", "I-NP", "I-NP", "O", "B-NP", "I-NP", "O"]
+    assert got[0][2] and got[-1][3] and got[1][4] == "ick"
