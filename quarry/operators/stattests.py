@@ -7,6 +7,8 @@ p-values come from the Arrow-batched distribution functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,36 +107,44 @@ def one_way_anova(df: DataFrame, y: str, group: str, source_name: str | None = N
 
 
 def correlation_matrix(df: DataFrame, cols: list[str], min_n: int = 2) -> DataFrame:
-    """Pearson r for every ordered pair with pairwise deletion, in one aggregate.
+    """Pearson r for every ordered pair with pairwise deletion of nulls.
 
-    r is built from regr_sxy, regr_sxx and regr_syy, which skip rows where
-    either value is null and give null instead of an error for a constant.
+    Pairwise moments are matrix products of the null mask and the zero-filled
+    values, so one Arrow pass computes all pairs: n = M'M, sums S = X'M,
+    squares Q = (X*X)'M and cross-products P = X'X, taken about the column
+    means to avoid cancellation. r is null when either column is constant over
+    the pair's rows or fewer than ``min_n`` rows remain.
     """
-    exprs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            exprs += [
-                F.regr_count(ya, xb).alias(f"n_{i}_{j}"),
-                F.regr_sxy(ya, xb).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(ya, xb).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(ya, xb).alias(f"syy_{i}_{j}"),
-            ]
-            pairs.append((i, j))
-    agg = df.agg(*exprs)
-    structs = []
-    for i, j in pairs:
-        n = F.col(f"n_{i}_{j}")
-        den = F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}"))
-        r = F.when((n >= min_n) & (den > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy_{i}_{j}") / den)))
-        if i == j:
-            r = F.when((n >= min_n) & (den > 0), F.lit(1.0))
-        structs.append(F.struct(F.lit(cols[i]).alias("row_var"), F.lit(cols[j]).alias("col_var"), n.cast("bigint").alias("n"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("row_var"), F.lit(cols[i]).alias("col_var"), n.cast("bigint").alias("n"), r.alias("r")))
-    return agg.select(F.inline(F.array(*structs)))
+    import numpy as np
+
+    from quarry.operators.gram import batch_sums
+
+    k = len(cols)
+    row = df.agg(*[F.avg(F.col(c).cast("double")) for c in cols]).collect()[0]
+    shift = np.array([0.0 if v is None else float(v) for v in row])
+
+    def fn(x):
+        m = (~np.isnan(x)).astype(float)
+        z = np.where(np.isnan(x), 0.0, x - shift)
+        return np.concatenate([(m.T @ m).ravel(), (z.T @ m).ravel(), ((z * z).T @ m).ravel(), (z.T @ z).ravel()])
+
+    v = batch_sums(df, cols, fn, 4 * k * k)
+    n, sx, qx, pxy = (v[i * k * k:(i + 1) * k * k].reshape(k, k) for i in range(4))
+    out = []
+    for i in range(k):
+        for j in range(k):
+            nij = n[i, j]
+            r = None
+            if nij >= min_n:
+                # S[a, b] is the sum of column a over rows where b is present.
+                cxy = pxy[i, j] - sx[i, j] * sx[j, i] / nij
+                cxx = qx[i, j] - sx[i, j] ** 2 / nij
+                cyy = qx[j, i] - sx[j, i] ** 2 / nij
+                scale = max(abs(qx[i, j]), abs(qx[j, i]), 1e-300)
+                if cxx > 1e-12 * scale and cyy > 1e-12 * scale:
+                    r = 1.0 if i == j else max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy)))
+            out.append((cols[i], cols[j], int(round(nij)), r))
+    return df.sparkSession.createDataFrame(out, "row_var string, col_var string, n bigint, r double")
 
 
 def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
