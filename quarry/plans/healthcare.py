@@ -524,12 +524,26 @@ VIEWS = {
 
 
 def healthcare_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every reporting view whose tables exist as temp views and report their sizes."""
+    """Refresh the reporting views as temporary views and report their sizes.
+
+    Views over the six delivered tables are always built; views over the
+    other app tables are built when those tables are registered in the
+    session (as views or catalogue tables named as in the app schema).
+    """
+    from quarry.plans import healthcare_views as extra
+
     parts = []
     for name, fn in VIEWS.items():
         view = fn(spark, data_dir)
         view.createOrReplaceTempView(name)
         parts.append(view.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows"))
+    for name, (needs, fn) in extra.VIEWS.items():
+        tables = extra.available(spark, needs)
+        if tables is None or name in VIEWS:
+            continue
+        view = fn(tables)
+        view.createOrReplaceTempView(name)
+        parts.append(view.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -1,0 +1,148 @@
+"""Reporting views over the app tables that later deliveries add: ambulances,
+clinics, appointments, feedback, tickets, referrals, tips, conditions, activity
+logs and user roles. Each view is a function of its tables; the refresh job
+builds the ones whose tables are registered."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.functions.exprs import completed_years
+
+DEFAULT_CUTOFF = dt.date(2022, 10, 23)
+DEFAULT_AS_OF = dt.date(2024, 12, 31)
+
+
+def _is(col: str, value: str):
+    return F.lower(F.rtrim(F.col(col))) == value.lower()
+
+
+def last_maintenance_date_six_months(t: dict[str, DataFrame], cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Owned ambulances last serviced before the cutoff, with their driver, by service date."""
+    a, e = t["ambulance"], t["employee"]
+    j = a.filter(F.coalesce(F.col("self_owned"), F.lit(False)) & (F.col("last_maintenance_date") < F.lit(cutoff))).join(
+        e.select(F.col("employeeID").alias("driver"), "full_name", "phoneNumber"), "driver")
+    return j.select("full_name", "phoneNumber", "ambulance_number", "operation_start_time", "operation_end_time", "last_maintenance_date")
+
+
+def clinic_with_no_ambulance(t: dict[str, DataFrame], include_null: bool = False) -> DataFrame:
+    """Clinics without an ambulance (empty value; optionally null too) with the doctor in contact."""
+    c, u = t["clinics"], t["users"]
+    none = (F.col("ambulance") == "") | (F.col("ambulance").isNull() if include_null else F.lit(False))
+    j = c.filter(none).join(u.select(F.col("user_ID").alias("doctor"), F.col("full_name").alias("doctor_name"), "phoneNumber", "personal_emailID"), "doctor")
+    return j.select("clinic_name", "address", "city", "state", "zip_code", "doctor_name", "phoneNumber", "personal_emailID")
+
+
+def recurring_appointments(t: dict[str, DataFrame]) -> DataFrame:
+    """Recurring appointments with the doctor's details."""
+    a, u = t["appointments"], t["users"]
+    j = a.filter(F.coalesce(F.col("recurring"), F.lit(False))).join(
+        u.select(F.col("user_ID").alias("doctor"), F.col("full_name").alias("doctor_name"), "specialisation", "experience", "department"), "doctor")
+    return j.select(F.col("Appointment_Date").alias("last_appointment_date"), "start_time", "end_time", "doctor_name", "specialisation", "experience", "department")
+
+
+def negative_feedback_users(t: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Negative feedback with the author's age in completed years (feedback date kept for ordering)."""
+    u, f = t["users"], t["feedback"]
+    j = f.filter(_is("feedback_type", "negative")).join(u, f["given_by"] == u["user_ID"])
+    return j.select("full_name", "gender", "login_as", completed_years(F.col("dateOfbirth"), F.lit(as_of)).alias("age"), "personal_emailID",
+                    "feedback_subject", "feedback_description", "rating", "feedback_date")
+
+
+def escalated_tickets(t: dict[str, DataFrame]) -> DataFrame:
+    u, k = t["users"], t["ticket"]
+    j = k.filter(_is("ticket_status", "ESCALATED")).join(u.select(F.col("user_ID").alias("user_id"), "full_name", "personal_emailID"), "user_id")
+    return j.select("full_name", "personal_emailID", "issue_related_to", "ticket_description")
+
+
+def inactive_clinics(t: dict[str, DataFrame]) -> DataFrame:
+    c = t["clinics"]
+    return c.filter(F.col("active_status") == F.lit(False)).select("clinic_name", "email", "city", "state", "zip_code")
+
+
+def tips_campaign(t: dict[str, DataFrame]) -> DataFrame:
+    """One row per user and tip for the user's health condition."""
+    u, h, tips = t["users"], t["health_condition"], t["tips_n_info"]
+    j = u.join(h, u["health_condition"] == h["health_condition_id"]).join(tips.withColumnRenamed("health_condition", "_tip_condition"),
+                                                                          F.col("health_condition_id") == F.col("_tip_condition"))
+    return j.select("full_name", "gender", "blood_group", "Usual_Requirements", "personal_emailID", "health_condition_name",
+                    "health_condition_description", "title", "tip_description")
+
+
+def insurance_required(t: dict[str, DataFrame]) -> DataFrame:
+    u, h = t["users"], t["health_condition"]
+    j = u.filter(F.col("Insurance") == F.lit(False)).join(h, u["health_condition"] == h["health_condition_id"])
+    return j.select("full_name", "gender", "blood_group", "Usual_Requirements", "personal_emailID", "health_condition_name", "health_condition_description")
+
+
+def referral_leaderboard(t: dict[str, DataFrame]) -> DataFrame:
+    """Referrers with their number of referrals and the latest referral date."""
+    u, r = t["users"], t["referrals"]
+    j = u.join(r, u["Referral_code"] == r["Referred_code"])
+    return j.groupBy("user_ID", "full_name", "personal_emailID").agg(
+        F.count(F.lit(1)).alias("n_referrals"), F.max("referral_date").alias("latest_referral_date"))
+
+
+def error_logs(t: dict[str, DataFrame]) -> DataFrame:
+    a, u = t["activity_tracker"], t["users"]
+    j = a.filter(_is("activity_status", "Error")).join(u.select(F.col("user_ID").alias("assigned_to"), F.col("login_as").alias("user_type"), F.col("full_name").alias("name_of_user")), "assigned_to")
+    return j.select("created_date", "title", "activity_description", "activity_type", "user_type", "name_of_user")
+
+
+def modified_logs(t: dict[str, DataFrame]) -> DataFrame:
+    """Activities whose modified date differs from the creation date (null dates drop out)."""
+    a, u = t["activity_tracker"], t["users"]
+    j = a.filter(F.col("created_date") != F.col("last_modified_date")).join(
+        u.select(F.col("user_ID").alias("assigned_to"), F.col("login_as").alias("user_type"), F.col("full_name").alias("name_of_user")), "assigned_to")
+    return j.select("created_date", "last_modified_date", "title", "activity_description", "activity_type", "user_type", "name_of_user")
+
+
+def _user_roles(t, cond) -> DataFrame:
+    u, r = t["users"], t["user_role"]
+    j = u.join(r.select(F.col("user_id").alias("user_ID"), "username", "last_login", F.col("edit_access"), F.col("active_status").alias("_role_active")), "user_ID")
+    return j.filter(cond).select("full_name", "login_as", "username", "last_login")
+
+
+def users_with_edit_access(t: dict[str, DataFrame]) -> DataFrame:
+    return _user_roles(t, F.coalesce(F.col("edit_access"), F.lit(False)))
+
+
+def inactive_users(t: dict[str, DataFrame]) -> DataFrame:
+    """Users whose own flag (not the role's) is inactive."""
+    return _user_roles(t, F.col("active_status") == F.lit(False))
+
+
+def recent_login(t: dict[str, DataFrame], year: int = 2023) -> DataFrame:
+    """Users whose last login falls in the given year, as a date range."""
+    return _user_roles(t, (F.col("last_login") >= F.lit(dt.date(year, 1, 1))) & (F.col("last_login") < F.lit(dt.date(year + 1, 1, 1))))
+
+
+VIEWS: dict[str, tuple[list[str], object]] = {
+    "last_maintenance_date_six_months": (["ambulance", "employee"], last_maintenance_date_six_months),
+    "clinic_with_no_ambulance": (["clinics", "users"], clinic_with_no_ambulance),
+    "recurring_appointments": (["appointments", "users"], recurring_appointments),
+    "negative_feedback_users": (["users", "feedback"], negative_feedback_users),
+    "escalated_tickets": (["users", "ticket"], escalated_tickets),
+    "inactive_clinics": (["clinics"], inactive_clinics),
+    "tips_campaign": (["users", "health_condition", "tips_n_info"], tips_campaign),
+    "insurance_required": (["users", "health_condition"], insurance_required),
+    "referral_leaderboard": (["users", "referrals"], referral_leaderboard),
+    "error_logs": (["activity_tracker", "users"], error_logs),
+    "modified_logs": (["activity_tracker", "users"], modified_logs),
+    "users_with_edit_access": (["users", "user_role"], users_with_edit_access),
+    "inactive_users": (["users", "user_role"], inactive_users),
+    "recent_login": (["users", "user_role"], recent_login),
+}
+
+
+def available(spark: SparkSession, names: list[str]) -> dict[str, DataFrame] | None:
+    """The registered tables by name, or None when one is missing."""
+    out = {}
+    for n in names:
+        if not spark.catalog.tableExists(n):
+            return None
+        out[n] = spark.table(n)
+    return out

@@ -22,7 +22,7 @@ from quarry.operators.linear import INTERCEPT, add_dummies, ols
 from quarry.operators.ranks import auc_from_scores, roc_points
 from quarry.session import job_folder
 from quarry.sources import retail as src
-from quarry.sources.common import sub, write_table
+from quarry.sources.common import persisted, sub, write_table
 
 ROW_KEY = ["date", "product_identifier", "outlet", "department_identifier", "category_of_product", "state", "sales"]
 
@@ -43,6 +43,16 @@ def design(df: DataFrame, factors: list[str], levels: dict[str, list[str]] | Non
     return df, terms, levels
 
 
+def cached_design(rows: DataFrame, y: str, factors: list[str]) -> tuple[DataFrame, list[str], dict]:
+    """The design (y, sell_price, dummies) cached and materialised, built from one
+    computation of the input rows."""
+    with persisted(rows.select(y, "sell_price", *factors)) as cached:
+        d, terms, levels = design(cached, factors)
+        d = d.select(y, *terms).persist(StorageLevel.MEMORY_AND_DISK)
+        d.count()
+    return d, terms, levels
+
+
 def _rows(spark, data_dir, required: list[str]) -> DataFrame:
     e = src.enriched_sales(spark, data_dir)
     cond = F.lit(True)
@@ -53,9 +63,9 @@ def _rows(spark, data_dir, required: list[str]) -> DataFrame:
 
 def sales_ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales on price and category, state and weekday dummies; aliased terms dropped."""
-    rows = _rows(spark, data_dir, ["sales", "sell_price", "state"])
-    d, terms, _ = design(rows, ["category_of_product", "state", "weekday"])
-    fit = ols(d, "sales", terms)
+    with persisted(_rows(spark, data_dir, ["sales", "sell_price", "state"])) as rows:
+        d, terms, _ = design(rows, ["category_of_product", "state", "weekday"])
+        fit = ols(d, "sales", terms)
     out = [r + (fit.n, fit.r2) for r in fit.coefficient_rows()]
     return spark.createDataFrame(out, "term string, estimate double, std_error double, t_value double, p_value double, n bigint, r2 double")
 
@@ -65,9 +75,9 @@ PENALTIES = {"ridge": 0.0, "lasso": 1.0, "elastic_net": 0.1}
 
 def sales_penalized_fits(spark: SparkSession, data_dir: str, lam: float = 4.0) -> DataFrame:
     """Ridge, lasso and elastic net of daily sales on price, category and weekday at one penalty."""
-    rows = _rows(spark, data_dir, ["sales", "sell_price"])
-    d, terms, _ = design(rows, ["category_of_product", "weekday"])
-    m = pen.moments(d, "sales", terms)
+    with persisted(_rows(spark, data_dir, ["sales", "sell_price"])) as rows:
+        d, terms, _ = design(rows, ["category_of_product", "weekday"])
+        m = pen.moments(d, "sales", terms)
     out = []
     for model, alpha in PENALTIES.items():
         b0, beta = pen.solve_penalized(m, lam, alpha)
@@ -85,10 +95,10 @@ def sales_ridge_tuning(spark: SparkSession, data_dir: str, folds: int = 10, seed
     Per-fold sums of the design come from one grouped aggregate; every
     (fold, penalty) fit and its held-out error is then p x p algebra.
     """
-    rows = _rows(spark, data_dir, ["sales", "sell_price"])
-    d, terms, _ = design(rows, ["category_of_product", "weekday"])
-    fold = F.floor(seeded_unit(seed, *ROW_KEY) * folds).cast("int")
-    per_fold = d.withColumn("_fold", fold).groupBy("_fold").agg(*pen.sums_exprs("sales", terms)).collect()
+    with persisted(_rows(spark, data_dir, ["sales", "sell_price"])) as rows:
+        d, terms, _ = design(rows, ["category_of_product", "weekday"])
+        fold = F.floor(seeded_unit(seed, *ROW_KEY) * folds).cast("int")
+        per_fold = d.withColumn("_fold", fold).groupBy("_fold").agg(*pen.sums_exprs("sales", terms)).collect()
     p = len(terms)
     stats = {r["_fold"]: pen.sums_from_row(r, p) for r in per_fold}
     total = [sum(s[i] for s in stats.values()) for i in range(6)]
@@ -117,8 +127,7 @@ def _glm_rows(fit) -> list[tuple]:
 def sales_poisson_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poisson regression of daily units on price, category and weekday, as rate ratios."""
     rows = _rows(spark, data_dir, ["sales", "sell_price"]).filter(F.col("sales") >= 0)
-    d, terms, _ = design(rows, ["category_of_product", "weekday"])
-    d = d.select("sales", *terms).persist(StorageLevel.MEMORY_AND_DISK)
+    d, terms, _ = cached_design(rows, "sales", ["category_of_product", "weekday"])
     fit = fit_glm(d, "sales", terms, "poisson", "log", persist=False)
     dev = poisson_deviance(d, fit)
     d.unpersist()
@@ -127,15 +136,12 @@ def sales_poisson_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sold_design(spark, data_dir):
-    rows = _rows(spark, data_dir, ["sold", "sell_price"])
-    d, terms, levels = design(rows, ["category_of_product", "weekday"])
-    return d, terms, levels
+    return cached_design(_rows(spark, data_dir, ["sold", "sell_price"]), "sold", ["category_of_product", "weekday"])
 
 
 def sold_flag_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of any unit sold on price, category and weekday, with AUC."""
     d, terms, _ = _sold_design(spark, data_dir)
-    d = d.select("sold", *terms).persist(StorageLevel.MEMORY_AND_DISK)
     fit = fit_glm(d, "sold", terms, "binomial", "logit", persist=False)
     auc = auc_from_scores(d.withColumn("_p", fit.mean()), "sold", "_p").collect()[0]["auc"]
     d.unpersist()
@@ -143,18 +149,19 @@ def sold_flag_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "term string, estimate double, std_error double, z_value double, p_value double, n bigint, mcfadden_r2 double, auc double")
 
 
-def sold_flag_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def sold_flag_roc_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """True and false positive rates of the sold-flag logit at each distinct fitted probability."""
     d, terms, _ = _sold_design(spark, data_dir)
-    d = d.select("sold", *terms).persist(StorageLevel.MEMORY_AND_DISK)
     fit = fit_glm(d, "sold", terms, "binomial", "logit", persist=False)
-    return roc_points(d.withColumn("_p", fit.mean()), "sold", "_p")
+    folder = job_folder(spark, "sold_flag_roc_curve", output_dir)
+    write_table(roc_points(d.withColumn("_p", fit.mean()), "sold", "_p"), sub(folder, "roc"))
+    d.unpersist()
+    return spark.read.parquet(sub(folder, "roc"))
 
 
 def sold_flag_deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequential deviance of the sold-flag logit as price, category and weekday enter."""
     d, terms, levels = _sold_design(spark, data_dir)
-    d = d.select("sold", *terms).persist(StorageLevel.MEMORY_AND_DISK)
     cat = [t for t in terms if t.startswith("category_of_product")]
     wk = [t for t in terms if t.startswith("weekday")]
     steps = [("NULL", []), ("sell_price", ["sell_price"]), ("category_of_product", ["sell_price"] + cat), ("weekday", ["sell_price"] + cat + wk)]
@@ -206,9 +213,7 @@ def multiclass_auc(scored: DataFrame, label: str, prob_cols: dict) -> float:
 
 def sales_band_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-class logit of sales band on price and category against the zero-sales band."""
-    rows = _rows(spark, data_dir, ["sales_band", "sell_price"])
-    d, terms, _ = design(rows, ["category_of_product"])
-    d = d.select("sales_band", *terms).persist(StorageLevel.MEMORY_AND_DISK)
+    d, terms, _ = cached_design(_rows(spark, data_dir, ["sales_band", "sell_price"]), "sales_band", ["category_of_product"])
     fit = fit_multinomial(d, "sales_band", terms)
     probs = fit.probabilities()
     scored = d.select("sales_band", *[p.alias(f"_p{c}") for p, c in zip(probs, fit.classes)])
@@ -244,6 +249,7 @@ def sales_regression_tree(spark: SparkSession, data_dir: str, seed: int = 42) ->
     rows = _rows(spark, data_dir, ["sales", "sell_price", "state"]).withColumn(
         "split", F.when(seeded_unit(seed, *ROW_KEY) < 0.5, F.lit("train")).otherwise(F.lit("test"))
     )
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     model = _tree_pipeline(factors).fit(rows.filter(F.col("split") == "train"))
     scored = model.transform(rows).withColumn("leaf", F.col("leaf").cast("int"))
     overall = regression_metrics(scored.filter(F.col("split") == "test"), "sales", "prediction").select(
@@ -255,13 +261,16 @@ def sales_regression_tree(spark: SparkSession, data_dir: str, seed: int = 42) ->
         F.count_if(F.col("split") == "test").alias("n_test"),
         F.sqrt(F.avg(F.when(F.col("split") == "test", e * e))).alias("test_rmse"),
     )
-    return per_leaf.crossJoin(F.broadcast(overall))
+    # One row per leaf: a small table, computed now so the cached rows can be released.
+    leaves = per_leaf.crossJoin(F.broadcast(overall)).collect()
+    rows.unpersist()
+    return spark.createDataFrame(leaves, "leaf int, n_train bigint, prediction double, n_test bigint, test_rmse double, test_rmse_all double, test_r2_all double")
 
 
 def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None) -> DataFrame:
     """Fit eight retail models on a 75% split, score the held-out 25% and rank them:
     R2 and RMSE for the sales models, AUC for the classifiers (like with like)."""
-    base = _rows(spark, data_dir, ["sales", "sell_price", "state"])
+    base = _rows(spark, data_dir, ["sales", "sell_price", "state"]).persist(StorageLevel.MEMORY_AND_DISK)
     levels = factor_levels(base, ["category_of_product", "state", "weekday"])
     d, _, _ = design(base, ["category_of_product", "state", "weekday"], levels)
     d = d.withColumn("split", F.when(seeded_unit(seed, *ROW_KEY) < 0.75, F.lit("train")).otherwise(F.lit("test")))
@@ -303,6 +312,7 @@ def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42,
     folder = job_folder(spark, "retail_model_leaderboard", output_dir)
     write_table(allm, sub(folder, "metrics"))
     d.unpersist()
+    base.unpersist()
     allm = spark.read.parquet(sub(folder, "metrics"))
     order = F.when(F.col("metric") == "rmse", F.col("value")).otherwise(-F.col("value"))
     w = Window.partitionBy("metric").orderBy(order.asc_nulls_last(), F.col("model"))

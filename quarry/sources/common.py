@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,13 @@ def report_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
 
 def sub(folder: str, name: str) -> str:
     return os.path.join(folder, name)
+
+
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep a frame cached (memory, spilling to disk) for the passes of one job."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
