@@ -140,8 +140,7 @@ def correlation_matrix(df: DataFrame, cols: list[str], min_n: int = 2) -> DataFr
                 cxy = pxy[i, j] - sx[i, j] * sx[j, i] / nij
                 cxx = qx[i, j] - sx[i, j] ** 2 / nij
                 cyy = qx[j, i] - sx[j, i] ** 2 / nij
-                scale = max(abs(qx[i, j]), abs(qx[j, i]), 1e-300)
-                if cxx > 1e-12 * scale and cyy > 1e-12 * scale:
+                if cxx > 1e-12 * max(qx[i, j], 1e-300) and cyy > 1e-12 * max(qx[j, i], 1e-300):
                     r = 1.0 if i == j else float(max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy))))
             out.append((cols[i], cols[j], int(round(nij)), r))
     return df.sparkSession.createDataFrame(out, "row_var string, col_var string, n bigint, r double")
