@@ -18,7 +18,8 @@ QUERIES = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @pytest.mark.parametrize("fn,table", QUERIES, ids=[q[0].__name__ for q in QUERIES])
