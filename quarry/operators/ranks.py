@@ -88,10 +88,13 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
     return pts.unionByName(origin)
 
 
-def trimmed_mean(df: DataFrame, value: str, groups: list[str] | None = None, fraction: float = 0.1) -> DataFrame:
-    """Mean after dropping floor(fraction n) lowest and as many highest values."""
+def trimmed_mean(df: DataFrame, value: str, groups: list[str] | None = None, fraction: float = 0.1, counted: str | None = None) -> DataFrame:
+    """Mean after dropping floor(fraction n) lowest and as many highest values.
+
+    ``df`` holds rows, or value counts when ``counted`` names their count column.
+    """
     g = list(groups or [])
-    vc = value_counts(df, value, g)
+    vc = df.withColumnRenamed(counted, "c") if counted else value_counts(df, value, g)
     r = running_weight(vc, value, ["c"], g)
     totals = vc.groupBy(*g).agg(F.sum("c").alias("_n"))
     r = _join_on(r, totals, g)

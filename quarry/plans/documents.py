@@ -3,7 +3,6 @@ matching, sentiment, skills and word clouds over tables of documents."""
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

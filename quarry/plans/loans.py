@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from quarry.functions.distributions import chi2_sf, norm_sf, t_ppf
+from quarry.functions.distributions import chi2_sf, t_ppf
 from quarry.operators import stattests
 from quarry.operators.density import kde_on_grid
 from quarry.operators.evaluation import regression_metrics
 from quarry.operators.linear import ols
-from quarry.operators.ordering import global_rank, top_k
-from quarry.operators.profile import by_dimensions
-from quarry.operators.ranks import auc_from_scores, running_weight
-from quarry.plans.retail import missing_report
+from quarry.operators.ordering import global_rank
+from quarry.operators.profile import by_dimensions, missing_report, shape, value_profile
+from quarry.operators.ranks import auc_from_scores
 from quarry.session import job_folder
 from quarry.sources import ingest
 from quarry.sources.common import sub, write_table
@@ -124,25 +123,6 @@ DEFAULTER_CREDIT_BREAKDOWNS_SQL = "WITH d AS (SELECT * FROM loan_applications WH
 ) + ")\nSELECT *, value / sum(value) OVER (PARTITION BY dimension) AS share FROM g"
 
 
-def shape(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Bias-corrected sample skewness and excess kurtosis per column."""
-    parts = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        agg = df.agg(F.count(x).alias("n"), F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"), F.var_pop(x).alias("v"))
-        n = F.col("n").cast("double")
-        ok = (F.col("n") >= 4) & (F.col("v") > 0)
-        parts.append(agg.select(
-            F.lit(c).alias("column_name"), "n",
-            F.when(ok, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skew"),
-            F.when(ok, ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))).alias("kurtosis"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def loan_shape_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skewness and excess kurtosis of income, credit, annuity and goods price."""
     return shape(applications(spark, data_dir), AMOUNTS)
@@ -160,40 +140,6 @@ FROM loan_applications, (SELECT avg({c}) AS m FROM loan_applications)"""
 )
 
 
-def value_profile(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Missing, distinct, interpolated quantiles, Gini mean difference and extremes per column.
-
-    All columns are profiled from one value-count table of (column, value).
-    The Gini mean difference uses sum over pairs |xi - xj| = 2 sum_k x_(k)
-    (2k - n - 1), evaluated per distinct value from bucketed running counts.
-    """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols
-    ])).alias("_v")).select("_v.*")
-    missing = long.groupBy("column_name").agg(F.count_if(F.col("x").isNull()).alias("missing"))
-    vc = long.filter(F.col("x").isNotNull()).groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c"))
-    probs = [0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95]
-    base = vc.groupBy("column_name").agg(
-        F.sum("c").alias("n"), F.count(F.lit(1)).alias("distinct"), (F.sum(F.col("c") * F.col("x")) / F.sum("c")).alias("mean"),
-        F.percentile("x", probs, F.col("c")).alias("_q"),
-    )
-    run = running_weight(vc, "x", ["c"], ["column_name"]).join(base.select("column_name", "n"), "column_name")
-    gmd = run.groupBy("column_name").agg(
-        F.sum(F.col("x") * F.col("c") * (2 * F.col("c_before") + F.col("c") - F.col("n"))).alias("_s"), F.first("n").alias("_n")
-    ).select("column_name", F.when(F.col("_n") > 1, 2 * F.col("_s") / (F.col("_n") * (F.col("_n") - 1))).alias("gmd"))
-    low = top_k(vc, ["column_name"], [F.col("x").asc()], 5, "_r").groupBy("column_name").agg(F.array_sort(F.collect_list("x")).alias("lowest"))
-    high = top_k(vc, ["column_name"], [F.col("x").desc()], 5, "_r").groupBy("column_name").agg(F.array_sort(F.collect_list("x")).alias("highest"))
-    out = missing.join(base, "column_name", "left").join(gmd, "column_name", "left").join(low, "column_name", "left").join(high, "column_name", "left")
-    names = ["p05", "p10", "p25", "p50", "p75", "p90", "p95"]
-    return out.select(
-        "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), F.col("missing").cast("bigint"),
-        F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"), "mean", "gmd",
-        *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)],
-        F.coalesce(F.col("lowest"), F.array().cast("array<double>")).alias("lowest"),
-        F.coalesce(F.col("highest"), F.array().cast("array<double>")).alias("highest"),
-    )
-
-
 def loan_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value profile of every numeric application column except the id."""
     return value_profile(applications(spark, data_dir), NUMERIC)

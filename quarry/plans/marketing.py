@@ -10,13 +10,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.distributions import chi2_sf, f_sf, norm_sf, t_ppf, t_two_sided, vec
+from quarry.functions.distributions import chi2_sf, t_two_sided, vec
 from quarry.operators import stattests
 from quarry.operators.evaluation import confusion_metrics
 from quarry.operators.glm import fit_glm
 from quarry.operators.linear import INTERCEPT, cluster_covariance, hc_covariance, ols, ols_many, residual_sums, wald_f
 from quarry.operators.ordering import global_rank
-from quarry.plans.retail import describe
+from quarry.operators.profile import describe
 from quarry.session import job_folder
 from quarry.sources.common import sub, write_table
 from quarry.sources.readers import read_table

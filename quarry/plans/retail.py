@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import top_k
-from quarry.operators.profile import by_dimensions, measures_long
-from quarry.operators.ranks import trimmed_mean
+from quarry.operators.profile import by_dimensions, describe, measures_long, missing_report
 from quarry.sources import retail as src
 from quarry.sources.readers import read_table
 from quarry.sources.schemas import SCHEMAS
@@ -75,18 +74,6 @@ def sales_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_RETAIL_TABLES = ["retail_sales", "retail_calendar", "weekly_prices"]
 
 
-def missing_report(df: DataFrame, table_name: str) -> DataFrame:
-    """Null count and share of every column of one table, in one pass."""
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)])
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("bigint").alias("n_null")) for i, c in enumerate(df.columns)
-    ]))
-    return agg.select(F.lit(table_name).alias("table_name"), F.col("_rows").cast("bigint").alias("n_rows"), rows).select(
-        "table_name", "column_name", "n_rows", "n_null", F.try_divide(F.col("n_null"), F.col("n_rows")).alias("null_share"),
-        (F.col("n_null") > 0).alias("any_null"),
-    )
-
-
 def retail_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column of the three raw retail tables, repeats included."""
     parts = [missing_report(read_table(spark, data_dir, t), t) for t in RAW_RETAIL_TABLES]
@@ -132,45 +119,6 @@ SALES_SUMMARY_PROFILE_SQL = ENRICHED_SALES_CTE + "\nUNION ALL\n".join(
 )
 
 
-def describe(df: DataFrame, measures: list[str], groups: list[str] | None = None) -> DataFrame:
-    """Extended profile per measure (and group): moments, median, 10% trimmed mean,
-    scaled MAD, range and standard error.
-
-    The median is exact from a value-count aggregate; the MAD takes a second
-    pass over the same counts with the median joined back; the trimmed mean
-    uses bucketed running counts (see ``quarry.operators.ranks``).
-    """
-    g = list(groups or [])
-    long = df.select(*g, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x")) for m in measures
-    ])).alias("_m")).select(*g, "_m.measure", "_m.x").filter(F.col("x").isNotNull())
-    keys = g + ["measure"]
-    vc = long.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c"))
-    w = F.col("c")
-    base = vc.groupBy(*keys).agg(
-        F.sum(w).alias("n"), (F.sum(w * F.col("x")) / F.sum(w)).alias("mean"),
-        F.min("x").alias("min"), F.max("x").alias("max"), F.percentile("x", 0.5, w).alias("median"),
-    )
-    mom = vc.join(base.select(*keys, "mean", "median"), keys).groupBy(*keys).agg(
-        (F.sum(w * F.pow(F.col("x") - F.col("mean"), 2))).alias("s2"),
-        (F.sum(w * F.pow(F.col("x") - F.col("mean"), 3))).alias("s3"),
-        (F.sum(w * F.pow(F.col("x") - F.col("mean"), 4))).alias("s4"),
-        F.percentile(F.abs(F.col("x") - F.col("median")), 0.5, w).alias("_mad"),
-    )
-    tm = trimmed_mean(long, "x", keys)
-    n = F.col("n").cast("double")
-    m2, m3, m4 = F.col("s2") / n, F.col("s3") / n, F.col("s4") / n
-    g1 = F.when(m2 > 0, m3 / F.pow(m2, 1.5))
-    g2 = F.when(m2 > 0, m4 / (m2 * m2) - 3.0)
-    sd = F.when(n > 1, F.sqrt(F.col("s2") / (n - 1)))
-    return base.join(mom, keys).join(tm, keys).select(
-        *keys, F.col("n").cast("bigint").alias("n"), "mean", sd.alias("sd"), "median", "trimmed",
-        (F.lit(1.4826) * F.col("_mad")).alias("mad"), "min", "max", (F.col("max") - F.col("min")).alias("range"),
-        (g1 * F.pow((n - 1) / n, 1.5)).alias("skew"), ((g2 + 3.0) * F.pow(F.lit(1.0) - F.lit(1.0) / n, 2) - 3.0).alias("kurtosis"),
-        (sd / F.sqrt(n)).alias("se"),
-    )
-
-
 def sales_describe_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extended profile of daily sales and selling price."""
     return describe(src.enriched_sales(spark, data_dir), ["sales", "sell_price"])

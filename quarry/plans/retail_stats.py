@@ -14,7 +14,7 @@ from quarry.functions.exprs import seeded_unit
 from quarry.operators import stattests
 from quarry.operators.density import kde_on_grid
 from quarry.operators.ordering import global_rank
-from quarry.operators.ranks import average_ranks
+from quarry.operators.ranks import running_weight
 from quarry.sources import retail as src
 
 PRICED = "sell_price IS NOT NULL AND sales IS NOT NULL"
@@ -25,6 +25,13 @@ def price_sales_pearson_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return stattests.pearson_test(src.enriched_sales(spark, data_dir), "sell_price", "sales")
 
 
+def _ranks(pairs: DataFrame, col: str, name: str) -> DataFrame:
+    """Average rank of each distinct value from the pair counts."""
+    vc = pairs.groupBy(col).agg(F.sum("w").alias("c"))
+    r = running_weight(vc, col, ["c"])
+    return r.select(col, (F.col("c_before") + (F.col("c") + 1) / 2.0).alias(name))
+
+
 def price_sales_spearman_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman correlation with average ranks for ties, S statistic and asymptotic p.
 
@@ -34,8 +41,8 @@ def price_sales_spearman_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     e = src.enriched_sales(spark, data_dir).filter(PRICED).select("sell_price", "sales")
     pairs = e.groupBy("sell_price", "sales").agg(F.count(F.lit(1)).alias("w"))
-    rx = average_ranks(e, "sell_price", name="rx").select("sell_price", "rx")
-    ry = average_ranks(e, "sales", name="ry").select("sales", "ry")
+    rx = _ranks(pairs, "sell_price", "rx")
+    ry = _ranks(pairs, "sales", "ry")
     j = pairs.join(rx, "sell_price").join(ry, "sales")
     w = F.col("w")
     m = j.agg(
