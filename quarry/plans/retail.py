@@ -20,6 +20,7 @@ WITH valid AS (
   WHERE regexp_full_match(date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
     AND try_strptime(date, '%d-%m-%Y') IS NOT NULL
     AND strftime(try_strptime(date, '%d-%m-%Y'), '%d-%m-%Y') = date
+    AND year(try_strptime(date, '%d-%m-%Y')) >= 1
 ),
 day_week AS (
   SELECT CAST(strptime(date, '%d-%m-%Y') AS DATE) AS date, min(week_id) AS week_id

@@ -24,9 +24,12 @@ ENRICHED_COLUMNS = [
 
 
 def parse_day(text: Column) -> Column:
-    """A real calendar day written exactly as dd-MM-yyyy, else null."""
+    """A real calendar day written exactly as dd-MM-yyyy, else null.
+
+    Spark's parser is strict: impossible days and one-digit fields fail.
+    """
     day = F.try_to_date(text, DAY_FORMAT)
-    return F.when(text.rlike(DAY_SHAPE) & (F.date_format(day, DAY_FORMAT) == text), day)
+    return F.when(text.rlike(DAY_SHAPE) & (F.year(day) >= 1), day)
 
 
 def sales_band(sales: Column) -> Column:

@@ -10,10 +10,10 @@ def test_sales_band_summary_matches_sql(spark, sf01):
 
 
 def test_parse_day_is_strict(spark):
-    rows = [("05-01-2020",), ("31-02-2020",), ("2020/01/05",), ("5-1-2020",), (None,)]
+    rows = [("05-01-2020",), ("31-02-2020",), ("2020/01/05",), ("5-1-2020",), (None,), ("05-01-0000",), ("29-02-2021",)]
     got = [r[0] for r in spark.createDataFrame(rows, "d string").select(src.parse_day(F.col("d"))).collect()]
     assert str(got[0]) == "2020-01-05"
-    assert got[1:] == [None, None, None, None]
+    assert got[1:] == [None, None, None, None, None, None]
 
 
 def test_sales_band_edges(spark):
