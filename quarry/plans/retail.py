@@ -11,7 +11,7 @@ from quarry.sources import retail as src
 from quarry.sources.readers import read_table
 from quarry.sources.schemas import SCHEMAS
 
-# The enriched sales rows in SQL, shared by the retail reference queries.
+# The enriched sales rows in SQL, shared by the SQL statements of the retail jobs.
 ENRICHED_SALES_CTE = """
 WITH valid AS (
   SELECT DISTINCT CAST(strptime(date, '%d-%m-%Y') AS DATE) AS date, product_identifier, department_identifier,
