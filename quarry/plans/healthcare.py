@@ -548,3 +548,21 @@ def healthcare_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def income_payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income records, amount paid and share of records per payment method, grouping
+    methods that differ only in case or trailing spaces (upper-cased in the report)."""
+    i = _loaded(spark, data_dir, "income")
+    g = i.groupBy(F.upper(F.rtrim("payment_method")).alias("payment_method")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum("transaction_amount").alias("amount_paid"),
+        F.countDistinct("payment_method").alias("n_spellings"),
+    )
+    return g.withColumn("share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy(F.lit(0))))
+
+
+INCOME_PAYMENT_METHOD_MIX_SQL = _with("income") + """
+SELECT upper(rtrim(payment_method)) AS payment_method, count(*) AS n_records, CAST(sum(transaction_amount) AS BIGINT) AS amount_paid,
+       count(DISTINCT payment_method) AS n_spellings, count(*) / sum(count(*)) OVER () AS share
+FROM income_l GROUP BY 1
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("experienced_salary_by_department", hc.EXPERIENCED_SALARY_BY_DEPARTMENT_SQL),
     ("healthcare_key_audit", hc.HEALTHCARE_KEY_AUDIT_SQL),
     ("healthcare_column_audit", hc.HEALTHCARE_COLUMN_AUDIT_SQL),
+    ("income_payment_method_mix", hc.INCOME_PAYMENT_METHOD_MIX_SQL),
 ]
 
 
