@@ -303,7 +303,11 @@ def wald_f(fit: LinearFit, cov: np.ndarray, restricted: list[str], targets: list
     q = np.array(targets if targets is not None else [0.0] * len(idx), dtype=float)
     d = fit.beta[idx] - q
     v = cov[np.ix_(idx, idx)]
-    stat = float(d @ np.linalg.solve(v, d)) / len(idx)
+    try:
+        stat = float(d @ np.linalg.solve(v, d)) / len(idx)
+    except np.linalg.LinAlgError:
+        # A singular covariance (for example a constant outcome) leaves the test undefined.
+        return float("nan"), float("nan")
     return stat, f_sf(stat, len(idx), fit.df_resid)
 
 

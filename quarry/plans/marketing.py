@@ -190,7 +190,7 @@ def complain_lpm_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     p.unpersist()
     rows = []
     for i, term in enumerate(fit.terms):
-        rows.append((term, float(fit.beta[i]), float(fit.std_error[i]), float(se_hc3[i]), _f(t[i]), _f(pv[i]), wf, wp, float(rng[0]), float(rng[1])))
+        rows.append((term, float(fit.beta[i]), float(fit.std_error[i]), float(se_hc3[i]), _f(t[i]), _f(pv[i]), _f(wf), _f(wp), float(rng[0]), float(rng[1])))
     return spark.createDataFrame(rows, "term string, estimate double, se_ols double, se_hc3 double, t_hc3 double, p_hc3 double, wald_f double, wald_p double, fitted_min double, fitted_max double")
 
 
