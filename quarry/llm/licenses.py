@@ -7,6 +7,8 @@ t / (2 - t) times the bigrams of the larger, so templates of other sizes are
 never compared. All work is DataFrame operations without a shuffle.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,7 @@ TEMPLATES = [
 ]
 
 
-def words(text: Column) -> Column:
-    """Lower-case words; everything but letters and digits separates them."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
 def bigrams(tokens: Column) -> Column:
@@ -69,20 +69,23 @@ def bigrams(tokens: Column) -> Column:
     return pairs[0]
 
 
-def _templates(templates: list[tuple[str, str]]) -> tuple[Column, list[int]]:
-    """The templates as an array of structs, with their distinct bigrams and how often each occurs, and their sizes."""
-    import re
+def _words(text: str) -> list[str]:
+    return [w for w in re.split(r"[\W_]+", text.lower()) if w]
+
 
-    rows, sizes = [], []
-    for name, text in templates:
-        tokens = [w for w in re.split(r"[\W_]+", text.lower()) if w]
-        pairs = [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
-        if not pairs:
-            raise ValueError(f"the template for {name} has fewer than two words")
-        distinct = sorted(set(pairs))
-        sizes.append(len(pairs))
-        rows.append(F.struct(F.lit(name).alias("license"), F.lit(len(pairs)).alias("size"), F.array(*map(F.lit, distinct)).alias("grams"), F.array(*[F.lit(pairs.count(g)) for g in distinct]).alias("times")))
-    return F.array(*rows), sizes
+def _template(name: str, text: str) -> Column:
+    """A template's name, size, distinct bigrams and how often each occurs."""
+    tokens = _words(text)
+    pairs = [f"{a} {b}" for a, b in zip(tokens, tokens[1:])]
+    if not pairs:
+        raise ValueError(f"the template for {name} has fewer than two words")
+    distinct = sorted(set(pairs))
+    return F.struct(
+        F.lit(name).alias("license"),
+        F.lit(len(pairs)).alias("size"),
+        F.array(*map(F.lit, distinct)).alias("grams"),
+        F.array(*[F.lit(pairs.count(g)) for g in distinct]).alias("times"),
+    )
 
 
 def license_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,15 +96,22 @@ def license_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     equal passages of a document count once. Null, empty and one-word texts
     match nothing. Of equally similar templates the first by name is taken.
     """
-    options, sizes = _templates(templates)
-    least, most = min(sizes) * threshold / (2 - threshold), max(sizes) * (2 - threshold) / threshold
+    options = F.array(*[_template(name, text) for name, text in templates])
+    sizes = [len(_words(text)) - 1 for _, text in templates]
+    known = sorted({w for _, text in templates for w in _words(text)})
+    ratio = threshold / (2 - threshold)
+    least, most = min(sizes) * ratio, max(sizes) / ratio
     text = F.col(text_col)
     passages = F.array_distinct(F.flatten(F.array(F.split(text, r"\r?\n"), F.split(text, r"\r?\n\s*\n"), F.array(text))))
-    # A passage of n words has at least n * 2 - 1 characters, so very short ones are left out before they are cut into words.
-    cut = docs.select(F.col(id_col), F.explode(F.filter(passages, lambda p: F.length(p) >= 2 * least + 1)).alias("passage"))
-    counted = cut.withColumn("_n", F.regexp_count("passage", F.lit(r"[\p{L}\p{N}]+")) - 1).where(F.col("_n").between(least, most))
-    near = F.filter(options, lambda t: (F.col("_n") * (2 - threshold) >= t["size"] * threshold) & (t["size"] * (2 - threshold) >= F.col("_n") * threshold))
-    pairs = counted.withColumn("_grams", bigrams(words(F.col("passage")))).withColumn("_t", F.explode(near))
+    # Passages with more words than any template allows are told by their beginning.
+    too_long = r"^(?:[^\p{L}\p{N}]*+[\p{L}\p{N}]++){%d}" % (int(most) + 2)
+    short = F.filter(passages, lambda p: ~p.rlike(too_long))
+    cut = F.transform(short, lambda p: F.struct(p.alias("passage"), F.split(F.trim(F.regexp_replace(F.lower(p), SEPARATOR, " ")), " ").alias("words")))
+    counted = docs.select(F.col(id_col), F.inline(cut)).withColumn("_n", F.size("words") - 1).where(F.col("_n").between(least, most))
+    # Each shared bigram starts with a word that some template has.
+    shared = counted.where(F.size(F.filter("words", lambda w: w.isin(known))) >= F.col("_n") * ratio)
+    near = F.filter(options, lambda t: (F.col("_n") >= t["size"] * ratio) & (t["size"] >= F.col("_n") * ratio))
+    pairs = shared.withColumn("_grams", bigrams(F.col("words"))).withColumn("_t", F.explode(near))
     found = F.array_intersect("_grams", "_t.grams")
     likely = pairs.withColumn("_found", found).where(F.size("_found") > 0)
     repeats = F.aggregate(

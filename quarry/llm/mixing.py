@@ -114,3 +114,18 @@ def in_training_order(mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """One row per use of a document: id, copy (from 0), size, words and position, range-sorted by position."""
     uses = mixed.select(id_col, "size", F.posexplode("copies").alias("copy", "use")).select(id_col, "size", "copy", "use.*")
     return uses.repartitionByRange("position", id_col).sortWithinPartitions("position", id_col, "copy")
+
+
+def training_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of docs as the mix uses them: repeated or left out, range-sorted by training position.
+
+    A use that stops before the end of a document has only its first words,
+    joined by single spaces; all other texts are unchanged. Rows without an id
+    cannot be placed and are left out.
+    """
+    uses = mixed.dropDuplicates([id_col]).select(F.col(id_col).alias("_id"), "size", F.explode("copies").alias("_use"))
+    placed = docs.select(F.struct("*").alias("_row")).join(uses, F.col(f"_row.{id_col}") == F.col("_id"))
+    ordered = placed.repartitionByRange("_use.position", "_id").sortWithinPartitions("_use.position", "_id")
+    words = F.regexp_extract_all(F.col(f"_row.{text_col}"), F.lit(WORDS), F.lit(0))
+    text = F.when(F.col("_use.words") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.col("_use.words").cast("int")), " ")).otherwise(F.col(f"_row.{text_col}"))
+    return ordered.select(*[text.alias(c) if c == text_col else F.col(f"_row.{c}") for c in docs.columns])
