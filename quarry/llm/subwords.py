@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.llm.support import slices
 
 UNIT = re.compile(r"\n| *[^ \n]+| +")
-ROWS = 1024
+ROWS = 256
 SPACE = "▁"
 MASK, BEGIN_BITS, HASH_SHIFT = (1 << 64) - 1, 22, np.uint64(48)
 
@@ -113,17 +113,25 @@ def _lattice(units: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray,
     the first piece that ends where it starts, -1 at the unit's start; and for
     each unit the first piece that ends at its end.
     """
-    chars = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    text = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
     sizes = np.fromiter(map(len, units), np.int64, len(units))
-    last = np.cumsum(sizes)
-    first = np.repeat(last - sizes, sizes)  # start of the unit that each character is in
-    at = np.arange(len(chars))
-    left = np.repeat(last, sizes) - at
-    value, found = np.zeros(len(chars), np.uint64), []
+    # Places are numbered by depth in their unit, then by unit, longest first: units that go on come first at each depth.
+    longest_first = np.argsort(-sizes, kind="stable")
+    going = len(units) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), "right")
+    offset = np.append(0, np.cumsum(going)).astype(np.int32)
+    depth = np.repeat(np.arange(len(going), dtype=np.int32), going)
+    unit = np.arange(len(text), dtype=np.int32) - offset[depth]
+    chars = text[(np.cumsum(sizes) - sizes)[longest_first][unit] + depth].astype(np.uint64)
+    end, value, start, found = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.uint64), None, []
     for length in range(1, pieces.longest + 1):
-        inside = left[at] >= length
-        at = at[inside]
-        value = _roll(value[inside], chars[at + length - 1])
+        if length == 1:
+            start = end
+        else:
+            inside = np.flatnonzero(depth[start] + length <= len(going))
+            inside = inside[unit[start[inside]] < going[depth[start[inside]] + length - 1]]
+            start, value = start[inside], value[inside]
+            end = offset[depth[start] + length - 1] + unit[start]
+        value = _roll(value, chars[end])
         spot = pieces.spots[value >> HASH_SHIFT]
         wrong = np.flatnonzero(pieces.hashes[spot] < value)
         while len(wrong):
@@ -131,42 +139,38 @@ def _lattice(units: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray,
             wrong = wrong[pieces.hashes[spot[wrong]] < value[wrong]]
         hit = np.flatnonzero(pieces.hashes[spot] == value)
         spot = spot[hit]
-        found.append((at[hit], np.full(len(hit), length, np.int32), pieces.ids[spot], pieces.weights[spot]))
+        found.append((start[hit], end[hit], pieces.ids[spot], pieces.weights[spot]))
         if length == 1:
-            bare = np.delete(at, hit)
-            code = chars[bare].astype(np.int64)
-            found.append((bare, np.ones(len(bare), np.int32), np.where(code < 128, np.array(pieces.byte_ids)[np.minimum(code, 127)], -code).astype(np.int32), np.full(len(bare), pieces.byte_weight)))
-        more = pieces.begins[value >> np.uint64(64 - BEGIN_BITS)]
-        at, value = at[more], value[more]
-    start, length, piece, weight = (np.concatenate(x) for x in zip(*found))
-    end = start + length - 1  # a place is named by the character before it
-    depth = end - first[end]
-    order = np.argsort(depth * len(chars) + end, kind="stable")
-    start, end, piece, weight, depth = start[order], end[order], piece[order].astype(np.int32), weight[order], depth[order]
-    new = np.append(True, end[1:] != end[:-1])
-    node = np.cumsum(new) - 1
-    named = np.zeros(len(chars), np.int64)
-    named[end[new]] = node[new]
-    source = np.where(start == first[end], -1, named[start - 1])
+            bare = np.delete(start, hit)
+            code = chars[bare].astype(np.int32)
+            found.append((bare, bare, np.where(code < 128, np.array(pieces.byte_ids, np.int32)[np.minimum(code, 127)], -code), np.full(len(bare), pieces.byte_weight)))
+        more = np.flatnonzero(pieces.begins[value >> np.uint64(64 - BEGIN_BITS)])
+        start, value = start[more], value[more]
+    start, end, piece, weight = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(end, kind="stable")
+    start, end, piece, weight = start[order], end[order], piece[order], weight[order]
+    source = np.where(depth[start] > 0, offset[depth[start] - 1] + unit[start], -1)
+    count = np.bincount(end, minlength=len(chars))
+    begin = np.append(0, np.cumsum(count))
     # Forward: the weight of all ways to each place, one depth after the other.
-    reach, steps = np.zeros(len(chars)), np.append(np.flatnonzero(np.append(True, depth[1:] != depth[:-1])), len(depth))
-    for a, b in zip(steps, steps[1:]):
-        weight[a:b] *= np.where(source[a:b] < 0, 1.0, reach[source[a:b]])
-        low, high = node[a], node[b - 1] + 1
-        reach[low:high] = total = np.bincount(node[a:b] - low, weight[a:b], high - low)
-        if depth[a] > pieces.longest and total.min() < 1e-100:
-            small = end[a:b][new[a:b]][total < 1e-100]
+    reach = np.ones(len(chars) + 1)
+    for j, (low, high) in enumerate(zip(offset, offset[1:])):
+        a, b = begin[low], begin[high]
+        weight[a:b] *= reach[source[a:b]]
+        reach[low:high] = total = np.bincount(end[a:b] - low, weight[a:b], high - low)
+        if j > pieces.longest and total.min() < 1e-100:
+            small = np.flatnonzero(total < 1e-100)
             for back in range(pieces.longest + 1):
-                reach[named[small - back]] *= 1e100
-            weight[a:b] *= np.where(total < 1e-100, 1e100, 1.0)[node[a:b] - low]
-    weight /= np.bincount(node, weight)[node]
-    begin = np.flatnonzero(new)
-    count = np.diff(np.append(begin, len(node)))
-    for k in range(1, int(count.max(initial=1))):
+                reach[offset[j - back] + small] *= 1e100
+    weight /= np.bincount(end, weight)[end]
+    begin = begin[:-1]
+    for k in range(1, int(count.max())):
         more = begin[count > k] + k
         weight[more] += weight[more - 1]
     weight[begin + count - 1] = 1.0
-    return weight, piece, np.where(source < 0, -1, begin[source]), begin[named[last - 1]]
+    last = np.empty(len(units), np.int64)
+    last[longest_first] = begin[offset[sizes[longest_first] - 1] + np.arange(len(units))]
+    return weight, piece, np.where(source < 0, -1, begin[source]), last
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
