@@ -8,7 +8,7 @@ the texts are cut into subword pieces.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, quality, queries, simhash, toxicity
+from quarry.llm import mixing, quality, queries, simhash, subwords, toxicity
 from quarry.llm.support import materialize
 
 
@@ -38,8 +38,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sampled piece ids of each document."""
-    return queries.sampled_pieces(docs)
+    """Sampled piece ids of each document, checked to decode to its exact text."""
+    encoded = docs.select("doc_id", subwords.encode(queries.vocabulary(), "text", "doc_id", check=True).alias("pieces"))
+    return encoded.withColumn("n_pieces", F.size("pieces"))
 
 
 STAGES = [

@@ -72,16 +72,15 @@ def text_evidence(model: LanguageModel, text: str | Column, markup: bool = False
     """Array of log-likelihoods per language; zeros for null and empty texts. ``markup``: leave out tags and scripts."""
 
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for part in slices(batches):
             rows = []
-            for part, _ in slices([batch]):
-                for t in part.to_pylist():
-                    t = html.unescape(MARKUP.sub(" ", t)) if t and markup else t or ""
-                    total = np.zeros(len(model.languages))
-                    grams = trigrams(t) if t.strip() else np.zeros(0, int)
-                    for k in range(0, len(grams), BUCKETS):
-                        total += model.likelihood[grams[k : k + BUCKETS]].sum(axis=0, dtype=float)
-                    rows.append(total)
+            for t in part.to_pylist():
+                t = html.unescape(MARKUP.sub(" ", t)) if t and markup else t or ""
+                total = np.zeros(len(model.languages))
+                grams = trigrams(t) if t.strip() else np.zeros(0, int)
+                for k in range(0, len(grams), BUCKETS):
+                    total += model.likelihood[grams[k : k + BUCKETS]].sum(axis=0, dtype=float)
+                rows.append(total)
             yield pa.array(rows, pa.list_(pa.float64()))
 
     return F.arrow_udf(of_texts, "array<double>")(text)
@@ -119,7 +118,7 @@ def identify(pages: DataFrame, model: LanguageModel, id_col: str = "page_id", ur
     row = seen.agg(sums.alias("s")).first()["s"]
     whole = np.array([x or 0.0 for x in row]) + 1.0
     overall = F.array(*[F.lit(float(x)) for x in whole / whole.sum()])
-    mix = lambda counts, prior, less=None: F.zip_with(counts, prior, lambda c, p: c + p * smoothing)
+    mix = lambda counts, prior: F.zip_with(counts, prior, lambda c, p: c + p * smoothing)
     by_suffix = seen.where("suffix is not null").groupBy("suffix").agg(sums.alias("_s"), F.count(F.lit(1)).alias("_n"))
     by_suffix = by_suffix.select("suffix", F.transform(mix(F.col("_s"), overall), lambda x: x / (F.col("_n") + smoothing)).alias("suffix_prior"))
     by_host = seen.where("host is not null").groupBy("host", "suffix").agg(sums.alias("_s"))

@@ -69,16 +69,16 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
 
 
-def sampled_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Every document as sampled piece ids, and whether they decode to the exact text."""
-    pieces = subwords.Pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    encoded = docs.select("doc_id", "text", subwords.encode(pieces, "text", "doc_id").alias("pieces"))
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("text").eqNullSafe(subwords.decode(pieces, "pieces")).alias("lossless"))
+def vocabulary(model_file: str | None = None) -> subwords.Pieces:
+    """The pieces of a model file, by default of the one in the folder that TOKENIZER_DIR names."""
+    return subwords.Pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampled subword segmentation of every document."""
-    return sampled_pieces(table(spark, data_dir, "documents"))
+    """Every document as sampled piece ids, and whether they decode to the exact text."""
+    pieces, docs = vocabulary(), table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", "text", subwords.encode(pieces, "text", "doc_id").alias("pieces"))
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("text").eqNullSafe(subwords.decode(pieces, "pieces")).alias("lossless"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """(id, fingerprint bigint) of every row; null, empty and blank texts have fingerprint zero."""
 
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        done = []
-        for texts, last in slices(batches):
-            done += [fingerprint(t, words) for t in texts.to_pylist()]
-            if last:
-                yield pa.array(np.array(done, np.uint64).view(np.int64))
-                done = []
+        for texts in slices(batches):
+            yield pa.array(np.array([fingerprint(t, words) for t in texts.to_pylist()], np.uint64).view(np.int64))
 
     return docs.select(F.col(id_col), F.arrow_udf(of_texts, "bigint")(F.coalesce(F.col(text_col), F.lit(""))).alias("fingerprint"))
 

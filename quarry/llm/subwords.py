@@ -223,17 +223,22 @@ def sample(texts: list[str | None], keys: np.ndarray, pieces: Pieces) -> pa.Arra
     return pa.ListArray.from_arrays(offsets, pa.array(ids))
 
 
-def encode(pieces: Pieces, text: str | Column, key: str | Column, seed: int = 1) -> Column:
+def encode(pieces: Pieces, text: str | Column, key: str | Column, seed: int = 1, check: bool = False) -> Column:
     """Array of piece ids, sampled by the row's key; rows with equal key and text get equal ids.
 
     Null texts give null, empty texts an empty array. Whole texts are encoded,
     however long, and characters outside the vocabulary are spelled as bytes.
+    With ``check``, the ids are decoded at once, and the job fails if a text
+    does not come back exactly.
     """
 
     def of_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, keys in batches:
-            done = [sample(t.to_pylist(), k.to_numpy(), pieces) for (t, _), (k, _) in zip(slices([texts], ROWS), slices([keys], ROWS))]
-            yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+        for batch in batches:
+            for texts, keys in zip(*(slices([column], ROWS) for column in batch)):
+                ids = sample(texts.to_pylist(), keys.to_numpy(), pieces)
+                if check and not pieces.decode(ids).equals(texts):
+                    raise ValueError("a text does not decode from its pieces")
+                yield ids
 
     return F.arrow_udf(of_texts, "array<int>")(text, F.xxhash64(F.lit(seed), key))
 
@@ -242,8 +247,7 @@ def decode(pieces: Pieces, ids: str | Column) -> Column:
     """The exact text that was encoded."""
 
     def of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            done = [pieces.decode(part) for part, _ in slices([batch], ROWS)]
-            yield pa.concat_arrays(done) if done else pa.array([], pa.string())
+        for part in slices(batches, ROWS):
+            yield pieces.decode(part)
 
     return F.arrow_udf(of_ids, "string")(ids)

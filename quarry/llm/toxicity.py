@@ -133,12 +133,10 @@ def toxicity(model: ToxicityModel, text: str | Column, locate: float = 0.5) -> C
     """
 
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        evidence, done = _WordEvidence(model.weights), []
-        for texts, last in slices(batches):
-            done += [score_text(t, evidence, model.bias, locate) for t in texts.to_pylist()]
-            if last:
-                spans = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
-                yield pa.array(done, pa.struct([("score", pa.float64()), ("sentences", pa.list_(spans))]))
-                done = []
+        evidence = _WordEvidence(model.weights)
+        spans = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
+        result = pa.struct([("score", pa.float64()), ("sentences", pa.list_(spans))])
+        for texts in slices(batches):
+            yield pa.array([score_text(t, evidence, model.bias, locate) for t in texts.to_pylist()], result)
 
     return F.arrow_udf(of_texts, RESULT).asNondeterministic()(text)
