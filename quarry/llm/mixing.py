@@ -18,7 +18,7 @@ from quarry.llm.support import materialize, salted_join
 Curve = Sequence[tuple[float, float]]
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Documents whose running word counts are formed in one task.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def _segments(curve: Curve) -> Column:

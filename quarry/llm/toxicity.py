@@ -61,20 +61,22 @@ def fit_texts(texts: list[str | None], labels: list[int], prior: float, rounds:
     common there than elsewhere get a weight; an L1 penalty keeps few of them.
     """
     first = dict(reversed(list(zip(texts, labels))))  # copies of a text say nothing new
-    docs = [[set(WORD.findall(s)) for s in SENTENCE.findall((t or "").lower())] for t in first]
+    sentences_of = lambda t: [set(WORD.findall(s)) for s in SENTENCE.findall((t or "").lower())]  # formed twice, kept never
     y = np.array(list(first.values()), float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, -30.0 if prior < 1 else 30.0)
     met: tuple[Counter, Counter] = (Counter(), Counter())
-    for sentences, label in zip(docs, y):
-        met[int(label)].update({f for s in sentences for w in s for f in features(w)})
+    for text, label in first.items():
+        met[int(label)].update({f for s in sentences_of(text) for w in s for f in features(w)})
     sizes = np.array([np.sum(y == 0), np.sum(y == 1)])
     known = {f: i for i, f in enumerate(sorted(f for f, n in met[1].items() if n >= min_docs and n / sizes[1] > 2 * met[0][f] / sizes[0]))}
     cost = np.where(y == 1, prior / sizes[1], (1 - prior) / sizes[0])
-    doc, plain = [], np.array([float(len(s)) for s in docs])
+    del met
+    doc, plain = [], np.zeros(len(y))
     at, column = [], []
-    for d, sentences in enumerate(docs):
-        for s in sentences:
+    for d, text in enumerate(first):
+        for s in sentences_of(text):
+            plain[d] += 1
             if found := [known[f] for w in s for f in features(w) if f in known]:
                 at += [len(doc)] * len(found)
                 column += found
@@ -87,7 +89,7 @@ def fit_texts(texts: list[str | None], labels: list[int], prior: float, rounds:
         z = np.bincount(at, w[column], len(doc)) + b
         safe = np.logaddexp(0, z)  # -log(1 - p)
         clean = np.bincount(doc, safe, len(y)) + plain * np.logaddexp(0, b)
-        pull = np.where(y == 1, -1 / np.maximum(np.expm1(clean), 1e-9), 1.0) * cost
+        pull = np.where(y == 1, -1 / np.maximum(np.expm1(np.minimum(clean, 500)), 1e-9), 1.0) * cost
         p, q = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-b))
         g = np.bincount(column, (pull[doc] * p)[at], len(w))
         gb = float(pull[doc] @ p + pull @ plain * q)
