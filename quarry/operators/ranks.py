@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.exprs import ratio
+
 DEFAULT_BUCKETS = 64
 
 
@@ -60,14 +62,14 @@ def average_ranks(df: DataFrame, value: str, groups: list[str] | None = None, na
 
 
 def auc_from_scores(df: DataFrame, label: str, score: str, groups: list[str] | None = None) -> DataFrame:
-    """Area under the ROC curve per group, ties counting one half (rank-sum form)."""
+    """Area under the ROC curve per group, ties counting one half (rank-sum form); null with one class only."""
     g = list(groups or [])
     counts = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(*g, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
     r = running_weight(counts, score, ["neg"], g)
     return r.groupBy(*g).agg(
-        (F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)) / (F.sum("pos") * F.sum("neg"))).alias("auc"),
+        ratio(F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)), F.sum("pos") * F.sum("neg")).alias("auc"),
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
     )
 
@@ -81,8 +83,8 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
     totals = counts.agg(F.sum("pos").alias("_tot_pos"), F.sum("neg").alias("_tot_neg"))
     pts = r.crossJoin(F.broadcast(totals)).select(
         F.col(score).cast("double").alias("threshold"),
-        ((F.col("_tot_pos") - F.col("pos_before")) / F.col("_tot_pos")).alias("tpr"),
-        ((F.col("_tot_neg") - F.col("neg_before")) / F.col("_tot_neg")).alias("fpr"),
+        ratio(F.col("_tot_pos") - F.col("pos_before"), F.col("_tot_pos")).alias("tpr"),
+        ratio(F.col("_tot_neg") - F.col("neg_before"), F.col("_tot_neg")).alias("fpr"),
     )
     origin = totals.select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))
     return pts.unionByName(origin)

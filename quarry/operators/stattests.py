@@ -65,7 +65,7 @@ def welch_columns(alternative: str = "two-sided") -> list[Column]:
     if alternative == "two-sided":
         p = t_two_sided_col(t, dfree)
     elif alternative == "less":
-        p = F.lit(1.0) - t_upper_col(t, dfree)
+        p = t_upper_col(-t, dfree)
     else:
         p = t_upper_col(t, dfree)
     return [t.alias("t"), dfree.alias("df"), F.when(valid, p).alias("p_value")]
@@ -87,10 +87,10 @@ def one_way_anova(df: DataFrame, y: str, group: str, source_name: str | None = N
         F.sum(F.col("n") * F.col("v")).alias("ssw"),
     )
     base = tot.select(
-        "n", "k", F.greatest(F.col("snmm") - F.col("snm") * F.col("snm") / F.col("n"), F.lit(0.0)).alias("ssb"), "ssw",
+        "n", "k", F.greatest(F.col("snmm") - ratio(F.col("snm") * F.col("snm"), F.col("n")), F.lit(0.0)).alias("ssb"), "ssw",
     )
-    msb = F.col("ssb") / (F.col("k") - 1)
-    msw = F.col("ssw") / (F.col("n") - F.col("k"))
+    msb = ratio(F.col("ssb"), F.col("k") - 1)
+    msw = ratio(F.col("ssw"), F.col("n") - F.col("k"))
     fval = ratio(msb, msw)
     between = base.select(
         F.lit(source_name or group).alias("source"), (F.col("k") - 1).cast("bigint").alias("df"),
@@ -155,19 +155,24 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
     return pearson_from_moments(agg)
 
 
+def correlation_t(r: Column, n: Column) -> Column:
+    """t statistic of a correlation on n - 2 degrees of freedom; null for a perfect one, whose p-value is 0."""
+    return r * F.sqrt(ratio(n - 2, F.lit(1.0) - r * r))
+
+
 def pearson_from_moments(agg: DataFrame, z975: float = 1.959964) -> DataFrame:
     ok = (F.col("n") >= 4) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     base = agg.select(F.col("n").cast("bigint").alias("n"), r.alias("r"))
-    t = F.col("r") * F.sqrt((F.col("n") - 2) / (F.lit(1.0) - F.col("r") * F.col("r")))
+    t = correlation_t(F.col("r"), F.col("n"))
     z = F.atanh(F.col("r"))
-    half = F.lit(z975) / F.sqrt((F.col("n") - 3).cast("double"))
+    half = ratio(F.lit(z975), F.sqrt(F.greatest(F.col("n") - 3, F.lit(0)).cast("double")))
     return base.select(
         "n", "r", (F.col("r") * F.col("r")).alias("r2"), t.alias("t"),
         F.when(F.col("r").isNotNull(), F.col("n") - 2).cast("bigint").alias("df"),
     ).select(
         "n", "r", "r2", "t", "df",
-        t_two_sided_col(F.col("t"), F.col("df").cast("double")).alias("p_value"),
+        F.when(F.abs("r") == 1, 0.0).otherwise(t_two_sided_col(F.col("t"), F.col("df").cast("double"))).alias("p_value"),
         F.tanh(z - half).alias("ci_low"), F.tanh(z + half).alias("ci_high"),
     )
 

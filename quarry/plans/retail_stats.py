@@ -56,11 +56,11 @@ def price_sales_spearman_test(spark: SparkSession, data_dir: str) -> DataFrame:
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
     rho = F.when((cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy))
     base = m.select(F.col("n").cast("bigint").alias("n"), rho.alias("rho"))
-    t = F.col("rho") * F.sqrt((F.col("n") - 2) / (F.lit(1.0) - F.col("rho") * F.col("rho")))
+    t = stattests.correlation_t(F.col("rho"), F.col("n"))
     return base.select(
         "n", "rho", ((F.pow(F.col("n").cast("double"), 3) - F.col("n")) * (F.lit(1.0) - F.col("rho")) / 6.0).alias("s_statistic"),
         t.alias("t"),
-    ).select("n", "rho", "s_statistic", "t", t_two_sided_col(F.col("t"), (F.col("n") - 2).cast("double")).alias("p_value"))
+    ).select("n", "rho", "s_statistic", "t", F.when(F.abs("rho") == 1, 0.0).otherwise(t_two_sided_col(F.col("t"), (F.col("n") - 2).cast("double"))).alias("p_value"))
 
 
 def sales_density_by_category(spark: SparkSession, data_dir: str, points: int = 512) -> DataFrame:
@@ -75,7 +75,7 @@ def sales_density_by_category(spark: SparkSession, data_dir: str, points: int =
         F.percentile("sell_price", 0.25, F.col("c")).alias("q1"), F.percentile("sell_price", 0.75, F.col("c")).alias("q3"),
     )
     n = F.col("n").cast("double")
-    var = F.greatest((F.col("sxx") - n * F.col("mean") * F.col("mean")) / (n - 1), F.lit(0.0))
+    var = F.greatest((F.col("sxx") - n * F.col("mean") * F.col("mean")) / F.greatest(n - 1, F.lit(1.0)), F.lit(0.0))
     s = F.sqrt(var)
     h1 = F.lit(0.9) * F.least(s, (F.col("q3") - F.col("q1")) / 1.34) * F.pow(n, -0.2)
     h2 = F.lit(0.9) * s * F.pow(n, -0.2)

@@ -56,8 +56,8 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str
     ).withColumn("_bucket", _bucket(key))
     staging = os.path.join(folder, "staging", table, f"batch={batch_id}")
     status.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.read.parquet(staging).write.mode("overwrite").partitionBy("_bucket").parquet(store)
+    staged = spark.read.schema(status.schema).parquet(staging)  # an empty delivery writes no file to tell it from
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(store)
     spark.createDataFrame([(batch_id, batch.count())], "batch_id string, n_read bigint").write.mode("overwrite").parquet(log)
     return True
 
