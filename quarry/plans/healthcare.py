@@ -7,12 +7,14 @@ comparisons follow the app database, which ignores case and trailing spaces.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.exprs import completed_years
 from quarry.operators.ordering import global_rank
+from quarry.plans import care_records
 from quarry.sources import healthcare as src
 from quarry.sources.readers import read_table
 from quarry.sources.schemas import MAX_LENGTH, NOT_NULL, PRIMARY_KEYS
@@ -524,30 +526,51 @@ VIEWS = {
 
 
 def healthcare_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the reporting views as temporary views and report their sizes.
+    """Define all thirty reporting views as temporary views and report their sizes."""
+    sizes = []
+    for name, report in (VIEWS | care_records.VIEWS).items():
+        view = report(spark, data_dir)
+        view.createOrReplaceTempView(name)
+        sizes.append(view.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows"))
+    return reduce(DataFrame.unionByName, sizes)
 
-    Views over the six delivered tables are always built; views over the
-    other app tables are built when those tables are registered in the
-    session (as views or catalogue tables named as in the app schema).
-    """
-    from quarry.plans import healthcare_views as extra
 
-    parts = []
-    for name, fn in VIEWS.items():
-        view = fn(spark, data_dir)
-        view.createOrReplaceTempView(name)
-        parts.append(view.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows"))
-    for name, (needs, fn) in extra.VIEWS.items():
-        tables = extra.available(spark, needs)
-        if tables is None or name in VIEWS:
-            continue
-        view = fn(tables)
-        view.createOrReplaceTempView(name)
-        parts.append(view.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def monthly_cash_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money received and paid out by month, what is still receivable and payable, and the running balance.
+
+    Months without records are listed with zeros; undated records form a row without month and balance.
+    """
+    sides = {"income": ("received", "receivable"), "expenses": ("paid_out", "payable")}
+    unpaid = F.greatest(F.col("actual_amount") - F.col("transaction_amount"), F.lit(0))
+    flows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        _loaded(spark, data_dir, table).groupBy(F.trunc("transaction_date", "month").alias("month")).agg(
+            F.sum("transaction_amount").alias(moved), F.sum(unpaid).alias(owed))
+        for table, (moved, owed) in sides.items()])
+    amounts = ["received", "paid_out", "receivable", "payable"]
+    monthly = flows.groupBy("month").agg(*[F.sum(c).alias(c) for c in amounts])
+    span = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = span.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    dated = months.join(monthly, "month", "left")
+    net = F.col("received") - F.col("paid_out")
+    # One row a month is left, so a single ordered window is small at any input size.
+    listed = dated.fillna(0).withColumn("closing_balance", F.sum(net).over(Window.partitionBy(F.lit(0)).orderBy("month")))
+    statement = listed.unionByName(monthly.where("month IS NULL").fillna(0, amounts), allowMissingColumns=True)
+    return statement.select("month", "received", "paid_out", net.alias("net"), "receivable", "payable", "closing_balance")
+
+
+MONTHLY_CASH_STATEMENT_SQL = _with("income", "expenses") + """
+, flows AS (
+    SELECT date_trunc('month', transaction_date) AS month, transaction_amount AS received, 0 AS paid_out,
+           greatest(actual_amount - transaction_amount, 0) AS receivable, 0 AS payable FROM income_l
+    UNION ALL SELECT date_trunc('month', transaction_date), 0, transaction_amount, 0, greatest(actual_amount - transaction_amount, 0) FROM expenses_l),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM flows
+    UNION ALL SELECT DISTINCT month FROM flows WHERE month IS NULL)
+SELECT CAST(m.month AS DATE) AS month, CAST(coalesce(sum(received), 0) AS BIGINT) AS received, CAST(coalesce(sum(paid_out), 0) AS BIGINT) AS paid_out,
+       CAST(coalesce(sum(received - paid_out), 0) AS BIGINT) AS net, CAST(coalesce(sum(receivable), 0) AS BIGINT) AS receivable,
+       CAST(coalesce(sum(payable), 0) AS BIGINT) AS payable,
+       CASE WHEN m.month IS NOT NULL THEN CAST(sum(coalesce(sum(received - paid_out), 0)) OVER (ORDER BY m.month NULLS LAST) AS BIGINT) END AS closing_balance
+FROM months m LEFT JOIN flows f ON m.month IS NOT DISTINCT FROM f.month GROUP BY m.month
+"""
 
 
 def income_payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:

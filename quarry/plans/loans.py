@@ -414,3 +414,32 @@ def _loan_corr_sql() -> str:
 
 
 LOAN_CORRELATION_MATRIX_SQL = _loan_corr_sql()
+
+
+def default_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate, weight of evidence and information value of every text attribute's levels.
+
+    The applications are counted once per attribute and level; all shares come from those counts.
+    """
+    applications = read_table(spark, data_dir, "loan_applications").where(F.col("TARGET").isin(0, 1))
+    attributes = [f.name for f in applications.schema if isinstance(f.dataType, StringType)]
+    counts = applications.unpivot("TARGET", attributes, "attribute", "level").groupBy("attribute", "level").agg(
+        F.count("*").alias("n_applications"), F.sum("TARGET").alias("n_defaulters"))
+    whole = Window.partitionBy("attribute")
+    repayers = F.col("n_applications") - F.col("n_defaulters")
+    shares = counts.withColumn("d", F.try_divide("n_defaulters", F.sum("n_defaulters").over(whole))).withColumn("r", F.try_divide(repayers, F.sum(repayers).over(whole)))
+    evidence = shares.withColumn("woe", F.when((F.col("d") > 0) & (F.col("r") > 0), F.ln(F.col("r") / F.col("d"))))
+    value = F.sum((F.col("r") - F.col("d")) * F.col("woe")).over(whole)
+    return evidence.select("attribute", "level", "n_applications", "n_defaulters", (F.col("n_defaulters") / F.col("n_applications")).alias("default_rate"), "woe", value.alias("iv"))
+
+
+DEFAULT_INFORMATION_VALUE_SQL = f"""
+WITH levels AS ({" UNION ALL ".join(
+    f"SELECT '{f.name}' AS attribute, {f.name} AS level, TARGET FROM loan_applications WHERE TARGET IN (0, 1)"
+    for f in SCHEMAS["loan_applications"] if isinstance(f.dataType, StringType))}),
+counts AS (SELECT attribute, level, count(*) AS n, CAST(sum(TARGET) AS BIGINT) AS bad FROM levels GROUP BY ALL),
+shares AS (SELECT *, bad / sum(bad) OVER a AS d, (n - bad) / sum(n - bad) OVER a AS r FROM counts WINDOW a AS (PARTITION BY attribute)),
+evidence AS (SELECT *, CASE WHEN d > 0 AND r > 0 THEN ln(r / d) END AS woe FROM shares)
+SELECT attribute, level, n AS n_applications, bad AS n_defaulters, bad / n AS default_rate, woe, sum((r - d) * woe) OVER (PARTITION BY attribute) AS iv
+FROM evidence
+"""

@@ -113,6 +113,59 @@ SCHEMAS: dict[str, StructType] = {
     "pages": _schema("page_id bigint, url string, html string"),
 }
 
+# Record tables of the app's record export, which fills one nullable struct per row. The first column is the key.
+CARE_RECORDS: dict[str, StructType] = {
+    "clinics": _schema(
+        "clinic_id string, active_status boolean, clinic_name string, GSTIN string, address string, city string,"
+        " state string, zip_code string, phone_number string, email string, location string, start_time int,"
+        " end_time int, doctor string, ambulance string, Referral_code string"
+    ),
+    "ambulance": _schema(
+        "ambulance_id string, active_status boolean, ambulance_number string, purchase_date date,"
+        " operation_start_time int, operation_end_time int, self_owned boolean, last_maintenance_date date,"
+        " driver string, hospital string, vet string, diagnostic_cnt string, clinic string"
+    ),
+    "appointments": _schema(
+        "AppointmentID string, Appointment_Date date, doctor string, patient string, start_time int, end_time int,"
+        " recurring boolean, reason string"
+    ),
+    "feedback": _schema(
+        "FeedbackID string, given_by string, feedback_date date, feedback_type string, feedback_subject string,"
+        " feedback_description string, rating int, clinic_rating int"
+    ),
+    "ticket": _schema(
+        "ticket_id string, ticket_owner string, user_id string, issue_related_to string, ticket_description string,"
+        " ticket_status string"
+    ),
+    "referrals": _schema("ReferralID string, Referred_code string, Referree string, referral_date date"),
+    "activity_tracker": _schema(
+        "activity_ID string, assigned_to string, created_date date, title string, activity_description string,"
+        " last_modified_date date, activity_type string, activity_status string"
+    ),
+    "user_role": _schema(
+        "role_id string, user_id string, username string, last_login date, category string,"
+        " not_accessible_admin boolean, master_view boolean, master_edit boolean, only_view boolean,"
+        " edit_access boolean, active_status boolean"
+    ),
+    "health_condition": _schema("health_condition_id string, health_condition_name string, health_condition_description string"),
+    "tips_n_info": _schema("tip_id string, title string, tip_description string, category string, health_condition string"),
+}
+SCHEMAS["care_records"] = StructType(
+    [StructField("entry_id", LongType())] + [StructField(table, schema) for table, schema in CARE_RECORDS.items()]
+)
+
+# Columns besides the key without which a record is not loaded.
+CARE_NOT_NULL: dict[str, list[str]] = {
+    "clinics": ["clinic_name", "zip_code", "phone_number", "email", "location", "Referral_code"],
+    "ambulance": ["ambulance_number"],
+    "feedback": ["given_by", "feedback_type", "rating", "clinic_rating"],
+    "ticket": ["ticket_owner", "user_id", "issue_related_to"],
+    "referrals": ["Referred_code", "Referree"],
+    "activity_tracker": ["assigned_to"],
+    "user_role": ["user_id"],
+    "health_condition": ["health_condition_name"],
+}
+
 # Primary key of each app table.
 PRIMARY_KEYS: dict[str, str] = {
     "members": "user_ID",

@@ -1,28 +1,29 @@
 """Reports on the exported record tables."""
 
-from quarry.plans import care_records
-from tests.oracle import duckdb_rows
+import os
 
-TICKETS = """
-WITH t AS (SELECT DISTINCT ticket.* FROM care_records WHERE ticket IS NOT NULL),
-     m AS (SELECT * FROM (SELECT DISTINCT * FROM members) QUALIFY count(*) OVER (PARTITION BY user_ID) = 1)
-SELECT ticket_id FROM (SELECT * FROM t QUALIFY count(*) OVER (PARTITION BY ticket_id) = 1) t JOIN m ON t.user_id = m.user_ID
-WHERE lower(rtrim(ticket_status)) = 'escalated' AND ticket_owner IS NOT NULL AND issue_related_to IS NOT NULL
-"""
+import pytest
 
+from quarry.plans import care_records
+from quarry.sources.care_records import loaded_records
+from tests.conftest import data_root
+from tests.oracle import assert_matches_sql
 
-def test_escalated_tickets_match_sql(spark, sf01):
-    found = sorted(r.ticket_id for r in care_records.escalated_tickets(spark, sf01).collect())
-    assert found and found == sorted(r[0] for r in duckdb_rows(TICKETS, sf01)[1])
+REPORTS = [
+    "care_records_load", "inactive_clinics", "clinic_with_no_ambulance", "last_maintenance_date_six_months", "escalated_tickets",
+    "recurring_appointments", "negative_feedback_users", "tips_campaign", "referral_leaderboard", "error_logs", "modified_logs",
+    "users_with_edit_access", "inactive_users", "recent_login", "double_booked_appointments", "member_history",
+]
 
 
-def test_reports_have_unique_keys_and_rows(spark, sf01):
-    for report in (care_records.inactive_clinics, care_records.recurring_appointments, care_records.error_logs):
-        rows = report(spark, sf01).collect()
-        assert rows and len({r[0] for r in rows}) == len(rows)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("report", REPORTS)
+def test_report_matches_sql(spark, report, scale):
+    folder = os.path.join(data_root(), scale)
+    assert_matches_sql(getattr(care_records, report)(spark, folder), getattr(care_records, f"{report.upper()}_SQL"), folder)
 
 
 def test_invalid_records_are_not_loaded(spark):
     rows = [("a", "u", None), ("a", "u", None), ("b", "u", "Open"), ("b", "v", "Open"), ("c", None, "Open"), (None, "u", "Open")]
     export = spark.createDataFrame([(r,) for r in rows] + [(None,)], "activity_tracker struct<activity_ID:string,assigned_to:string,activity_status:string>")
-    assert [tuple(r) for r in care_records.loaded_records(export, "activity_tracker").collect()] == [("a", "u", "Open")]
+    assert [tuple(r) for r in loaded_records(export, "activity_tracker").collect()] == [("a", "u", "Open")]

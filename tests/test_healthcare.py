@@ -23,6 +23,7 @@ CASES = [
     ("experienced_salary_by_department", hc.EXPERIENCED_SALARY_BY_DEPARTMENT_SQL),
     ("healthcare_key_audit", hc.HEALTHCARE_KEY_AUDIT_SQL),
     ("healthcare_column_audit", hc.HEALTHCARE_COLUMN_AUDIT_SQL),
+    ("monthly_cash_statement", hc.MONTHLY_CASH_STATEMENT_SQL),
     ("income_payment_method_mix", hc.INCOME_PAYMENT_METHOD_MIX_SQL),
 ]
 
@@ -56,29 +57,7 @@ def test_apply_defaults(spark):
     assert {r.ticket_status for r in added.collect()} == {"Pending"}
 
 
-def test_views_over_other_app_tables(spark):
-    import datetime as dt
-
-    from quarry.plans import healthcare_views as hv
-
-    # Made-up app rows for the test.
-    users = spark.createDataFrame(
-        [("u1", True, "Ann", "F", "patient", dt.date(2000, 12, 31), "a@x", "R1", "c1", False, "O-", "none", "ortho", "5", "surgery", "0123"),
-         ("u2", False, "Bob", "M", "doctor", dt.date(1980, 1, 1), "b@x", "R2", None, True, "A+", "x", "cardio", "10", "heart", "0456")],
-        "user_ID string, active_status boolean, full_name string, gender string, login_as string, dateOfbirth date, personal_emailID string,"
-        " Referral_code string, health_condition string, Insurance boolean, blood_group string, Usual_Requirements string,"
-        " specialisation string, experience string, department string, phoneNumber string")
-    referrals = spark.createDataFrame([("r1", "R1", "u2", dt.date(2023, 1, 5)), ("r2", "R1", "u2", dt.date(2023, 3, 1))],
-                                      "ReferralID string, Referred_code string, Referree string, referral_date date")
-    roles = spark.createDataFrame([("ro1", "u1", "ann", dt.date(2023, 6, 1), True, False), ("ro2", "u2", "bob", dt.date(2022, 6, 1), False, True)],
-                                  "role_id string, user_id string, username string, last_login date, edit_access boolean, active_status boolean")
-    feedback = spark.createDataFrame([("f1", "u1", dt.date(2023, 1, 1), "Negative", "s", "d", 1, 1)],
-                                     "FeedbackID string, given_by string, feedback_date date, feedback_type string, feedback_subject string, feedback_description string, rating int, clinic_rating int")
-    t = {"users": users, "referrals": referrals, "user_role": roles, "feedback": feedback}
-    lb = hv.referral_leaderboard(t).collect()
-    assert [(r.full_name, r.n_referrals, r.latest_referral_date) for r in lb] == [("Ann", 2, dt.date(2023, 3, 1))]
-    assert [r.username for r in hv.users_with_edit_access(t).collect()] == ["ann"]
-    assert [r.username for r in hv.inactive_users(t).collect()] == ["bob"]
-    assert [r.username for r in hv.recent_login(t).collect()] == ["ann"]
-    nf = hv.negative_feedback_users(t, as_of=dt.date(2024, 12, 30)).collect()
-    assert [(r.full_name, r.age) for r in nf] == [("Ann", 23)]
+def test_all_reporting_views_are_defined(spark, sf001):
+    sizes = {r.view_name: r.n_rows for r in hc.healthcare_reporting_views(spark, sf001).collect()}
+    assert len(sizes) == 30
+    assert sizes["referral_leaderboard"] == spark.table("referral_leaderboard").count() > 0

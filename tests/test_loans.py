@@ -103,3 +103,7 @@ def test_default_risk_classifier_laws(spark, sf01, tmp_path):
     if len(pos) >= 100 and len(neg) >= 100:
         auc = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
         assert auc >= 0.64
+
+
+def test_information_value_matches_sql(spark, sf01):
+    assert_matches_sql(loans.default_information_value(spark, sf01), loans.DEFAULT_INFORMATION_VALUE_SQL, sf01)
