@@ -4,7 +4,7 @@ A passage and a template are compared by the Dice coefficient of their word
 bigrams, repeats included: twice the shared bigrams over the bigrams of both.
 The coefficient can reach a threshold t only if the smaller side has at least
 t / (2 - t) times the bigrams of the larger, so templates of other sizes are
-never compared. All work is DataFrame operations without a shuffle.
+never compared. Only the matches are shuffled, to choose the best template of each.
 """
 
 import re
@@ -120,5 +120,5 @@ def license_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
         lambda n, g: n + F.least(F.element_at("_t.times", F.array_position("_t.grams", g).cast("int")), F.size(F.filter("_grams", lambda x: x == g))),
     )
     scored = likely.withColumn("similarity", 2 * repeats / (F.col("_n") + F.col("_t.size"))).where(F.col("similarity") >= threshold)
-    best = scored.groupBy(id_col, "passage").agg(F.max(F.struct("similarity", "_t.license")).alias("_best"))
-    return best.select(id_col, F.col("_best.license").alias("license"), F.col("_best.similarity").alias("similarity"), "passage")
+    best = scored.groupBy(id_col, "passage").agg(F.min(F.struct((-F.col("similarity")).alias("rank"), "_t.license")).alias("_best"))
+    return best.select(id_col, F.col("_best.license").alias("license"), (-F.col("_best.rank")).alias("similarity"), "passage")

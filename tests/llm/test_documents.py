@@ -208,7 +208,7 @@ def test_licenses_match_a_brute_force_scan(spark):
     want = set()
     for i, t in enumerate(texts):
         for passage in {*(t or "").split("\n"), *(t or "").split("\n\n"), t or ""}:
-            best = max((dice(passage, text), name) for name, text in licenses.TEMPLATES)
+            best = max((dice(passage, text), name) for name, text in licenses.TEMPLATES)  # no two licences tie here
             if best[0] >= 0.8:
                 want.add((i, best[1], round(best[0], 9), passage))
     found = {(r.doc_id, r.license, round(r.similarity, 9), r.passage) for r in licenses.license_matches(documents(spark, texts)).collect()}
@@ -233,3 +233,9 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, sf01):
     mixed = corpus_pipeline.mixed_sources(spark, kept, sf01)
     assert mixed.columns == docs.columns and {r.doc_id for r in mixed.select("doc_id").collect()} <= ids
     assert corpus_pipeline.pieces(spark, mixed, sf01).where("n_pieces is null").count() == 0
+
+
+def test_equally_similar_licences_are_told_by_name(spark):
+    docs = spark.createDataFrame([(1, "free to use by anyone")], "doc_id bigint, text string")
+    templates = [("beta", "free to use by anyone"), ("alpha", "free to use by anyone")]
+    assert [(r.license, r.similarity) for r in licenses.license_matches(docs, templates).collect()] == [("alpha", 1.0)]
