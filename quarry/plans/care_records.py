@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.exprs import completed_years, fold
+from quarry.operators.nearest import coordinates, nearest_of_each_kind
 from quarry.session import job_folder
 from quarry.sources import care_records as src
 from quarry.sources.common import write_table
@@ -214,6 +215,20 @@ def member_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.parquet(folder)
 
 
+def nearest_hospital_by_speciality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest active hospital of each speciality for every clinic, to refer patients to.
+
+    Clinics and hospitals without a readable place are left out, and so are hospitals without a speciality.
+    """
+    place = coordinates(F.col("location")).alias("place")
+    clinics = _records(spark, data_dir, "clinics").select("clinic_id", place).where("place IS NOT NULL").select("clinic_id", "place.*")
+    hospitals = loaded_table(spark, data_dir, "hospitals").where("active_status AND speciality IS NOT NULL")
+    places = hospitals.select(place, F.col("speciality").alias("kind"), F.col("hospital_ID").alias("id")).where("place IS NOT NULL")
+    nearest = nearest_of_each_kind(clinics, places.select("place.*", "kind", "id")).withColumnsRenamed({"kind": "speciality", "id": "hospital_ID"})
+    named = clinics.join(nearest, ["lat", "lon"]).join(hospitals.select("hospital_ID", "hospital_name"), "hospital_ID")
+    return named.select("clinic_id", "speciality", "hospital_ID", "hospital_name", "distance_km")
+
+
 # ---------------------------------------------------------------- the same results in SQL
 
 
@@ -324,3 +339,20 @@ SELECT user_ID, row_number() OVER w AS event_no, event_date, kind, event_id, eve
 FROM events WHERE event_date IS NOT NULL AND user_ID IN (SELECT user_ID FROM members_l)
 WINDOW w AS (PARTITION BY user_ID ORDER BY event_date, kind, event_id)
 """
+
+NEAREST_HOSPITAL_BY_SPECIALITY_SQL = _with("clinics", "hospitals").rstrip() + """,
+places AS (
+  SELECT 'clinic' AS type, clinic_id AS id, NULL AS name, NULL AS speciality, string_split(location, ',') AS p FROM clinics_l
+  UNION ALL
+  SELECT 'hospital', hospital_ID, hospital_name, speciality, string_split(location, ',') FROM hospitals_l WHERE active_status AND speciality IS NOT NULL
+),
+valid AS (
+  SELECT * FROM (SELECT *, TRY_CAST(trim(p[1]) AS DOUBLE) AS lat, TRY_CAST(trim(p[2]) AS DOUBLE) AS lon FROM places WHERE len(p) = 2)
+  WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+)
+SELECT c.id AS clinic_id, h.speciality, h.id AS hospital_ID, h.name AS hospital_name,
+       2 * 6371 * asin(sqrt(least(1, pow(sin(radians(h.lat - c.lat) / 2), 2)
+                                     + cos(radians(c.lat)) * cos(radians(h.lat)) * pow(sin(radians(h.lon - c.lon) / 2), 2)))) AS distance_km
+FROM valid c JOIN valid h ON c.type = 'clinic' AND h.type = 'hospital'
+QUALIFY row_number() OVER (PARTITION BY c.id, h.speciality ORDER BY distance_km, h.id) = 1
+"""
