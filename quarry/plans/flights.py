@@ -5,21 +5,24 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import chi2_sf
 from quarry.functions.exprs import ratio
 from quarry.operators import stattests
+from quarry.operators.evaluation import regression_metrics
 from quarry.operators.linear import ols
 from quarry.operators.profile import by_dimensions
 from quarry.session import job_folder
 from quarry.sources import ingest
-from quarry.sources.common import sub, write_table
+from quarry.sources.common import persisted, sub, write_table
 
 CLEAN_FARES_CTE = """
 WITH t AS (
@@ -374,39 +377,61 @@ def days_left_significance_tree(spark: SparkSession, data_dir: str, alpha: float
 def fare_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 11) -> DataFrame:
     """Three k-means clusters of (duration, days_left, price), numbered by centre price.
 
-    MLlib's k-means finds the clusters; a few Lloyd steps run as Spark
-    aggregates afterwards so that each reported centre is exactly the mean of
-    the points assigned to it.
+    MLlib's k-means finds the clusters; Lloyd steps run as Spark aggregates
+    afterwards until no centre moves, so that each reported centre is the mean
+    of the points nearest to it.
     """
-    f = fares(spark, data_dir).filter(F.col("duration").isNotNull() & F.col("price").isNotNull())
-    pts = f.select("duration", F.col("days_left").cast("double").alias("days_left"), "price")
-    vec = VectorAssembler(inputCols=["duration", "days_left", "price"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    cols = [F.col("duration"), F.col("days_left"), F.col("price")]
-
-    def assign(cs):
-        d = [sum((c - F.lit(v)) * (c - F.lit(v)) for c, v in zip(cols, ctr)) for ctr in cs]
-        return F.array_position(F.array(*d), F.array_min(F.array(*d))) - 1, d
-
-    for _ in range(20):
-        a, _d = assign(centers)
-        rows = pts.groupBy(a.alias("c")).agg(F.avg("duration"), F.avg("days_left"), F.avg("price")).collect()
-        new = [list(c) for c in centers]
-        for r in rows:
-            new[int(r[0])] = [float(r[1]), float(r[2]), float(r[3])]
-        moved = max(abs(x - y) for a_, b_ in zip(new, centers) for x, y in zip(a_, b_))
-        centers = new
-        if moved == 0.0:
-            break
-    a, d = assign(centers)
-    order = sorted(range(k), key=lambda i: centers[i][2])
-    relabel = F.element_at(F.array(*[F.lit(order.index(i) + 1) for i in range(k)]), (a + 1).cast("int"))
-    dist = F.element_at(F.array(*d), (a + 1).cast("int"))
-    return pts.select(relabel.alias("cluster"), dist.alias("_d2"), *cols).groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("duration").alias("center_duration"), F.avg("days_left").alias("center_days_left"),
-        F.avg("price").alias("center_price"), F.sum("_d2").alias("within_ss"),
-    )
+    names = ["duration", "days_left", "price"]
+    points = fares(spark, data_dir).dropna(subset=["duration", "price"]).select(*[F.col(c).cast("double").alias(c) for c in names])
+
+    def distances(centers):
+        return F.array(*[sum(((F.col(c) - v) * (F.col(c) - v) for c, v in zip(names, center)), F.lit(0.0)) for center in centers])
+
+    def nearest(centers):
+        d = distances(centers)
+        return F.array_position(d, F.array_min(d)).cast("int")
+
+    with persisted(points) as pts:
+        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(pts)
+        centers = [[float(v) for v in c] for c in KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vectors).clusterCenters()]
+        # Every step lowers the squared distances until no point changes its cluster, so the loop ends.
+        # Means of the same points may differ in their last bits from one run to the next.
+        moved = True
+        while moved:
+            means = {r["c"]: [r[n] for n in names] for r in pts.groupBy(nearest(centers).alias("c")).agg(*[F.avg(n).alias(n) for n in names]).collect()}
+            found = [means.get(i + 1, c) for i, c in enumerate(centers)]
+            moved = any(not math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for x, y in zip(found, centers) for a, b in zip(x, y))
+            centers = found
+        centers.sort(key=lambda c: c[2])
+        sizes = pts.groupBy(nearest(centers).alias("cluster")).agg(F.count("*").alias("n"), F.sum(F.array_min(distances(centers))).alias("within_ss")).collect()
+    rows = [(r["cluster"], r["n"], *centers[r["cluster"] - 1], r["within_ss"]) for r in sizes]
+    return spark.createDataFrame(rows, "cluster int, n bigint, center_duration double, center_days_left double, center_price double, within_ss double")
+
+
+FARE_TEXTS = ["airline", "source_city", "departure_time", "stops", "arrival_time", "destination_city", "class"]
+
+
+def fare_price_predictor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A predicted price for every fare, from boosted trees on route, times, stops, class, duration and days left.
+
+    Learns from fares whose id is not a multiple of five. Writes the fitted
+    ``model`` with its feature handling, the ``scores`` and a ``report`` of R2
+    and error on the other fares. Texts that were not learned get a level of their own.
+    """
+    folder = job_folder(spark, "fare_price_predictor", output_dir)
+    learned = F.pmod("fare_id", F.lit(5)) != 0
+    with persisted(fares(spark, data_dir).select("fare_id", "price", "duration", "days_left", *FARE_TEXTS)) as rows:
+        train = rows.where(learned)
+        levels = train.agg(*[F.count_distinct(c) for c in FARE_TEXTS]).collect()[0]
+        indexer = StringIndexer(inputCols=FARE_TEXTS, outputCols=[f"{c}_level" for c in FARE_TEXTS], handleInvalid="keep", stringOrderType="alphabetAsc")
+        vector = VectorAssembler(inputCols=["duration", "days_left", *indexer.getOutputCols()], outputCol="features")
+        trees = GBTRegressor(labelCol="price", maxIter=30, maxDepth=5, stepSize=0.2, maxBins=max(64, max(levels) + 1), seed=5)
+        model = Pipeline(stages=[indexer, vector, trees]).fit(train)
+        model.write().overwrite().save(sub(folder, "model"))
+        write_table(model.transform(rows).select("fare_id", "price", F.col("prediction").alias("predicted_price")), sub(folder, "scores"))
+    scores = spark.read.parquet(sub(folder, "scores"))
+    write_table(regression_metrics(scores.where(~learned), "price", "predicted_price"), sub(folder, "report"))
+    return scores.select("fare_id", "predicted_price")
 
 
 def hub_traffic(spark: SparkSession, data_dir: str, places: DataFrame | None = None) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from quarry.functions.distributions import chi2_sf, t_two_sided, vec
 from quarry.operators import stattests
 from quarry.operators.evaluation import confusion_metrics
-from quarry.operators.glm import fit_glm
+from quarry.operators.glm import GlmFit, binary_density, binary_mean, fit_glm
+from quarry.operators.gram import batch_sums
 from quarry.operators.linear import INTERCEPT, cluster_covariance, hc_covariance, ols, ols_many, residual_sums, wald_f
 from quarry.operators.ordering import global_rank
 from quarry.operators.profile import describe
 from quarry.session import job_folder
-from quarry.sources.common import sub, write_table
+from quarry.sources.common import persisted, sub, write_table
 from quarry.sources.readers import read_table
 
 MNT = ["MntWines", "MntFruits", "MntMeatProducts", "MntFishProducts", "MntSweetProducts", "MntGoldProds"]
@@ -359,6 +360,101 @@ def complain_confusion_metrics(spark: SparkSession, data_dir: str, threshold: fl
     return confusion_metrics(rows, "Complain", F.when(fit.mean() >= threshold, 1).otherwise(0))
 
 
+DEMOGRAPHICS = ["Year_Birth", "income", "Kidhome", "Teenhome", "purchasesq", "Recency"]
+DEMOGRAPHIC_LEVELS = ["Education", "Marital_Status"]
+
+
+def varying_levels(df: DataFrame, label: str, factors: list[str]) -> list[list[str]]:
+    """Sorted levels of each factor after rows of levels with a single outcome are dropped, until none remain.
+
+    Works on one row per combination of levels, as dropping a level of one factor may leave a single outcome in another.
+    """
+    cells = df.groupBy(*factors).agg(F.min(label).alias("low"), F.max(label).alias("high")).collect()
+    while True:
+        levels = [sorted({c[f] for c in cells}) for f in factors]
+        steady = {(f, v) for f, values in zip(factors, levels) for v in values
+                  if len({y for c in cells if c[f] == v for y in (c["low"], c["high"])}) == 1}
+        if not steady:
+            return levels
+        cells = [c for c in cells if not any((f, c[f]) in steady for f in factors)]
+
+
+def partial_effects(df: DataFrame, fit: GlmFit, dummies: set[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Average partial effect of every slope of a binary model, and its standard error by the delta method.
+
+    A dummy's effect is the mean change of the probability as it goes from 0 to 1, another term's is the mean derivative.
+    """
+    xs, beta, link = fit.terms[1:], fit.beta, fit.link
+    p = len(beta)
+
+    def sums(x):
+        design = np.column_stack([np.ones(len(x)), x])
+        eta = design @ beta
+        density = binary_density(link, eta)
+        slope = density * (1 - 2 * binary_mean(link, eta)) if link == "logit" else -eta * density
+        out = [[len(x)]]
+        for j, name in enumerate(xs, 1):
+            if name in dummies:
+                ends = [design.copy(), design.copy()]
+                ends[0][:, j], ends[1][:, j] = 0.0, 1.0
+                effect = binary_mean(link, ends[1] @ beta).sum() - binary_mean(link, ends[0] @ beta).sum()
+                gradient = binary_density(link, ends[1] @ beta) @ ends[1] - binary_density(link, ends[0] @ beta) @ ends[0]
+            else:
+                effect = beta[j] * density.sum()
+                gradient = beta[j] * (slope @ design)
+                gradient[j] += density.sum()
+            out.append([effect, *gradient])
+        return np.concatenate(out)
+
+    found = batch_sums(df, xs, sums, 1 + len(xs) * (1 + p))
+    effects = found[1:].reshape(len(xs), 1 + p) / found[0]
+    gradients = effects[:, 1:]
+    return effects[:, 0], np.sqrt(np.einsum("ij,jk,ik->i", gradients, fit.cov, gradients))
+
+
+def complain_demographic_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logit and probit models of complaints on demographics: estimates, average partial effects, AIC, BIC and a Wald test.
+
+    Numeric terms are standardised for the fit and reported in their own
+    units. A model whose maximum-likelihood estimate does not exist or is not
+    unique gives no rows.
+    """
+    schema = ("link string, term string, estimate double, std_error double, ape double, ape_se double, n bigint, loglik double,"
+              " aic double, bic double, wald_chi2 double, wald_p double")
+    rows = []
+    with persisted(prepared(spark, data_dir).select("Complain", *DEMOGRAPHICS, *DEMOGRAPHIC_LEVELS).dropna()) as complete:
+        levels = varying_levels(complete, "Complain", DEMOGRAPHIC_LEVELS)
+        if not all(levels):
+            return spark.createDataFrame([], schema)
+        kept = complete.where(F.col(DEMOGRAPHIC_LEVELS[0]).isin(levels[0]) & F.col(DEMOGRAPHIC_LEVELS[1]).isin(levels[1]))
+        moments = kept.agg(*[F.avg(c) for c in DEMOGRAPHICS], *[F.stddev_pop(c) for c in DEMOGRAPHICS]).collect()[0]
+        means, scales = np.array(moments, dtype=float).reshape(2, -1)
+        if not scales.all():
+            return spark.createDataFrame([], schema)
+        dummies = {f"{f}={v}": F.col(f) == v for f, values in zip(DEMOGRAPHIC_LEVELS, levels) for v in values[1:]}
+        # Level names may hold characters that mean something in a column name, so the terms are numbered.
+        numeric = [((F.col(c) - m) / s) for c, m, s in zip(DEMOGRAPHICS, means.tolist(), scales.tolist())]
+        xs = [f"x{i}" for i in range(len(numeric) + len(dummies))]
+        design = kept.select("Complain", *[c.cast("double").alias(x) for x, c in zip(xs, [*numeric, *dummies.values()])])
+        back = np.eye(len(xs) + 1)
+        back[range(1, len(means) + 1), range(1, len(means) + 1)] = 1 / scales
+        back[0, 1:len(means) + 1] = -means / scales
+        units = np.concatenate([scales, np.ones(len(dummies))])
+        with persisted(design) as x:
+            for link in ["logit", "probit"]:
+                fit = fit_glm(x, "Complain", xs, "binomial", link, max_iter=100, tol=1e-13, persist=False)
+                if not fit.exists or np.linalg.cond(fit.cov) > 1e12:
+                    continue
+                effects, errors = partial_effects(x, fit, set(xs[len(means):]))
+                wald = float(fit.beta[1:] @ np.linalg.solve(fit.cov[1:, 1:], fit.beta[1:]))
+                p = len(fit.beta)
+                shared = (fit.n, fit.loglik, 2 * p - 2 * fit.loglik, p * math.log(fit.n) - 2 * fit.loglik, wald, float(chi2_sf(wald, p - 1)))
+                estimates = zip((back @ fit.beta).tolist(), np.sqrt(np.diag(back @ fit.cov @ back.T)).tolist())
+                apes = [(None, None), *zip((effects / units).tolist(), (errors / units).tolist())]
+                rows += [(link, t, *e, *a, *shared) for t, e, a in zip([INTERCEPT, *DEMOGRAPHICS, *dummies], estimates, apes)]
+    return spark.createDataFrame(rows, schema)
+
+
 # ---------------------------------------------------------------- panel
 
 PANEL_TERMS = ["ln_income", "Kidhome", "Teenhome", "total_purchases"]

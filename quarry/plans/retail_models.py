@@ -20,6 +20,7 @@ from quarry.operators.evaluation import regression_metrics
 from quarry.operators.glm import fit_glm, fit_multinomial, poisson_deviance
 from quarry.operators.linear import INTERCEPT, add_dummies, ols
 from quarry.operators.ranks import auc_from_scores, roc_points
+from quarry.plans.retail import ENRICHED_SALES_CTE
 from quarry.session import job_folder
 from quarry.sources import retail as src
 from quarry.sources.common import persisted, sub, write_table
@@ -317,3 +318,90 @@ def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42,
     order = F.when(F.col("metric") == "rmse", F.col("value")).otherwise(-F.col("value"))
     w = Window.partitionBy("metric").orderBy(order.asc_nulls_last(), F.col("model"))
     return allm.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+# ---------------------------------------------------------------- demand
+
+
+def product_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price elasticity of weekly units per product, with an intercept for each outlet.
+
+    Sums of squares about each outlet's own means take the place of the
+    intercepts, so two grouped aggregates fit every product at once. Products
+    whose price never changes within an outlet give no row.
+    """
+    e = src.enriched_sales(spark, data_dir).where("week_id IS NOT NULL AND sell_price > 0 AND sales >= 0")
+    weeks = e.groupBy("product_identifier", "outlet", "week_id").agg(F.min("sell_price").alias("price"), F.sum("sales").alias("units")).where("units > 0")
+    x, y = F.ln("price"), F.ln("units")
+    varies = F.min("price") < F.max("price")
+    outlets = weeks.groupBy("product_identifier", "outlet").agg(
+        F.count("*").alias("n"), F.regr_syy(y, x).alias("syy"),
+        F.when(varies, F.regr_sxx(y, x)).alias("sxx"), F.when(varies, F.regr_sxy(y, x)).alias("sxy"),
+    )
+    products = outlets.groupBy("product_identifier").agg(
+        F.sum("n").alias("n_weeks"), F.count("*").alias("n_outlets"), *[F.sum(c).alias(c) for c in ["sxx", "sxy", "syy"]]
+    ).where("sxx > 0")
+    slope, freedom = F.col("sxy") / F.col("sxx"), F.col("n_weeks") - F.col("n_outlets") - 1
+    rest = F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0))
+    error = F.when(freedom > 0, F.sqrt(F.try_divide(rest, freedom) / F.col("sxx")))
+    return products.select("product_identifier", slope.alias("elasticity"), error.alias("std_error"), "n_weeks", "n_outlets")
+
+
+PRODUCT_PRICE_ELASTICITY_SQL = ENRICHED_SALES_CTE + """,
+weeks AS (
+  SELECT product_identifier, outlet, ln(min(sell_price)) AS x, ln(sum(sales)) AS y
+  FROM enriched WHERE week_id IS NOT NULL AND sell_price > 0 AND sales >= 0
+  GROUP BY product_identifier, outlet, week_id HAVING sum(sales) > 0
+),
+centred AS (
+  SELECT *, x - avg(x) OVER o AS dx, y - avg(y) OVER o AS dy, min(x) OVER o < max(x) OVER o AS varies
+  FROM weeks WINDOW o AS (PARTITION BY product_identifier, outlet)
+),
+fits AS (
+  SELECT product_identifier, count(*) AS n_weeks, count(DISTINCT outlet) AS n_outlets,
+         sum(dx * dy) / sum(dx * dx) AS elasticity, sum(dx * dx) AS sxx, sum(dx * dy) AS sxy, sum(dy * dy) AS syy
+  FROM centred GROUP BY product_identifier HAVING bool_or(varies)
+)
+SELECT product_identifier, elasticity,
+       CASE WHEN n_weeks - n_outlets > 1 THEN sqrt(greatest(syy - elasticity * sxy, 0) / (n_weeks - n_outlets - 1) / sxx) END AS std_error,
+       n_weeks, n_outlets
+FROM fits
+"""
+
+#: A weekday's index counts as if this many more days had sold the category's mean.
+STEADY_DAYS = 50
+
+
+def sales_forecast(spark: SparkSession, data_dir: str, days: int = 28, output_dir: str | None = None) -> DataFrame:
+    """Expected daily units of every product and outlet for the four weeks after a cutoff.
+
+    The forecast is the series' mean times the weekday index of its category,
+    both from sales up to the cutoff. Writes the model (``series`` and
+    ``weekdays``), the ``forecast`` and a ``report`` with its error on the days
+    after the cutoff beside that of the constant mean.
+    """
+    folder = job_folder(spark, "sales_forecast", output_dir)
+    series = ["product_identifier", "outlet"]
+    e = src.enriched_sales(spark, data_dir).where("sales >= 0").select(*series, F.col("category_of_product").alias("category"), "date", "sales")
+    with persisted(e) as rows:
+        last = rows.agg(F.max("date")).collect()[0][0]
+        cutoff = F.date_sub(F.lit(last).cast("date"), days)
+        known = rows.where(F.col("date") <= cutoff)
+        write_table(known.groupBy(*series).agg(F.min("category").alias("category"), F.avg("sales").alias("mean_sales"), F.count("*").alias("n_days")), sub(folder, "series"))
+        by_day = known.groupBy("category", F.weekday("date").alias("weekday")).agg(F.sum("sales").alias("sold"), F.count("*").alias("n"))
+        all_days = Window.partitionBy("category")
+        mean = F.sum("sold").over(all_days) / F.sum("n").over(all_days)
+        index = F.try_divide((F.col("sold") + STEADY_DAYS * mean) / (F.col("n") + STEADY_DAYS), mean)
+        write_table(by_day.select("category", "weekday", F.coalesce(index, F.lit(1.0)).alias("index")), sub(folder, "weekdays"))
+
+        ahead = spark.read.parquet(sub(folder, "series")).withColumn("date", F.explode(F.sequence(F.date_add(cutoff, 1), F.date_add(cutoff, days))))
+        indices = spark.read.parquet(sub(folder, "weekdays")).withColumnRenamed("category", "of")
+        known_index = F.col("category").eqNullSafe(F.col("of")) & (F.weekday("date") == F.col("weekday"))
+        forecast = F.col("mean_sales") * F.coalesce("index", F.lit(1.0))
+        write_table(ahead.join(indices, known_index, "left").select(*series, "date", forecast.alias("forecast"), "mean_sales"), sub(folder, "forecast"))
+
+        found = spark.read.parquet(sub(folder, "forecast"))
+        held_out = rows.where(F.col("date") > cutoff).join(found, [*series, "date"])
+        errors = [F.sqrt(F.avg(F.pow(F.col("sales") - F.col(c), 2))).alias(name) for c, name in [("forecast", "rmse"), ("mean_sales", "rmse_of_mean")]]
+        write_table(held_out.agg(F.count("*").alias("n"), *errors), sub(folder, "report"))
+    return found.select(*series, "date", "forecast")
