@@ -215,6 +215,29 @@ def test_licenses_match_a_brute_force_scan(spark):
     assert found == want and len({i for i, *_ in want}) == 5
 
 
+MIT_PARAGRAPHS = [licenses.MIT[: licenses.MIT.index("The above")].strip(), licenses.MIT[licenses.MIT.index("The above") : licenses.MIT.index("THE SOFTWARE IS")].strip(), licenses.MIT[licenses.MIT.index("THE SOFTWARE IS") :]]
+GPL_PARAGRAPHS = [licenses.GPL_NOTICE[: licenses.GPL_NOTICE.index("This program is distributed")].strip(), licenses.GPL_NOTICE[licenses.GPL_NOTICE.index("This program is distributed") :]]
+
+
+def test_licences_amid_other_text_are_found(spark):
+    prose = "The river runs past the mill and under the old bridge to the sea. " * 40
+    mit, gpl = "\n\n".join(MIT_PARAGRAPHS), "\n\n".join(GPL_PARAGRAPHS)
+    shorter = licenses.MIT.replace("to any person obtaining a copy of this software and associated\ndocumentation files", "to all")
+    texts = [
+        f"{prose}\n\n{mit}\n\n{prose}\n\n{gpl}\n\n{prose}",
+        f"{prose}{licenses.ISC} {prose}Released under the MIT License. {prose}".replace("\n", " "),
+        f"{prose} {shorter} {prose} {licenses.MIT} {licenses.MIT} {prose}".replace("\n", " "),
+        f"{prose} {licenses.APACHE_NOTICE} {prose}",
+        prose,
+    ]
+    found = licenses.license_matches(documents(spark, texts)).collect()
+    assert all(r.passage in texts[r.doc_id] for r in found)
+    want = [(0, "GPL-3.0", gpl), (0, "MIT", mit), (1, "ISC", licenses.ISC), (1, "MIT", "Released under the MIT License"), (2, "MIT", shorter), (2, "MIT", licenses.MIT), (3, "Apache-2.0", licenses.APACHE_NOTICE)]
+    plain = lambda rows: sorted((i, name, " ".join(licenses._words(p))) for i, name, p in rows)
+    assert plain((r.doc_id, r.license, r.passage) for r in found) == plain(want)
+    assert sorted(r.similarity == 1 for r in found) == [False] + [True] * 6
+
+
 # Pipeline
 
 
