@@ -114,14 +114,18 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, i
 
 
 def score_text(text: str | None, evidence: dict[str, float], bias: float, locate: float = 0.5) -> dict:
-    """Noisy-or over the sentences, and the sentences that reach ``locate`` as character spans."""
+    """Noisy-or over the sentences, and the sentences that reach ``locate`` as character spans.
+
+    What a sentence has without any evidence counts once for the whole text, so
+    a clean text's score does not grow with its length.
+    """
     clean, found, none = 0.0, [], float(np.logaddexp(0, bias))
     for m in SENTENCE.finditer(text or ""):
         z = sum(map(evidence.__getitem__, set(WORD.findall(m[0].lower()))))
+        clean = clean or none
         if not z:
-            clean += none
             continue
-        clean += (safe := float(np.logaddexp(0, z + bias)))
+        clean += (safe := float(np.logaddexp(0, z + bias))) - none
         if (p := -np.expm1(-safe)) >= locate:
             found.append({"start": m.start(), "end": m.end(), "score": float(p)})
     return {"score": float(-np.expm1(-clean)), "sentences": found}

@@ -99,6 +99,15 @@ def test_offending_sentence_is_located():
     assert found["score"] > 0.5 and [text[s["start"] : s["end"]].strip() for s in found["sentences"]] == ["You nastyword person"]
 
 
+def test_long_clean_texts_stay_clean():
+    texts = [f"A calm line {i}. Some {w} thing here. Another line." for i in range(40) for w in ("nastyword", "pleasant")]
+    model = toxicity.fit_texts(texts, [1, 0] * 40, 0.5)
+    evidence = toxicity._WordEvidence(model.weights)
+    clean = "A calm line. " * 50_000
+    assert toxicity.score_text(clean, evidence, model.bias)["score"] < 0.05
+    assert toxicity.score_text(clean + "You nastyword person!", evidence, model.bias)["score"] > 0.5
+
+
 def test_classifiers_take_odd_rows_and_missing_labels(spark):
     docs = documents(spark, ODD)
     none = spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id bigint, quality int, toxic int")
