@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import mixing, quality, queries, simhash, subwords, toxicity
-from quarry.llm.support import materialize
+from quarry.llm.support import materialize, numbered
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sampled piece ids of each document, checked to decode to its exact text."""
-    encoded = docs.select("doc_id", subwords.encode(queries.vocabulary(), "text", "doc_id", check=True).alias("pieces"))
+    """Sampled piece ids of each document, checked to decode to its exact text, with its position in training order."""
+    ordered = numbered(docs, "position").select("doc_id", "position", "text").repartitionByRange("position").sortWithinPartitions("position")
+    encoded = ordered.select("doc_id", "position", subwords.encode(queries.vocabulary(), "text", "doc_id", check=True).alias("pieces"))
     return encoded.withColumn("n_pieces", F.size("pieces"))
 
 

@@ -1,5 +1,7 @@
 """Helpers shared by the corpus operators: written intermediate tables, joins on hot keys and bounded training samples."""
 
+import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from quarry.session import job_folder
 
 SALTS = 16
+#: Names of written files: the number of the partition, and of the file within it.
+PART = r"^part-(\d+)-.*-c(\d+)\."
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +26,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """df with a bigint column that differs for every row and rises in the order in which the rows were written.
+
+    Spark reads files back in another order than it wrote them, so the number
+    comes from each row's file and its place there. Anything but a table that
+    Spark wrote in one go is written first.
+    """
+    written = df._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation"
+    files = [re.match(PART, os.path.basename(f)) for f in df.inputFiles()] if written else [None]
+    if None in files or len({f.groups() for f in files}) < len(files):
+        df = materialize(df, "numbered")
+    part = lambda i: F.regexp_extract("_metadata.file_name", PART, i).cast("bigint")
+    return df.select("*", (F.shiftleft(part(1), 43) + F.shiftleft(part(2), 33) + F.col("_metadata.row_index")).alias(name))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], spread_by: str | Column, how: str = "left", salts: int = SALTS) -> DataFrame:
     """Join rows to a lookup table with one row per key, spreading each key's rows over ``salts`` tasks.
 

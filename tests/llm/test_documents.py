@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import licenses, mixing, quality, queries, simhash, subwords, toxicity
+from quarry.llm.support import materialize
 
 DOCS = "doc_id bigint, text string, source string, score double"
 ODD = [None, "", " ", "\n\n", "one", "x" * 20_000, "word " * 5000, "a\x00b", "ümläut ß 漢字 🙂", "? ! ."]
@@ -267,6 +268,18 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, sf01):
     assert corpus_pipeline.pieces(spark, mixed, sf01).where("n_pieces is null").count() == 0
 
 
+def test_pieces_keep_the_training_order(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, [f"text {i} " * (1 + i) for i in range(60)]).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    written = materialize(docs, "ordered")
+    assert [r.doc_id for r in written.collect()] != list(range(60))  # larger files are read first
+    for table in (written, docs):
+        out = corpus_pipeline.pieces(spark, table, "")
+        assert [r.doc_id for r in out.collect()] == list(range(60))
+        assert [r.doc_id for r in materialize(out, "pieces").orderBy("position").collect()] == list(range(60))
+
+
 def test_equally_similar_licences_are_told_by_name(spark):
     docs = spark.createDataFrame([(1, "free to use by anyone")], "doc_id bigint, text string")
     templates = [("beta", "free to use by anyone"), ("alpha", "free to use by anyone")]
