@@ -25,10 +25,16 @@ def good_only(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates. Rows without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    repeated = materialize(groups.where("component_id <> doc_id").select("doc_id").distinct(), "repeated")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: that with the smallest id, or without an id if none has one.
+
+    Rows are told apart by their place in the table, so rows may share an id.
+    """
+    rows = numbered(docs, "_row")
+    groups = simhash.near_duplicates(rows, "_row").select("_row", "component_id")
+    members = materialize(groups.join(rows.select("_row", "doc_id", F.xxhash64("text").alias("hash")), "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row")).alias("kept"))
+    repeated = materialize(members.select("_row").join(first.select("kept._row"), "_row", "left_anti"), "repeated")
+    return rows.join(repeated, "_row", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -280,6 +280,17 @@ def test_pieces_keep_the_training_order(spark):
         assert [r.doc_id for r in materialize(out, "pieces").orderBy("position").collect()] == list(range(60))
 
 
+def test_one_row_of_each_group_stays(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(f"{w}{i}" for i in range(200)) for w in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "s", 0.5) for i, t in rows], DOCS)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, 1), (b, 2), (c, 3), (d, None)]
+
+
 def test_equally_similar_licences_are_told_by_name(spark):
     docs = spark.createDataFrame([(1, "free to use by anyone")], "doc_id bigint, text string")
     templates = [("beta", "free to use by anyone"), ("alpha", "free to use by anyone")]
