@@ -19,7 +19,7 @@ from quarry.llm.support import materialize, salted_join
 
 END = b"\r\n\r\n"
 START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
-HEAD_BYTES = 1 << 16
+CHUNK_BYTES = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEX_DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD = "path string, offset bigint, bytes bigint, type string, record_id string, refers_to string, uri string, payload_digest string, payload_bytes bigint, payload binary, problem string"
@@ -71,8 +71,8 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
 
 def _record(data: bytes, at: int) -> tuple[int, dict]:
     """The record that starts at a version line, and where it ends; ValueError if a check fails."""
-    head = data.find(END, at, at + HEAD_BYTES)
-    if head < 0 or not data.startswith(b"WARC/1.", at):
+    head = data.find(END, at)
+    if head < 0 or not data.startswith(b"WARC/1.", at) or data.find(b"\nWARC/1.", at, head) >= 0:
         raise ValueError("no record header")
     fields = dict(re.findall(r"^([\w-]+):[ \t]*(.*?)[ \t]*$", data[at:head].decode("utf-8", "replace").replace("\r\n", "\n"), re.M))
     fields = {k.lower(): v for k, v in fields.items()}
@@ -106,8 +106,8 @@ def _member(data: bytes, at: int) -> tuple[int, list[dict]]:
         while not inflate.eof:
             if to >= len(data):
                 raise ValueError("the member is cut off")
-            parts.append(inflate.decompress(data[to : to + HEAD_BYTES]))
-            to += HEAD_BYTES
+            parts.append(inflate.decompress(data[to : to + CHUNK_BYTES]))
+            to += CHUNK_BYTES
     except zlib.error as e:
         raise ValueError(f"the member is damaged: {e}") from e
     text, records, inside = b"".join(parts), [], 0

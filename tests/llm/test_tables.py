@@ -89,6 +89,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert {r.type for r in warc.read_archives(spark, str(tmp_path / "b")).collect()} == {"response"}
 
 
+def test_pages_with_long_addresses_come_back(spark, tmp_path):
+    url = "data:text/plain," + "a" * 100_000
+    pages = spark.createDataFrame([(1, url, "one"), (2, "u", "two")], "page_id bigint, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "a"), "2024-01-01T00:00:00Z")
+    assert {(r.type, r.uri, bytes(r.payload)) for r in warc.read_archives(spark, str(tmp_path / "a")).collect()} == {("response", url, b"one"), ("response", "u", b"two")}
+
+
 def record(i: int) -> bytes:
     return b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Length: 5\r\n\r\nabc%02d\r\n\r\n" % (i, i)
 
