@@ -71,7 +71,7 @@ def _position(curve: Column, share: Column) -> Column:
     return piece["t"] + F.least(piece["dt"], F.when(root > 0, rest * 2 / root).otherwise(0.0))
 
 
-def mix_sources(docs: DataFrame, curves: Sequence[Curve], budget: float = 1.0, most: float = 2.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, curves: Sequence[Curve], budget: float = 1.0, most: float = 2.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1, draw_by: Sequence[str] = ()) -> DataFrame:
     """One row per document: id, size, source_size, target and ``copies``.
 
     ``size`` counts the text's words between ASCII white space; null and empty
@@ -79,11 +79,11 @@ def mix_sources(docs: DataFrame, curves: Sequence[Curve], budget: float = 1.0, m
     position): whole copies, except that the last document a source needs is
     used only as far as its target goes. Documents that are not used have an
     empty list. Within a source, documents come in an order drawn from ``seed``
-    and their ids, so reruns agree; rows that repeat an id count as documents
-    of their own. Null sources form a source; an empty table gives no rows.
+    and their ids, or the columns ``draw_by``, so reruns agree; rows that repeat
+    an id count as documents of their own. Null sources form a source; an empty table gives no rows.
     """
     key = F.struct(F.col(source_col).isNull().alias("none"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("name"))
-    draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    draw = F.xxhash64(F.lit(seed), *(draw_by or [id_col]))
     sizes = docs.select(
         F.col(id_col).alias("id"),
         key.alias("key"),

@@ -291,6 +291,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(a, 1), (b, 2), (c, 3), (d, None)]
 
 
+def test_mixing_uses_documents_without_an_id(spark):
+    import corpus_pipeline
+
+    rows = [(None if i % 2 else i // 4, f"text{i} " * 5, "s", 0.5) for i in range(40)]
+    mixed = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert {(r.doc_id, r.text.split()[0]) for r in mixed} == {(i, t.split()[0]) for i, t, *_ in rows}
+    assert sum(len(r.text.split()) for r in mixed) == 300
+
+
 def test_equally_similar_licences_are_told_by_name(spark):
     docs = spark.createDataFrame([(1, "free to use by anyone")], "doc_id bigint, text string")
     templates = [("beta", "free to use by anyone"), ("alpha", "free to use by anyone")]
