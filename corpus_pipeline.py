@@ -38,11 +38,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as training uses them, repeated or left out by their source's target, in training order."""
+    """The whole documents as training uses them, repeated or left out by their source's target, in training order."""
     rows = numbered(docs, "_row")  # documents may share an id or have none
-    mix = mixing.mix_sources(rows, queries.CURVES, queries.BUDGET, id_col="_row", draw_by=["doc_id", "text"])
-    mixed = mixing.training_documents(rows, materialize(mix, "mix"), "_row").select(docs.columns)
-    return mixed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else mixed
+    mix = mixing.mix_sources(rows, queries.CURVES, queries.BUDGET, id_col="_row", draw_by=["doc_id", "text"], whole=True)
+    return mixing.training_documents(rows, materialize(mix, "mix"), "_row").select(docs.columns)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

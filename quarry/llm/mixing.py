@@ -71,16 +71,18 @@ def _position(curve: Column, share: Column) -> Column:
     return piece["t"] + F.least(piece["dt"], F.when(root > 0, rest * 2 / root).otherwise(0.0))
 
 
-def mix_sources(docs: DataFrame, curves: Sequence[Curve], budget: float = 1.0, most: float = 2.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1, draw_by: Sequence[str] = ()) -> DataFrame:
+def mix_sources(docs: DataFrame, curves: Sequence[Curve], budget: float = 1.0, most: float = 2.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1, draw_by: Sequence[str] = (), whole: bool = False) -> DataFrame:
     """One row per document: id, size, source_size, target and ``copies``.
 
     ``size`` counts the text's words between ASCII white space; null and empty
     texts have none. ``copies`` lists each use of the document as (words,
     position): whole copies, except that the last document a source needs is
-    used only as far as its target goes. Documents that are not used have an
-    empty list. Within a source, documents come in an order drawn from ``seed``
-    and their ids, or the columns ``draw_by``, so reruns agree; rows that repeat
-    an id count as documents of their own. Null sources form a source; an empty table gives no rows.
+    used only as far as its target goes. With ``whole`` no document is cut, and
+    a source ends at the end of a document, as near to its target as it can.
+    Documents that are not used have an empty list. Within a source, documents
+    come in an order drawn from ``seed`` and their ids, or the columns
+    ``draw_by``, so reruns agree; rows that repeat an id count as documents of
+    their own. Null sources form a source; an empty table gives no rows.
     """
     key = F.struct(F.col(source_col).isNull().alias("none"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("name"))
     draw = F.xxhash64(F.lit(seed), *(draw_by or [id_col]))
@@ -102,7 +104,8 @@ def mix_sources(docs: DataFrame, curves: Sequence[Curve], budget: float = 1.0, m
 
     def use(copy: Column) -> Column:
         at = F.col("_start") + copy * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least(F.col("size"), goal - at)).cast("bigint")
+        nearest = F.when(at * 2 + F.col("size") <= goal * 2, F.col("size")).otherwise(0)
+        words = (nearest if whole else F.greatest(F.lit(0), F.least(F.col("size"), goal - at))).cast("bigint")
         return F.struct(words.alias("words"), _position(F.col("curve"), (at + words / 2) / F.greatest("target", F.lit(1.0))).alias("position"))
 
     turns = F.sequence(F.lit(0), F.lit(int(-(-most // 1))))

@@ -300,6 +300,16 @@ def test_mixing_uses_documents_without_an_id(spark):
     assert sum(len(r.text.split()) for r in mixed) == 300
 
 
+def test_mixing_leaves_documents_whole(spark):
+    import corpus_pipeline
+
+    texts = [f"a{i}  b\nc " * (3 + i % 5) for i in range(31)]
+    mixed = corpus_pipeline.mixed_sources(spark, documents(spark, texts, ["s", "t", "u"] * 10 + ["u"]), "").collect()
+    assert all(r.text == texts[r.doc_id] for r in mixed)
+    words = lambda rows: sum(len(t.split()) for t in rows)
+    assert abs(words(r.text for r in mixed) - 1.5 * words(texts)) <= 3 * 21 / 2 + 3  # half a document for each source
+
+
 def test_equally_similar_licences_are_told_by_name(spark):
     docs = spark.createDataFrame([(1, "free to use by anyone")], "doc_id bigint, text string")
     templates = [("beta", "free to use by anyone"), ("alpha", "free to use by anyone")]
