@@ -46,7 +46,7 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
     digests = materialize(pages.select(key.alias("id"), F.octet_length(payload).alias("n"), sha1_base32(payload).alias("digest")).where((F.col("n") >= least_bytes) & F.col("id").isNotNull()), "digests")
     leaders = digests.groupBy("digest").agg(F.max("id").alias("leader"), F.min("id").alias("_least")).where("leader <> _least").drop("_least")
     # Few pages repeat others. As a written table their size is known, and Spark moves the payloads only if it has to.
-    revisits = materialize(salted_join(digests, leaders, ["digest"], "id", "inner").where("id <> leader").select("id", "leader").distinct(), "revisits")
+    revisits = materialize(salted_join(digests, leaders, ["digest"], "id", "inner").where("id <> leader").select("id", "digest", "leader").distinct(), "revisits")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("payload").cast("string"), F.lit("\r\n\r\n"))
     body = F.when(F.col("leader").isNull(), F.col("payload")).otherwise("")
     urn = lambda c: F.concat(F.lit("<urn:x-record:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
@@ -58,12 +58,12 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
         F.concat(F.lit("WARC-Refers-To: "), F.when(F.col("leader").isNotNull(), urn(F.col("leader")))),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.col("uri")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), sha1_base32(F.col("payload"))),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), (F.octet_length("http") + F.octet_length("body")).cast("string")),
     )
     uri = F.regexp_replace(F.coalesce(F.col(uri_col), F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
-    rows = pages.select(key.alias("id"), uri.alias("uri"), payload.alias("payload")).join(revisits, "id", "left")
+    rows = pages.select(key.alias("id"), uri.alias("uri"), payload.alias("payload"), sha1_base32(payload).alias("digest")).join(revisits, ["id", "digest"], "left")
     records = rows.withColumn("http", http).withColumn("body", body).select(F.concat(head, F.lit("\r\n\r\n"), F.col("http"), F.col("body")).alias("value"))
     # Each record ends with two line ends, which the text writer puts after every row.
     records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path)

@@ -96,6 +96,14 @@ def test_pages_with_long_addresses_come_back(spark, tmp_path):
     assert {(r.type, r.uri, bytes(r.payload)) for r in warc.read_archives(spark, str(tmp_path / "a")).collect()} == {("response", url, b"one"), ("response", "u", b"two")}
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    rows = [(1, "u", "same"), (1, "v", "other"), (2, "w", "twice"), (2, "x", "same"), (3, "y", "same"), (4, "z", "twice")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path / "a"), "2024-01-01T00:00:00Z")
+    found = sorted((r.uri, r.type, r.refers_to, bytes(r.payload)) for r in warc.read_archives(spark, str(tmp_path / "a")).collect())
+    leader = lambda i: f"urn:x-record:{i}"
+    assert found == [("u", "revisit", leader(3), b""), ("v", "response", None, b"other"), ("w", "revisit", leader(4), b""), ("x", "revisit", leader(3), b""), ("y", "response", None, b"same"), ("z", "response", None, b"twice")]
+
+
 def record(i: int) -> bytes:
     return b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Length: 5\r\n\r\nabc%02d\r\n\r\n" % (i, i)
 
