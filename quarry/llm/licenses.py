@@ -109,7 +109,7 @@ def _stretches(t: Column, threshold: float) -> Column:
     dice = lambda shared, first, last: 2 * shared / (last - first + 1 + t["size"])
 
     def with_since(h: Column, k: Column) -> Column:
-        near = F.slice(t["hits"], F.greatest(F.lit(1), k - t["most"] + 1), F.least(k, t["most"] - 1))
+        near = F.slice(t["hits"], F.greatest(F.lit(1), k - t["most"] + 2), F.least(k, t["most"] - 1))
         times = F.element_at(t["times"], F.array_position(t["grams"], h["gram"]).cast("int"))
         same = F.filter(near, lambda x: x["gram"] == h["gram"])
         return F.struct(h["at"].alias("at"), _let(same, lambda x: F.coalesce(F.get(x, F.size(x) - times)["at"], F.lit(0))).alias("since"))

@@ -310,6 +310,11 @@ def test_mixing_leaves_documents_whole(spark):
     assert abs(words(r.text for r in mixed) - 1.5 * words(texts)) <= 3 * 21 / 2 + 3  # half a document for each source
 
 
+def test_repeated_words_count_as_often_as_in_the_template(spark):
+    docs = spark.createDataFrame([(1, "very " * 12)], "doc_id bigint, text string")
+    assert licenses.license_matches(docs, [("some", "very very good work")]).count() == 0
+
+
 def test_equally_similar_licences_are_told_by_name(spark):
     docs = spark.createDataFrame([(1, "free to use by anyone")], "doc_id bigint, text string")
     templates = [("beta", "free to use by anyone"), ("alpha", "free to use by anyone")]
