@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import embedding_dedup, language, licenses, mixing, neighbours, quality, simhash, subwords, toxicity, warc
+from quarry.llm import embedding_dedup, language, licenses, mixing, neighbours, packing, quality, repeats, simhash, subwords, toxicity, warc
 from quarry.session import job_folder
 
 #: Scores from which a document counts as toxic, or as good.
@@ -15,6 +15,7 @@ CURVES = [((0, 5), (1, 5)), ((0, 0), (1, 4)), ((0, 2), (1, 0))]
 BUDGET = 1.5
 CAPTURED = "2024-01-01T00:00:00Z"
 MODEL_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +105,31 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every page, learned from the documents' languages."""
     model = language.fit(table(spark, data_dir, "documents"))
     return language.identify(table(spark, data_dir, "pages"), model)
+
+
+def packed_windows(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's pieces in full training windows of up to 1,024 tokens, with a checksum of their ids."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.pack(table(spark, data_dir, "documents"), file)
+    length = (F.octet_length("ids") / 4).cast("bigint").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: their number, the longest, and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", repeats.runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (
+        found.withColumn("top", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            (-F.col("top.start")).alias("start"),
+            "top.length",
+            (-F.col("top.period")).alias("period"),
+            F.floor(F.col("top.length") * 1000 / -F.col("top.period")).alias("exponent_milli"),
+            F.sha2(listed, 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )

@@ -68,8 +68,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     return texts.join(F.broadcast(chosen), id_col).select("_label", "_text"), counts
 
 
-def slices(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
-    """Cut Arrow arrays into short pieces, so that a task holds few texts and results at a time."""
+def slices(batches: Iterator[pa.Array | pa.RecordBatch], rows: int = 256) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Cut Arrow arrays or batches into short pieces, so that a task holds few texts and results at a time."""
     for array in batches:
         for at in range(0, len(array), rows):
             yield array.slice(at, rows)
