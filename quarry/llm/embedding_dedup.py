@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.cells import pair_cells
 from quarry.llm.components import Forest, connected_components
-from quarry.llm.support import materialize, salted_join
-from quarry.llm.vectors import dimension, matrix, usable
+from quarry.llm.support import materialize, numbered, salted_join
+from quarry.llm.vectors import by_length, matrix, usable
 
 TABLES = 4
 PROBES = 3
@@ -65,9 +65,7 @@ def buckets(x: np.ndarray, tables: int = TABLES, probes: int = PROBES, seed: int
 def _buckets(vector: Column, tables: int, probes: int) -> Column:
     def of_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = buckets(matrix(batch), tables, probes) if len(batch) else np.zeros((0, 1), np.int64)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * found.shape[1]
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel().astype(np.int64)))
+            yield by_length(batch, lambda x: buckets(x, tables, probes))
 
     return F.arrow_udf(of_vectors, "array<bigint>")(vector)
 
@@ -123,34 +121,40 @@ def _compare(threshold: float, tables: int):
 def near_duplicates(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", tables: int = TABLES, probes: int = PROBES, tile_rows: int = 4096) -> DataFrame:
     """(id, n_links, component_id, kept) for every row.
 
-    Two vectors are linked if their labels are equal and not null, they share a
-    bucket, and their cosine is at least ``threshold``. Equal vectors are
-    merged before the search and counted as links of each other. Vectors that
-    are null, zero, of another length than most, or hold null or non-finite
-    components link with nothing, as do rows with a null label: their
-    component is their own id. An empty table gives no rows.
+    Two vectors are linked if their labels are equal and not null, they have
+    the same length, they share a bucket, and their cosine is at least
+    ``threshold``. Equal vectors are merged before the search and counted as
+    links of each other. Vectors that are null, zero, or hold null or
+    non-finite components link with nothing, as do rows with a null label or
+    id: their component is their own id. Rows that repeat an id count as
+    vectors of their own, with their own links; if the id is that of their
+    component, all of them are kept. An empty table gives no rows.
     """
     ids, label = F.col(id_col).alias("id"), F.col(label_col)
     fine = usable(F.col(vector_col)) & label.isNotNull()
-    size = dimension(vectors.where(fine), vector_col)
-    same = F.struct(label.alias("label"), F.xxhash64(vector_col).alias("x"), F.hash(vector_col).alias("y"))
-    rows = vectors.select(ids, F.when(fine & (F.size(vector_col) == size), same).alias("same"), F.col(vector_col).alias("vector"))
-    classes = rows.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("times"), F.first("vector").alias("vector"))
-    classes = materialize(classes.withColumn("buckets", _buckets(F.col("vector"), tables, probes)), "vectors")
-    placed = classes.select(F.col("same.label").alias("label"), "rep", "times", "vector", "buckets", F.explode("buckets").alias("bucket"))
-    placed = placed.withColumn("key", F.struct("label", "bucket"))
+    same = F.struct(label.alias("label"), F.size(vector_col).alias("size"), F.xxhash64(vector_col).alias("x"), F.hash(vector_col).alias("y"))
+    rows = vectors.select(ids, F.when(fine, same).alias("same"), F.col(vector_col).alias("vector"))
+    classes = rows.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("times"), F.first("vector").alias("vector"))
+    classes = numbered(materialize(classes.withColumn("buckets", _buckets(F.col("vector"), tables, probes)), "vectors"), "rep")
+    placed = classes.select("same.label", "same.size", "rep", "times", "vector", "buckets", F.explode("buckets").alias("bucket"))
+    placed = placed.withColumn("key", F.struct("label", "size", "bucket"))
     cells = pair_cells(placed, "key", "rep", ["rep", "times", "vector", "buckets"], tile_rows)
     cells = cells.select("key.bucket", "a", "b", "tile", "rep", "times", "vector", "buckets")
     found = materialize(cells.mapInArrow(_compare(threshold, tables), "src bigint, dst bigint, links bigint"), "pairs")
     components = connected_components(found.where("src <> dst"))
     links = found.where("src = dst").groupBy(F.col("src").alias("rep")).agg(F.sum("links").alias("links"))
-    merged = (
-        classes.select("same", "rep", "times")
+    linked = (
+        classes.select("same", "rep", "least", "times")
         .join(links, "rep", "left")
         .join(components.withColumnRenamed("node", "rep"), "rep", "left")
         .where((F.col("times") > 1) | F.col("links").isNotNull() | F.col("component").isNotNull())
-        .select("same", (F.col("times") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component_id"))
+        .select("same", "rep", "least", (F.col("times") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component"))
     )
+    linked = materialize(linked, "linked")
+    smallest = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    merged = salted_join(linked, smallest, ["component"], "rep", "inner").select("same", "n_links", "component_id")
     joined = salted_join(rows.select("id", "same"), merged, ["same"], F.coalesce("id", F.lit(0)))
-    result = joined.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    # A row without an id may equal a linked vector, but has no place in its group.
+    own = F.col("id").isNotNull()
+    result = joined.select(F.col("id").alias(id_col), F.coalesce(F.when(own, F.col("n_links")), F.lit(0)).cast("bigint").alias("n_links"), F.when(own, F.coalesce("component_id", "id")).alias("component_id"))
     return result.withColumn("kept", F.col(id_col) == F.col("component_id"))

@@ -21,8 +21,9 @@ from quarry.llm.support import materialize, salted_join, slices
 BUCKETS = 1 << 16
 #: Training reads at most this many texts of each language.
 SAMPLE_PER_LANGUAGE = 1000
-MARKUP = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
-LANG = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})"
+OPENING = re.compile(r"<(!--|script\b|style\b)?", re.I)
+CLOSING = {"!--": re.compile("-->"), "script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I), "": re.compile(">")}
+LANG = r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})"
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -34,6 +35,25 @@ class LanguageModel:
     likelihood: np.ndarray
 
 
+def without_markup(page: str) -> str:
+    """The text of a page, with a space for each tag, comment, script and style sheet.
+
+    What is opened but never closed counts as a single tag, and a tag without
+    its end as text. The page is read forward once, so this takes time in
+    proportion to its length whatever it holds.
+    """
+    parts, at, unclosed = [], 0, set()
+    while opening := OPENING.search(page, at):
+        kind, end = (opening[1] or "").lower(), None
+        if kind and kind not in unclosed and not (end := CLOSING[kind].search(page, opening.end())):
+            unclosed.add(kind)
+        if not (end := end or CLOSING[""].search(page, opening.start())):
+            break
+        parts += page[at : opening.start()], " "
+        at = end.end()
+    return "".join(parts) + page[at:]
+
+
 def trigrams(text: str) -> np.ndarray:
     """Hashed byte trigrams of the lower-case text with single spaces."""
     data = np.frombuffer(f" {' '.join(text.lower().split())} ".encode(), np.uint8).astype(np.uint32)
@@ -75,7 +95,7 @@ def text_evidence(model: LanguageModel, text: str | Column, markup: bool = False
         for part in slices(batches):
             rows = []
             for t in part.to_pylist():
-                t = html.unescape(MARKUP.sub(" ", t)) if t and markup else t or ""
+                t = html.unescape(without_markup(t)) if t and markup else t or ""
                 total = np.zeros(len(model.languages))
                 grams = trigrams(t) if t.strip() else np.zeros(0, int)
                 for k in range(0, len(grams), BUCKETS):

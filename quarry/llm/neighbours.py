@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.cells import cross_cells
-from quarry.llm.support import materialize
-from quarry.llm.vectors import dimension, matrix, usable
+from quarry.llm.support import materialize, numbered, slices
+from quarry.llm.vectors import by_length, matrix, usable
 
 TABLES = 2
 PROJECTIONS = 3
@@ -28,11 +28,11 @@ REACH = 1.1
 
 
 class Hashing:
-    """The projections of all tables for vectors whose longest has the given length."""
+    """The projections of all tables for vectors of one dimension, none longer than ``longest``."""
 
-    def __init__(self, size: int, longest: float, tables: int, projections: int, width: float, success: float, seed: int = 1):
+    def __init__(self, dimension: int, longest: float, tables: int, projections: int, width: float, success: float, seed: int = 1):
         rng = np.random.default_rng(seed)
-        self.lines = rng.standard_normal((tables, size + 1, projections)) / longest
+        self.lines = rng.standard_normal((tables, dimension + 1, projections)) / longest
         self.shifts = rng.random((tables, projections)) * width
         self.longest, self.width, self.success = longest, width, success
         self.far = int(np.ceil(4 / width)) + 1
@@ -69,41 +69,42 @@ class Hashing:
                 found[i].append(codes[order[:n]])
         return [np.concatenate(f) for f in found]
 
-    def buckets(self, vector: Column, query: bool) -> Column:
-        def of_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                done = []
-                for k in range(0, len(batch), 1024):
-                    x = matrix(batch.slice(k, 1024))
-                    done += self.visited(x) if query else self.own(x)
-                yield pa.array(done, pa.list_(pa.int64()))
 
-        return F.arrow_udf(of_vectors, "array<bigint>")(vector)
+def _buckets(vector: Column, query: bool, **settings: float) -> Column:
+    def of_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def numbers(x: np.ndarray) -> list[np.ndarray]:
+            hashing = Hashing(x.shape[1], **settings)
+            return hashing.visited(x) if query else hashing.own(x)
+
+        for batch in slices(batches, 1024):
+            yield by_length(batch, numbers)
+
+    return F.arrow_udf(of_vectors, "array<bigint>")(vector)
 
 
 def _best(k: int):
-    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+    names = ["query", "query_id", "row", "vec_id", "score"]
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                right, ids = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("right", "id"))
-                x = matrix(batch.column("vector")[row].values)
-                q, data, query_ids, data_ids = x[right], x[~right], ids[right], ids[~right]
-                out: tuple[list, list, list] = ([], [], [])
+            for cell in range(batch.num_rows):
+                right, rows, ids = (batch.column(c)[cell].values.to_numpy(zero_copy_only=False) for c in ("right", "row", "id"))
+                x = matrix(batch.column("vector")[cell].values)
+                q, data, query_rows, data_rows, query_ids, data_ids = x[right], x[~right], rows[right], rows[~right], ids[right], ids[~right]
+                out: list[list[np.ndarray]] = [[] for _ in names]
                 for at in range(0, len(q), 256):
                     scores = q[at : at + 256] @ data.T
-                    scores[query_ids[at : at + 256, None] == data_ids[None, :]] = -np.inf
+                    scores[query_rows[at : at + 256, None] == data_rows[None, :]] = -np.inf
                     least = np.partition(scores, -min(k, len(data)), axis=1)[:, -min(k, len(data))]
                     slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))
-                    for i, s in enumerate(scores):
-                        near = np.flatnonzero((s >= least[i] - slack[i]) & (s > -np.inf))
-                        exact = (q[at + i] * data[near]).sum(axis=1)  # the same for equal vectors, wherever they are
-                        near = near[order := np.lexsort((data_ids[near], -exact))[:k]]
-                        out[0].append(np.full(len(near), query_ids[at + i]))
-                        out[1].append(data_ids[near])
-                        out[2].append(exact[order])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], schema=schema)
+                    for i, s in enumerate(scores, at):
+                        near = np.flatnonzero((s >= least[i - at] - slack[i - at]) & (s > -np.inf))
+                        exact = (q[i] * data[near]).sum(axis=1)  # the same for equal vectors, wherever they are
+                        order = np.lexsort((data_rows[near], data_ids[near], -exact))[:k]
+                        near = near[order]
+                        for column, values in zip(out, (np.full(len(near), query_rows[i]), np.full(len(near), query_ids[i]), data_rows[near], data_ids[near], exact[order])):
+                            column.append(values)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], names)
 
     return cells
 
@@ -113,28 +114,32 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
 
     Nearest first by inner product in double precision, ties by smaller id. A
     query that finds fewer than k candidates in its buckets is compared with
-    all rows, so it has fewer only if there are fewer. Vectors that are null,
-    zero, of another length than most, or hold null or non-finite components
-    take no part, nor do rows without an id. An empty table gives no rows.
-    More projections or a smaller width make buckets smaller, for larger or
-    more clustered tables.
+    all rows, so it has fewer only if there are fewer. Vectors are compared
+    with those of their own length. Vectors that are null, zero, or hold null
+    or non-finite components take no part, nor do rows without an id. Rows
+    that repeat an id are vectors of their own: each may be found, and each
+    query row has its own ranks. An empty table gives no rows. More projections
+    or a smaller width make buckets smaller, for larger or more clustered
+    tables.
     """
     fine = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull())
-    size = dimension(fine, vector_col)
-    fine = fine.where(F.size(vector_col) == size).select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(queries, F.lit(False)).alias("query"), F.col(vector_col).alias("vector"))
+    fine = fine.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(queries, F.lit(False)).alias("query"), F.col(vector_col).alias("vector"), F.size(vector_col).alias("size"))
+    fine = numbered(materialize(fine, "vectors"), "row")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    total, longest = fine.agg(F.count_distinct("id"), F.max(norm)).first()
-    hashing = Hashing(size, longest or 1.0, tables, projections, width, success)
-    asked = fine.where("query")
-    data = fine.select("id", "vector", F.lit(False).alias("right"), F.explode(hashing.buckets(F.col("vector"), False)).alias("bucket"))
-    probes = asked.select("id", "vector", F.lit(True).alias("right"), F.explode(hashing.buckets(F.col("vector"), True)).alias("bucket"))
-    cells = cross_cells(materialize(data.unionAll(probes), "buckets"), "bucket", "id", ["id", "vector"], tile_rows)
-    search = lambda c: c.select("right", "id", "vector").mapInArrow(_best(k), "query_id bigint, vec_id bigint, score double").distinct()
-    found = materialize(search(cells), "candidates")
-    enough = found.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min(k, total - 1))
-    short = materialize(asked.join(enough, "id", "left_anti").select("id", "vector", F.lit(True).alias("right"), F.lit(0).alias("bucket")), "short")
+    longest = fine.agg(F.max(norm)).first()[0] or 1.0
+    settings = {"longest": longest, "tables": tables, "projections": projections, "width": width, "success": success}
+    placed = lambda rows, right: rows.select("id", "row", "vector", "size", F.lit(right).alias("right"), F.explode(_buckets(F.col("vector"), right, **settings)).alias("number"))
+    key = F.struct("size", "number").alias("bucket")
+    both = placed(fine, False).unionAll(placed(fine.where("query"), True)).select("id", "row", "vector", "right", key)
+    search = lambda rows: cross_cells(rows, "bucket", "row", ["id", "row", "vector"], tile_rows).select("right", "id", "row", "vector").mapInArrow(_best(k), "query bigint, query_id bigint, row bigint, vec_id bigint, score double").distinct()
+    found = materialize(search(materialize(both, "buckets")), "candidates")
+    others = fine.groupBy("size").agg((F.count(F.lit(1)) - 1).alias("others"))
+    counts = found.groupBy(F.col("query").alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    few = F.coalesce("n", F.lit(0)) < F.least(F.lit(k), "others")
+    short = materialize(fine.where("query").join(counts, "row", "left").join(others, "size").where(few).select("id", "row", "vector", "size"), "short")
     if not short.isEmpty():
-        everything = fine.select("id", "vector", F.lit(False).alias("right"), F.lit(0).alias("bucket")).unionAll(short)
-        found = found.unionAll(search(cross_cells(everything, "bucket", "id", ["id", "vector"], tile_rows))).distinct()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        number = F.lit(0).cast("bigint").alias("number")
+        everything = fine.select("id", "row", "vector", "size", F.lit(False).alias("right"), number).unionAll(short.select("*", F.lit(True).alias("right"), number))
+        found = found.unionAll(search(everything.select("id", "row", "vector", "right", key))).distinct()
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -7,7 +7,7 @@ scored. All parts are fitted together from labels of whole documents.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ PASSAGE_BYTES = 1000
 SAMPLE_PER_CLASS = 3000
 #: Bytes of text that are described at a time.
 BLOCK_BYTES = 1 << 20
+#: How many labelled empty texts the share of good documents counts for in the score of empty texts.
+EMPTY_PRIOR = 2.0
 SHAPE = 5
 FEATURES = 129 + SHAPE
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -91,6 +93,7 @@ class QualityModel:
     scale: np.ndarray
     parts: dict[str, np.ndarray]
     constant: float | None = None
+    empty: float = 0.0  # score of texts without bytes
 
     def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encoding and unnormalised attention of each passage."""
@@ -148,23 +151,28 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, i
     """Learn from the labelled documents, at most ``per_class`` of each class.
 
     Rows with a null id, null label or a label other than 0 and 1 are ignored.
-    With labels of one class only, every document gets that class; without any
-    labels every document that has text counts as good.
+    Null and empty texts have no passages; they share one score, the good part
+    of their labels drawn towards that of all labels. With labels of one class
+    only, every document gets that class; without any labels, as for empty
+    tables, every document that has text counts as good.
     """
     sample, counts = labelled_sample(docs, labels, label_col, per_class, id_col, text_col)
     rows = sample.mapInArrow(_collect_passages, "label int, passages binary").toArrow().sort_by([("label", "ascending"), ("passages", "ascending")])
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in rows.column("passages").to_pylist()]
     full = [i for i, b in enumerate(bags) if len(b)]
     x = np.concatenate([bags[i] for i in full]) if full else np.zeros((0, FEATURES), np.float32)
-    y = np.array(rows.column("label").to_pylist(), float)[full]
+    labels = np.array(rows.column("label").to_pylist(), float)
     doc = np.repeat(np.arange(len(full)), [len(bags[i]) for i in full])
-    return fit_passages(x, doc, y, counts.get(1, 0) / max(1, sum(counts.values())))
+    good = counts.get(1, 0) / max(1, sum(counts.values()))
+    # Each class may be sampled at another rate, so its empty texts stand for as many as it has labels.
+    empty = [sum(len(b) == 0 for b, y in zip(bags, labels) if y == c) * counts.get(c, 0) / max(1, (labels == c).sum()) for c in (0, 1)]
+    return replace(fit_passages(x, doc, labels[full], good), empty=(empty[1] + EMPTY_PRIOR * good) / (sum(empty) + EMPTY_PRIOR))
 
 
 def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:
-    """Scores of a batch; texts without bytes score 0."""
+    """Scores of a batch."""
     if model.constant is not None:
-        return np.where(np.diff(np.append(0, np.cumsum([len(t or "") for t in texts.to_pylist()]))) > 0, model.constant, 0.0)
+        return np.where([bool(t) for t in texts.to_pylist()], model.constant, model.empty)
     width = len(model.parts["c"])
     total, weight = np.zeros((len(texts), width)), np.zeros(len(texts))
     for of, x in passages(texts):
@@ -173,13 +181,13 @@ def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:
         first = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
         total[of[first]] += np.add.reduceat(e[:, None] * h, first)
     score = 1 / (1 + np.exp(-(total / np.maximum(weight, 1e-300)[:, None] @ model.parts["c"] + model.parts["d"])))
-    return np.where(weight > 0, score, 0.0)
+    return np.where(weight > 0, score, model.empty)
 
 
 def quality(model: QualityModel, text: str | Column) -> Column:
     """Score between 0 and 1; higher means that a document is more likely good.
 
-    Null and empty texts score 0. Whole texts are read, however long.
+    Null and empty texts share one score. Whole texts are read, however long.
     """
 
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -66,7 +66,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_folder(spark, 'page-archives')}/warc"
     warc.write_archives(table(spark, data_dir, "pages"), path, CAPTURED)
     records = warc.read_archives(spark, path, payloads=False).where("type <> 'gap'")
-    number = lambda c: F.substring_index(c, ":", -1).cast("bigint")
+    number = lambda c: F.substring_index(c, ":", -1).try_cast("bigint")
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
 
 

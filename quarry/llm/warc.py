@@ -32,21 +32,41 @@ def sha1_base32(data: Column) -> Column:
     return F.translate(F.concat(*parts), HEX_DIGITS, BASE32)
 
 
-def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_id", uri_col: str = "url", payload_col: str = "html", least_bytes: int = 0, records_per_file: int = 5000) -> None:
-    """Write one WARC/1.1 record per page to files of at most ``records_per_file`` records.
+def _volume(size: Column, file_bytes: int) -> Column:
+    """Number of the file, among those of one task, that takes each record."""
+
+    def of_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        volume, filled = 0, 0
+        for sizes in batches:
+            numbers = []
+            for n in sizes.to_pylist():
+                if filled >= file_bytes:
+                    volume, filled = volume + 1, 0
+                numbers.append(volume)
+                filled += n + len(END)
+            yield pa.array(numbers, pa.int32())
+
+    return F.arrow_udf(of_task, "int").asNondeterministic()(size)
+
+
+def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_id", uri_col: str = "url", payload_col: str = "html", least_bytes: int = 0, file_bytes: int = 1 << 28) -> None:
+    """Write one WARC/1.1 record per page to files that end with the record that reaches ``file_bytes``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the largest id is a response and the others are revisits of it. Null
     payloads count as empty, and pages without an address get about:blank.
-    Rows that repeat the largest id are responses too. ``date`` is the capture
-    time in ISO 8601, as in 2024-01-31T12:00:00Z.
+    Rows that repeat the largest id are responses too. Pages without an id are
+    revisits if a page with an id has their payload, else responses, and their
+    record ids have no number. ``date`` is the capture time in ISO 8601, as in
+    2024-01-31T12:00:00Z. An empty table gives an archive without records.
     """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     key = F.col(id_col)
-    digests = materialize(pages.select(key.alias("id"), F.octet_length(payload).alias("n"), sha1_base32(payload).alias("digest")).where((F.col("n") >= least_bytes) & F.col("id").isNotNull()), "digests")
-    leaders = digests.groupBy("digest").agg(F.max("id").alias("leader"), F.min("id").alias("_least")).where("leader <> _least").drop("_least")
+    digests = materialize(pages.select(key.alias("id"), F.octet_length(payload).alias("n"), sha1_base32(payload).alias("digest")).where(F.col("n") >= least_bytes), "digests")
+    others = (F.min("id") < F.max("id")) | (F.count("id") < F.count(F.lit(1)))
+    leaders = digests.groupBy("digest").agg(F.max("id").alias("leader"), others.alias("_others")).where("_others and leader is not null").drop("_others")
     # Few pages repeat others. As a written table their size is known, and Spark moves the payloads only if it has to.
-    revisits = materialize(salted_join(digests, leaders, ["digest"], "id", "inner").where("id <> leader").select("id", "digest", "leader").distinct(), "revisits")
+    revisits = materialize(salted_join(digests, leaders, ["digest"], "id", "inner").where("not id <=> leader").select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "leader").distinct(), "revisits")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("payload").cast("string"), F.lit("\r\n\r\n"))
     body = F.when(F.col("leader").isNull(), F.col("payload")).otherwise("")
     urn = lambda c: F.concat(F.lit("<urn:x-record:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
@@ -63,10 +83,10 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
         F.concat(F.lit("Content-Length: "), (F.octet_length("http") + F.octet_length("body")).cast("string")),
     )
     uri = F.regexp_replace(F.coalesce(F.col(uri_col), F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
-    rows = pages.select(key.alias("id"), uri.alias("uri"), payload.alias("payload"), sha1_base32(payload).alias("digest")).join(revisits, ["id", "digest"], "left")
+    rows = pages.select(key.alias("id"), uri.alias("uri"), payload.alias("payload"), sha1_base32(payload).alias("digest")).join(revisits, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
     records = rows.withColumn("http", http).withColumn("body", body).select(F.concat(head, F.lit("\r\n\r\n"), F.col("http"), F.col("body")).alias("value"))
     # Each record ends with two line ends, which the text writer puts after every row.
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path)
+    records.withColumn("volume", _volume(F.octet_length("value"), file_bytes)).write.partitionBy("volume").option("lineSep", "\r\n\r\n").text(path)
 
 
 def _record(data: bytes, at: int) -> tuple[int, dict]:

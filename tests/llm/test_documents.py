@@ -113,10 +113,19 @@ def test_classifiers_take_odd_rows_and_missing_labels(spark):
     docs = documents(spark, ODD)
     none = spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id bigint, quality int, toxic int")
     one = spark.createDataFrame([(4, 1, 0), (5, 1, 0)], "doc_id bigint, quality int, toxic int")
-    for labels in (none, one):
+    for labels, without_text in ((none, 0.0), (one, 1.0)):
         toxic, good = toxicity.fit(docs, labels), quality.fit(docs, labels)
         rows = docs.select("text", toxicity.toxicity(toxic, "text")["score"].alias("t"), quality.quality(good, "text").alias("q")).collect()
-        assert all(r.t < 0.01 for r in rows) and all(r.q == (1.0 if r.text else 0.0) for r in rows)
+        assert all(r.t < 0.01 for r in rows) and all(r.q == (1.0 if r.text else without_text) for r in rows)
+
+
+def test_empty_texts_score_as_their_labels_say(spark):
+    texts = [f"Plain words {i} and more." for i in range(40)] + ["%%% ### %%%"] * 40 + ["", None] * 10
+    labels = spark.createDataFrame([(i, int(i < 40 or i > 81)) for i in range(len(texts))], "doc_id bigint, quality int")
+    docs = documents(spark, texts)
+    found = docs.select("text", quality.quality(quality.fit(docs, labels), "text").alias("q")).collect()
+    assert {round(r.q, 6) for r in found if not r.text} == {round((18 + 2 * 58 / 100) / 22, 6)}
+    assert all((r.q > 0.5) == r.text.startswith("Plain") for r in found if r.text)
 
 
 def test_passage_features_do_not_depend_on_the_batch():
