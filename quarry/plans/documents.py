@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
-from quarry.operators.textmining import catalog_match, compound, pair_cosine, phrase_counts, postings, sentiment_label, tfidf
+from quarry.operators.catalog import match_catalog
+from quarry.operators.textmining import compound, pair_cosine, phrase_counts, postings, sentiment_label, tfidf
 from quarry.sources.common import bounded_broadcast
 from quarry.sources.readers import read_table
 
@@ -189,11 +190,8 @@ def _catalog(spark, data_dir) -> DataFrame:
 def resume_catalog_matches(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top five catalogue items per raw document by TF-IDF cosine, weighting refitted
     on the catalogue plus that document."""
-    d = documents(spark, data_dir)
-    cat = _catalog(spark, data_dir)
-    dp = postings(d, "doc_id", tx.terms(F.col("text")))
-    ip = postings(cat, "item_id", tx.terms(F.col("text"))).withColumnRenamed("id", "item_id")
-    m = catalog_match(dp, ip, cat.select("item_id"), k, doc_ids=d.select(F.col("doc_id").alias("id")))
+    terms = tx.terms(F.col("text")).alias("terms")
+    m = match_catalog(documents(spark, data_dir).select(F.col("doc_id").alias("id"), terms), _catalog(spark, data_dir).select("item_id", terms), k)
     return m.select(F.col("id").alias("doc_id"), "rank", "item_id", "score")
 
 
@@ -210,10 +208,9 @@ def resume_next_questions(spark: SparkSession, data_dir: str, k: int = 5, histor
 
     c = cleaned(spark, data_dir, stop_words).select("doc_id", F.array_join("tokens", " ").alias("text"))
     cat = _catalog(spark, data_dir).groupBy("text").agg(F.min("item_id").alias("item_id"))
-    dp = postings(c, "doc_id", tx.terms(F.col("text")))
-    ip = postings(cat, "item_id", tx.terms(F.col("text"))).withColumnRenamed("id", "item_id")
+    terms = tx.terms(F.col("text")).alias("terms")
     seen = history.select(F.col("doc_id").alias("id"), "item_id") if history is not None else None
-    m = catalog_match(dp, ip, cat.select("item_id"), k, seen=seen, doc_ids=c.select(F.col("doc_id").alias("id")))
+    m = match_catalog(c.select(F.col("doc_id").alias("id"), terms), cat.select("item_id", terms), k, seen)
     picks = m.select(F.col("id").alias("doc_id"), "rank", "item_id", "score")
     folder = job_folder(spark, "resume_next_questions", output_dir)
     write_table(picks, sub(folder, "picks"))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranks import auc_from_scores, roc_points
 from quarry.operators.stattests import one_way_anova, pearson_test, welch_columns
-from quarry.operators.textmining import catalog_match
+from quarry.operators.catalog import match_catalog
 
 
 def test_perfect_correlation_has_p_zero(spark):
@@ -31,9 +31,9 @@ def test_small_one_sided_p_values_stay_positive(spark):
 
 def test_unseen_items_are_offered_to_the_end_of_the_catalogue(spark):
     items = spark.range(30).withColumnRenamed("id", "item_id")
-    item_terms = items.select("item_id", F.concat(F.lit("t"), "item_id").alias("term"), F.lit(1).cast("bigint").alias("tf"))
-    docs = spark.createDataFrame([(1, "other", 1)], "id bigint, term string, tf bigint")
+    items = items.select("item_id", F.array(F.concat(F.lit("t"), "item_id")).alias("terms"))
+    docs = spark.createDataFrame([(1, ["other"])], "id bigint, terms array<string>")
     for first in (0, 10, 20, 27, 30):
         seen = spark.range(first).select(F.lit(1).cast("bigint").alias("id"), F.col("id").alias("item_id"))
-        found = catalog_match(docs, item_terms, items, 5, seen=seen).orderBy("rank").collect()
+        found = match_catalog(docs, items, 5, seen=seen).orderBy("rank").collect()
         assert [r.item_id for r in found] == list(range(first, min(first + 5, 30)))

@@ -1,12 +1,16 @@
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
-from quarry.operators.textmining import catalog_match, phrase_counts, postings
+from quarry.operators.catalog import CatalogIndex, match_catalog
+from quarry.operators.textmining import phrase_counts
 from quarry.plans import documents as dm
 from tests.oracle import assert_matches_sql, duckdb_rows
 
@@ -80,9 +84,12 @@ def test_history_refits_on_remaining_catalogue(spark):
     cat = spark.createDataFrame([(1, "data spark sql"), (2, "spark streaming"), (3, "python pandas"), (4, "sql joins data"), (5, "")], "item_id long, text string")
     docs = spark.createDataFrame([(10, "spark sql data"), (11, "")], "doc_id long, text string")
     seen = spark.createDataFrame([(10, 1)], "id long, item_id long")
-    dp = postings(docs, "doc_id", tx.terms(F.col("text")))
-    ip = postings(cat, "item_id", tx.terms(F.col("text"))).withColumnRenamed("id", "item_id")
-    got = catalog_match(dp, ip, cat.select("item_id"), 5, seen=seen, doc_ids=docs.select(F.col("doc_id").alias("id"))).collect()
+    terms = tx.terms(F.col("text")).alias("terms")
+    docs, cat = docs.select(F.col("doc_id").alias("id"), terms), cat.select("item_id", terms)
+    got = match_catalog(docs, cat, 5, seen=seen).collect()
+    parts = match_catalog(docs, cat, 5, seen=seen, part_terms=3)  # four parts of the catalogue
+    rounded = lambda rows: sorted((r.id, r.rank, r.item_id, round(r.score, 12)) for r in rows)
+    assert rounded(got) == rounded(parts.collect())
     mine = {(r.id, r.rank): (r.item_id, r.score) for r in got}
     remaining = [(2, "spark streaming"), (3, "python pandas"), (4, "sql joins data"), (5, "")]
     s = _refit_cosine(_terms("spark sql data"), [_terms(t) for _, t in remaining])
@@ -94,6 +101,23 @@ def test_history_refits_on_remaining_catalogue(spark):
     assert [mine[(11, r)][0] for r in range(1, 6)] == [1, 2, 3, 4, 5]
 
 
+def test_strong_terms_spare_most_items():
+    # Made-up items: common words in all of them, a rare one in each tenth.
+    rng = random.Random(1)
+    items = [rng.choices([f"common{j}" for j in range(30)], k=20) + [f"rare{i // 10}"] * 2 for i in range(2000)]
+    f = Counter(t for i in items for t in set(i))
+    rows = [{"item_id": i, "term": t, "tf": c, "f": f[t]} for i, words in enumerate(items) for t, c in Counter(words).items()]
+    index = CatalogIndex(np.arange(len(items)), pa.Table.from_pylist(rows), len(items))
+    for words in (["rare7", "common1", "common2", "new"], items[55], ["common3"], ["new"], []):
+        ids, scores, square = index.best(words, 5)
+        scores = scores / math.sqrt(square or 1)
+        want = _refit_cosine(words, items)
+        order = sorted(range(len(items)), key=lambda j: (-round(want[j], 12), j))[:5]
+        assert ids.tolist() == order and np.allclose(scores, [want[j] for j in order], rtol=1e-9, atol=1e-12)
+    term = np.array([index.number[w] for w in ("rare7", "common1", "common2")])
+    assert 5 <= len(index.candidates(term, np.ones(3), 5)) <= 10
+
+
 def test_pair_similarity_brute_force(spark, sf001):
     got = {(r.conv_id, r.turn): r.similarity for r in dm.turn_pair_similarity(spark, sf001).collect()}
     _, rows = duckdb_rows("SELECT conv_id, turn, min(text) FROM conversations GROUP BY 1, 2", sf001)
