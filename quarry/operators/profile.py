@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import top_k
-from quarry.operators.ranks import running_weight, trimmed_mean
+from quarry.operators.ranks import join_on, running_weight
+from quarry.operators.selection import order_statistics, quantile, trimmed_means
 
 
 def by_dimensions(df: DataFrame, dims: list[str], aggs: list[Column]) -> DataFrame:
@@ -63,34 +64,28 @@ def describe(df: DataFrame, measures: list[str], groups: list[str] | None = None
     """Extended profile per measure (and group): moments, median, 10% trimmed mean,
     scaled MAD, range and standard error.
 
-    The median is exact from a value-count aggregate; the MAD takes a second
-    pass over the same counts with the median joined back; the trimmed mean
-    uses bucketed running counts (see ``quarry.operators.ranks``).
+    Median, trimmed mean and MAD are exact and found by selection (see
+    ``quarry.operators.selection``), so measures may have any number of values.
     """
     g = list(groups or [])
     long = df.select(*g, F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x")) for m in measures
     ])).alias("_m")).select(*g, "_m.measure", "_m.x").filter(F.col("x").isNotNull())
     keys = g + ["measure"]
-    vc = long.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("c"))
-    w = F.col("c")
-    base = vc.groupBy(*keys).agg(
-        F.sum(w).alias("n"), (F.sum(w * F.col("x")) / F.sum(w)).alias("mean"),
-        F.min("x").alias("min"), F.max("x").alias("max"), F.percentile("x", 0.5, w).alias("median"),
-    )
-    mom = vc.join(base.select(*keys, "mean", "median"), keys).groupBy(*keys).agg(
-        (F.sum(w * F.pow(F.col("x") - F.col("mean"), 2))).alias("s2"),
-        (F.sum(w * F.pow(F.col("x") - F.col("mean"), 3))).alias("s3"),
-        (F.sum(w * F.pow(F.col("x") - F.col("mean"), 4))).alias("s4"),
-        F.percentile(F.abs(F.col("x") - F.col("median")), 0.5, w).alias("_mad"),
-    )
-    tm = trimmed_mean(vc, "x", keys, counted="c")
+    median = order_statistics(long, "x", [quantile(0.5)], keys).select(*keys, F.col("q")[0].alias("median"))
+    base = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.min("x").alias("min"), F.max("x").alias("max"))
+    base = join_on(base, median, keys)
+    centred = join_on(long, base.select(*keys, "mean", "median"), keys)
+    mom = centred.groupBy(*keys).agg(*[F.sum(F.pow(F.col("x") - F.col("mean"), k)).alias(f"s{k}") for k in (2, 3, 4)])
+    away = order_statistics(centred.withColumn("x", F.abs(F.col("x") - F.col("median"))), "x", [quantile(0.5)], keys)
+    mom = join_on(mom, away.select(*keys, F.col("q")[0].alias("_mad")), keys)
+    tm = trimmed_means(long, "x", keys)
     n = F.col("n").cast("double")
     m2, m3, m4 = F.col("s2") / n, F.col("s3") / n, F.col("s4") / n
     g1 = F.when(m2 > 0, m3 / F.pow(m2, 1.5))
     g2 = F.when(m2 > 0, m4 / (m2 * m2) - 3.0)
     sd = F.when(n > 1, F.sqrt(F.col("s2") / (n - 1)))
-    return base.join(mom, keys).join(tm, keys).select(
+    return join_on(join_on(base, mom, keys), tm, keys).select(
         *keys, F.col("n").cast("bigint").alias("n"), "mean", sd.alias("sd"), "median", "trimmed",
         (F.lit(1.4826) * F.col("_mad")).alias("mad"), "min", "max", (F.col("max") - F.col("min")).alias("range"),
         (g1 * F.pow((n - 1) / n, 1.5)).alias("skew"), ((g2 + 3.0) * F.pow(F.lit(1.0) - F.lit(1.0) / n, 2) - 3.0).alias("kurtosis"),
@@ -99,22 +94,18 @@ def describe(df: DataFrame, measures: list[str], groups: list[str] | None = None
 
 
 def shape(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Bias-corrected sample skewness and excess kurtosis per column."""
-    parts = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        agg = df.agg(F.count(x).alias("n"), F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"), F.var_pop(x).alias("v"))
-        n = F.col("n").cast("double")
-        ok = (F.col("n") >= 4) & (F.col("v") > 0)
-        parts.append(agg.select(
-            F.lit(c).alias("column_name"), "n",
-            F.when(ok, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skew"),
-            F.when(ok, ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))).alias("kurtosis"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Bias-corrected sample skewness and excess kurtosis per column, from one scan."""
+    def stats(column: Column) -> list[tuple[str, Column]]:
+        x = column.cast("double")
+        return [("n", F.count(x)), ("g1", F.skewness(x)), ("g2", F.kurtosis(x)), ("v", F.var_pop(x))]
+
+    n = F.col("n").cast("double")
+    ok = (F.col("n") >= 4) & (F.col("v") > 0)
+    return measures_long(df, cols, stats).select(
+        F.col("measure").alias("column_name"), "n",
+        F.when(ok, F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skew"),
+        F.when(ok, ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))).alias("kurtosis"),
+    )
 
 
 def value_profile(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -131,9 +122,8 @@ def value_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     vc = long.filter(F.col("x").isNotNull()).groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("c"))
     probs = [0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95]
     base = vc.groupBy("column_name").agg(
-        F.sum("c").alias("n"), F.count(F.lit(1)).alias("distinct"), (F.sum(F.col("c") * F.col("x")) / F.sum("c")).alias("mean"),
-        F.percentile("x", probs, F.col("c")).alias("_q"),
-    )
+        F.sum("c").alias("n"), F.count(F.lit(1)).alias("distinct"), (F.sum(F.col("c") * F.col("x")) / F.sum("c")).alias("mean"))
+    base = base.join(order_statistics(long, "x", [quantile(p) for p in probs], ["column_name"]).select("column_name", F.col("q").alias("_q")), "column_name")
     run = running_weight(vc, "x", ["c"], ["column_name"]).join(base.select("column_name", "n"), "column_name")
     gmd = run.groupBy("column_name").agg(
         F.sum(F.col("x") * F.col("c") * (2 * F.col("c_before") + F.col("c") - F.col("n"))).alias("_s"), F.first("n").alias("_n")

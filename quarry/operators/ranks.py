@@ -17,7 +17,7 @@ from quarry.functions.exprs import ratio
 DEFAULT_BUCKETS = 64
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     if not keys:
         return left.crossJoin(F.broadcast(right)) if how == "inner" else left.join(F.broadcast(right), how=how)
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -35,14 +35,14 @@ def running_weight(counts: DataFrame, value: str, weights: list[str], groups: li
     g = list(groups or [])
     fracs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(F.percentile_approx(F.col(value).cast("double"), fracs, 10 * buckets).alias("_b"))
-    tagged = _join_on(counts, bounds, g)
+    tagged = join_on(counts, bounds, g)
     tagged = tagged.withColumn("_bk", F.size(F.filter("_b", lambda b: b < F.col(value).cast("double")))).drop("_b")
     per_bucket = tagged.groupBy(*g, "_bk").agg(*[F.sum(w).alias(f"_bw_{w}") for w in weights])
     wb = Window.partitionBy(*(g or [F.lit(0)])).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *g, "_bk", *[F.coalesce(F.sum(f"_bw_{w}").over(wb), F.lit(0)).alias(f"_off_{w}") for w in weights]
     )
-    tagged = _join_on(tagged, offsets, g + ["_bk"])
+    tagged = join_on(tagged, offsets, g + ["_bk"])
     wi = Window.partitionBy(*g, "_bk").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     for w in weights:
         tagged = tagged.withColumn(f"{w}_before", F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(wi), F.lit(0)))
@@ -88,20 +88,3 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
     )
     origin = totals.select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"))
     return pts.unionByName(origin)
-
-
-def trimmed_mean(df: DataFrame, value: str, groups: list[str] | None = None, fraction: float = 0.1, counted: str | None = None) -> DataFrame:
-    """Mean after dropping floor(fraction n) lowest and as many highest values.
-
-    ``df`` holds rows, or value counts when ``counted`` names their count column.
-    """
-    g = list(groups or [])
-    vc = df.withColumnRenamed(counted, "c") if counted else value_counts(df, value, g)
-    r = running_weight(vc, value, ["c"], g)
-    totals = vc.groupBy(*g).agg(F.sum("c").alias("_n"))
-    r = _join_on(r, totals, g)
-    k = F.floor(F.col("_n") * fraction)
-    lo = F.greatest(F.col("c_before"), k)
-    hi = F.least(F.col("c_before") + F.col("c"), F.col("_n") - k)
-    kept = F.greatest(hi - lo, F.lit(0))
-    return r.groupBy(*g).agg((F.sum(kept * F.col(value)) / F.sum(kept)).alias("trimmed"))
