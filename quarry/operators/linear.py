@@ -186,11 +186,6 @@ def ols(df: DataFrame, y: str, xs: list[str], intercept: bool = True) -> LinearF
     return solve_from_moments(y, xs, n, sums / max(n, 1), cross, False)
 
 
-def ols_by(df: DataFrame, group: str, values: list, y: str, xs: list[str], intercept: bool = True) -> dict:
-    """One fit per listed group value."""
-    return {v: ols(df.filter(F.col(group) == v), y, xs, intercept) for v in values}
-
-
 def ols_many(df: DataFrame, ys: list[str], xs: list[str]) -> dict[str, LinearFit | None]:
     """Several outcomes on one design in a single pass; each outcome uses the rows
     where it and the design are non-null."""

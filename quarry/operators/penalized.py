@@ -4,7 +4,9 @@ The objective is (1 / 2n) sum (y - b0 - x'b)^2 + lambda ((1 - a) / 2 sum (s_j b_
 + a sum |s_j b_j|), with s_j the population sd of predictor j. In standardised
 coordinates it depends on the data only through the predictor correlation
 matrix and the predictor-outcome covariances, so coordinate descent runs on a
-p x p summary after a single distributed aggregate.
+p x p summary after a single distributed aggregate. For a path of ridge
+penalties, one eigendecomposition of that matrix solves them all. Cross-validation
+takes each fold's moments from the total instead of reading the rows again.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.linear import INTERCEPT, complete_rows
+from quarry.operators import grouped
+from quarry.operators.gram import shifted_moments
+from quarry.operators.linear import INTERCEPT
 
 
 @dataclass
@@ -29,51 +33,56 @@ class Moments:
     vyy: float
 
     @classmethod
-    def from_sums(cls, names, n, sx, sy, sxx, sxy, syy) -> "Moments":
-        mx, my = sx / n, sy / n
-        return cls(names, n, mx, my, sxx / n - np.outer(mx, mx), sxy / n - mx * my, syy / n - my * my)
+    def of(cls, names: list[str], n: float, mean: np.ndarray, cov: np.ndarray) -> "Moments":
+        """From the moments of (y, xs)."""
+        return cls(names, n, mean[1:], float(mean[0]), cov[1:, 1:], cov[1:, 0], float(cov[0, 0]))
 
 
-def sums_exprs(y: str, xs: list[str], prefix: str = "") -> list:
-    yc = F.col(y).cast("double")
-    cols = [F.col(x).cast("double") for x in xs]
-    e = [F.count(F.lit(1)).alias(f"{prefix}n"), F.sum(yc).alias(f"{prefix}sy"), F.sum(yc * yc).alias(f"{prefix}syy")]
-    for i, c in enumerate(cols):
-        e += [F.sum(c).alias(f"{prefix}sx{i}"), F.sum(c * yc).alias(f"{prefix}sxy{i}")]
-        for j in range(i, len(cols)):
-            e.append(F.sum(c * cols[j]).alias(f"{prefix}sxx{i}_{j}"))
-    return e
-
-
-def sums_from_row(row, p: int, prefix: str = ""):
-    n = float(row[f"{prefix}n"])
-    sx = np.array([float(row[f"{prefix}sx{i}"]) for i in range(p)])
-    sxy = np.array([float(row[f"{prefix}sxy{i}"]) for i in range(p)])
-    sxx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            sxx[i, j] = sxx[j, i] = float(row[f"{prefix}sxx{i}_{j}"])
-    return n, sx, float(row[f"{prefix}sy"]), sxx, sxy, float(row[f"{prefix}syy"])
+def moments(df: DataFrame, y: str, xs: list[str]) -> Moments:
+    """Co-moments of y and xs over complete rows."""
+    return Moments.of(xs, *shifted_moments(df, [y] + xs))
 
 
-def moments(df: DataFrame, y: str, xs: list[str]) -> Moments:
-    """Co-moments of y and xs over complete rows, from Spark's stable aggregates."""
-    rows = complete_rows(df, [y] + xs)
-    cols = [F.col(x).cast("double") for x in xs]
-    yc = F.col(y).cast("double")
-    exprs = [F.count(F.lit(1)).alias("n"), F.avg(yc).alias("my"), F.var_pop(yc).alias("vyy")]
-    for i, c in enumerate(cols):
-        exprs += [F.avg(c).alias(f"mx{i}"), F.covar_pop(c, yc).alias(f"cxy{i}")]
-        for j in range(i, len(cols)):
-            exprs.append(F.covar_pop(c, cols[j]).alias(f"cxx{i}_{j}"))
-    r = rows.agg(*exprs).collect()[0]
-    p = len(xs)
-    cxx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cxx[i, j] = cxx[j, i] = float(r[f"cxx{i}_{j}"])
-    return Moments(xs, float(r["n"]), np.array([float(r[f"mx{i}"]) for i in range(p)]), float(r["my"]),
-                   cxx, np.array([float(r[f"cxy{i}"]) for i in range(p)]), float(r["vyy"]))
+def ridge_fits(m: Moments, lams: list[float]) -> list[tuple[float, np.ndarray]]:
+    """Intercept and coefficients for each ridge penalty; predictors that do not vary get 0."""
+    s = np.sqrt(np.maximum(np.diag(m.cxx), 0.0))
+    live = s > 0
+    sl = s[live]
+    size, turn = np.linalg.eigh(m.cxx[np.ix_(live, live)] / np.outer(sl, sl))
+    c = turn.T @ (m.cxy[live] / sl)
+    fits = []
+    for lam in lams:
+        beta = np.zeros(len(s))
+        beta[live] = turn @ (c / (np.maximum(size, 0.0) + lam)) / sl
+        fits.append((float(m.mean_y - beta @ m.mean_x), beta))
+    return fits
+
+
+def tune_ridge(df: DataFrame, y: str, xs: list[str], fold: str, lams: list[float]) -> tuple[list[tuple[float, float, float | None]], float, tuple[float, np.ndarray]]:
+    """Cross-validated error of each penalty, the best penalty, and its fit to all rows.
+
+    ``fold`` tells each row's fold. An error is the mean of the folds' mean
+    squared errors, with its standard error; of equal errors the larger penalty
+    wins. One pass over the rows yields all of it.
+    """
+    folds = [grouped.Moments.of_row(r["n"], r["mean"], r["cross"]) for r in grouped.moments_by(df, fold, [y, *xs]).collect()]
+    if len(folds) < 2:
+        raise ValueError("cross-validation needs rows in two folds or more")
+    total = folds[0]
+    for part in folds[1:]:
+        total = total + part
+    solve = lambda m: ridge_fits(Moments.of(xs, m.n, m.mean, m.cross / m.n), lams)
+    errors = np.array([[_mean_squared_error(part, *fit) for fit in solve(total - part)] for part in folds])
+    spread = errors.std(axis=0, ddof=1) / np.sqrt(len(folds))
+    table = list(zip(map(float, lams), errors.mean(axis=0).tolist(), spread.tolist()))
+    best = min(range(len(lams)), key=lambda i: (table[i][1], -lams[i]))
+    return table, float(lams[best]), solve(total)[best]
+
+
+def _mean_squared_error(m: grouped.Moments, b0: float, beta: np.ndarray) -> float:
+    """Of the rows behind the moments of (y, xs)."""
+    weights = np.append(1.0, -beta)
+    return float(weights @ m.cross @ weights / m.n + (weights @ m.mean - b0) ** 2)
 
 
 def solve_penalized(m: Moments, lam: float, alpha: float, tol: float = 1e-13, max_sweeps: int = 100000) -> tuple[float, np.ndarray]:
@@ -117,8 +126,3 @@ def prediction(names: list[str], b0: float, beta: np.ndarray):
 
 def coefficient_rows(model: str, names: list[str], b0: float, beta: np.ndarray) -> list[tuple]:
     return [(model, INTERCEPT, b0)] + [(model, n, float(b)) for n, b in zip(names, beta)]
-
-
-def fold_sse(b0: float, beta: np.ndarray, n, sx, sy, sxx, sxy, syy) -> float:
-    """Sum of squared errors on a fold from its raw sums."""
-    return float(syy - 2 * b0 * sy - 2 * beta @ sxy + n * b0 * b0 + 2 * b0 * beta @ sx + beta @ sxx @ beta)

@@ -4,6 +4,7 @@ tickets, referrals, activity logs, user roles, health conditions and tips."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quarry.sources import care_records as src
 from quarry.sources.common import write_table
 from quarry.sources.healthcare import loaded_table
 from quarry.sources.readers import read_table
-from quarry.sources.schemas import CARE_NOT_NULL, CARE_RECORDS, DEFAULTS, NOT_NULL, PRIMARY_KEYS
+from quarry.sources.schemas import CARE_NOT_NULL, CARE_RECORDS, DEFAULTS, NOT_NULL, PRIMARY_KEYS, SCHEMAS
 
 #: Appointments are matched for overlaps within slots of this many seconds.
 SLOT_SECONDS = 3600
@@ -356,3 +357,71 @@ SELECT c.id AS clinic_id, h.speciality, h.id AS hospital_ID, h.name AS hospital_
 FROM valid c JOIN valid h ON c.type = 'clinic' AND h.type = 'hospital'
 QUALIFY row_number() OVER (PARTITION BY c.id, h.speciality ORDER BY distance_km, h.id) = 1
 """
+
+
+# References between the app's tables by the table they refer to, beyond those of the six main tables' own audit.
+REFERENCES: dict[str, list[tuple[str, str]]] = {
+    "members": [
+        ("clinics", "doctor"), ("diagnostic_cnt", "POC"), ("vets", "doctor"), ("appointments", "patient"), ("appointments", "doctor"),
+        ("referrals", "Referree"), ("feedback", "given_by"), ("activity_tracker", "assigned_to"), ("user_role", "user_id"),
+        ("ticket", "ticket_owner"), ("ticket", "user_id"),
+    ],
+    "ambulance": [("hospitals", "ambulance"), ("clinics", "ambulance"), ("diagnostic_cnt", "ambulance"), ("vets", "ambulance"), ("income", "ambulance_id"), ("expenses", "ambulance_id")],
+    "vets": [("ambulance", "vet"), ("income", "vet_id"), ("expenses", "vet_id")],
+    "clinics": [("ambulance", "clinic"), ("income", "clinic_id"), ("expenses", "clinic_id")],
+    "diagnostic_cnt": [("ambulance", "diagnostic_cnt"), ("income", "cnt_id"), ("expenses", "cnt_id")],
+    "health_condition": [("members", "health_condition"), ("tips_n_info", "health_condition")],
+    "user_role": [("members", "role_ID")],
+    "staff": [("ambulance", "driver")],
+    "hospitals": [("ambulance", "hospital")],
+}
+
+
+def _values_sql(table: str, column: str, name: str = "r") -> str:
+    return f"SELECT {table}.{column} AS {name} FROM " + ("care_records" if table in CARE_RECORDS else table)
+
+
+def _keys_sql(table: str) -> str:
+    return _values_sql(table, (CARE_RECORDS[table] if table in CARE_RECORDS else SCHEMAS[table]).names[0], "k")
+
+
+def app_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References of the app's tables to records that do not exist, counted per column.
+
+    Each table is read once for all its columns. References are counted by value
+    before they meet the parents' keys, so a record that most rows refer to is a
+    single row there. Null and empty references are not checked.
+    """
+    edges = [(child, column, parent) for parent, children in REFERENCES.items() for child, column in children]
+
+    def listed(columns: dict[str, list[tuple[str, ...]]], names: list[str]) -> DataFrame:
+        """One row per value of the given columns, which are those of tables or of the structs in the record export."""
+        found, export = [], []
+        for table, wanted in columns.items():
+            inside = table in CARE_RECORDS
+            rows = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, labels)], F.col(f"{table}.{column}" if inside else column).alias("key")) for column, *labels in wanted]
+            if inside:
+                export += rows
+            else:
+                found.append(read_table(spark, data_dir, table).select(F.inline(F.array(*rows))))
+        found.append(read_table(spark, data_dir, "care_records").select(F.inline(F.array(*export))))
+        return reduce(DataFrame.unionAll, found).where("key <> ''")
+
+    children: dict[str, list[tuple[str, ...]]] = {}
+    for child, column, parent in edges:
+        children.setdefault(child, []).append((column, child, column, parent))
+    first = lambda table: (CARE_RECORDS[table] if table in CARE_RECORDS else SCHEMAS[table]).names[0]
+    names = ["table_name", "column_name", "parent"]
+    references = listed(children, names).groupBy(*names, "key").agg(F.count(F.lit(1)).alias("n"))
+    keys = listed({p: [(first(p), p)] for p in REFERENCES}, ["parent"]).distinct().withColumn("known", F.lit(True))
+    counts = references.join(keys, ["parent", "key"], "left").groupBy(*names).agg(F.sum("n").alias("n_checked"), F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).alias("n_violations"))
+    every = spark.createDataFrame(edges, "table_name string, column_name string, parent string")
+    return every.join(counts, names, "left").fillna(0, ["n_checked", "n_violations"])
+
+
+APP_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS table_name, '{column}' AS column_name, '{parent}' AS parent, count(*) AS n_checked,"
+    f" count(*) FILTER (WHERE r NOT IN (SELECT k FROM ({_keys_sql(parent)}) WHERE k IS NOT NULL)) AS n_violations"
+    f" FROM ({_values_sql(child, column)}) WHERE r <> ''"
+    for parent, children in REFERENCES.items() for child, column in children
+)

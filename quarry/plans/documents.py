@@ -3,12 +3,15 @@ matching, sentiment, skills and word clouds over tables of documents."""
 
 from __future__ import annotations
 
+import math
+import random
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
 from quarry.operators.catalog import match_catalog
+from quarry.operators.ordering import global_rank
 from quarry.operators.textmining import compound, pair_cosine, phrase_counts, postings, sentiment_label, tfidf
 from quarry.sources.common import bounded_broadcast
 from quarry.sources.readers import read_table
@@ -256,41 +259,41 @@ def question_draws(spark: SparkSession, data_dir: str, rounds: int = 1, seed: in
     """Up to five random catalogue questions per document and round, never repeating
     a question already shown to that document.
 
-    Each document draws catalogue positions from a seeded hash of (document,
-    draw number), so the work per document is bounded by the number of
-    questions it needs rather than the catalogue size; repeats and seen
-    questions are skipped. A document whose draws run short (a nearly
-    exhausted catalogue) is completed by ranking all its eligible items by a
-    seeded hash. Results do not depend on partitioning.
+    Each document takes the catalogue in an order of its own: position a * j + b
+    modulo the catalogue's size, with a and b drawn from the seed and the
+    document and a without common divisor with the size. Such an order never
+    repeats, so a document lists only as many items as it needs and has seen.
+    Results do not depend on partitioning.
     """
-    from quarry.operators.ordering import global_rank
-
+    cat = _catalog(spark, data_dir).where("item_id is not null").select("item_id").distinct()
+    places = global_rank(cat, [F.col("item_id").asc()], "_place")
+    n_items = places.count()
     docs = documents(spark, data_dir).select("doc_id")
-    cat = _catalog(spark, data_dir).select("item_id").distinct()
-    ranked_cat = global_rank(cat, [F.col("item_id").asc()], "_pos").withColumn("_pos", F.col("_pos") - 1)
-    n_items = ranked_cat.count()
-    need = rounds * per_round
-    hist = history.select("doc_id", "item_id").distinct().join(cat, "item_id") if history is not None else spark.createDataFrame([], "doc_id bigint, item_id bigint")
-    h = hist.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_h"))
-    d = docs.join(h, "doc_id", "left").withColumn("_h", F.coalesce(F.col("_h"), F.lit(0))).withColumn(
-        "_want", F.least(F.lit(need), F.lit(n_items) - F.col("_h")))
-    draws = F.sequence(F.lit(0), F.lit(3) * (F.col("_want") + F.col("_h")) + 20)
-    cand = d.filter(F.col("_want") > 0).select("doc_id", "_want", F.explode(draws).alias("_j")).withColumn(
-        "_pos", F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_j")), F.lit(max(n_items, 1))))
-    cand = cand.join(ranked_cat, "_pos").join(hist.withColumn("_seen", F.lit(True)), ["doc_id", "item_id"], "left").filter(F.col("_seen").isNull())
-    first = cand.groupBy("doc_id", "item_id").agg(F.min("_j").alias("_j"), F.first("_want").alias("_want"))
-    w = Window.partitionBy("doc_id").orderBy("_j")
-    picked = first.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= F.col("_want"))
-    got = picked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_got"))
-    short = d.filter(F.col("_want") > 0).join(got, "doc_id", "left").filter(F.coalesce(F.col("_got"), F.lit(0)) < F.col("_want")).select("doc_id", "_want")
-    every = short.select("doc_id", "_want", F.explode(F.sequence(F.lit(0), F.lit(max(n_items - 1, 0)))).alias("_pos")).join(ranked_cat, "_pos")
-    fill = every.join(hist.withColumn("_seen", F.lit(True)), ["doc_id", "item_id"], "left").filter(F.col("_seen").isNull()).withColumn(
-        "_key", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("item_id")))
-    fill = fill.withColumn("_k", F.row_number().over(Window.partitionBy("doc_id").orderBy("_key", "item_id"))).filter(F.col("_k") <= F.col("_want"))
-    chosen = picked.select("doc_id", "item_id", "_k").join(short.select("doc_id"), "doc_id", "left_anti").unionByName(fill.select("doc_id", "item_id", "_k"))
-    return chosen.select(
-        "doc_id", (F.floor((F.col("_k") - 1) / per_round) + 1).cast("int").alias("round"),
-        (F.pmod(F.col("_k") - 1, F.lit(per_round)) + 1).cast("int").alias("position"), "item_id")
+    seen = history.select("doc_id", "item_id").distinct().join(cat, "item_id") if history is not None else spark.createDataFrame([], "doc_id bigint, item_id bigint")
+    n_seen = F.coalesce("n_seen", F.lit(0))
+    wanted = docs.join(seen.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_seen")), "doc_id", "left").select(
+        "doc_id", F.least(F.lit(rounds * per_round), n_items - n_seen).alias("wanted"), n_seen.alias("n_seen")).where("wanted > 0")
+    draw = lambda salt: F.xxhash64(F.lit(seed), F.lit(salt), "doc_id")
+    steps = F.array(*[F.lit(a).cast("bigint") for a in _steps(n_items, seed)])
+    step = steps[F.pmod(draw("step"), F.size(steps)).cast("int")]
+    turn = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("wanted") + F.col("n_seen") - 1)).alias("turn")
+    drawn = wanted.select("doc_id", "wanted", step.alias("step"), F.pmod(draw("start"), F.lit(max(n_items, 1))).alias("start"), turn)
+    place = F.pmod(F.col("step") * F.col("turn") + F.col("start"), F.lit(max(n_items, 1))) + 1
+    fresh = drawn.withColumn("_place", place).join(places, "_place").join(seen, ["doc_id", "item_id"], "left_anti")
+    k = F.row_number().over(Window.partitionBy("doc_id").orderBy("turn"))
+    return fresh.withColumn("k", k).where("k <= wanted").select(
+        "doc_id", (F.floor((F.col("k") - 1) / per_round) + 1).cast("int").alias("round"),
+        (F.pmod(F.col("k") - 1, F.lit(per_round)) + 1).cast("int").alias("position"), "item_id")
+
+
+def _steps(n: int, seed: int, most: int = 64) -> list[int]:
+    """Some numbers below n that share no divisor with it."""
+    rng, found = random.Random(seed), {1}
+    for _ in range(20 * most):
+        a = rng.randrange(1, max(n, 2))
+        if len(found) < most and math.gcd(a, n) == 1:
+            found.add(a)
+    return sorted(found)
 
 
 # Determiners and adjective suffixes used by the shape tagger below.
@@ -347,3 +350,32 @@ def document_token_features(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("doc_id", "sent").orderBy("idx")
     tagged = t.withColumn("pos", shape_tag(F.col("word"), F.lower("word"), F.lead("word").over(w)))
     return token_features(tagged)
+
+
+def noun_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Noun phrases of the tagged texts: at most one determiner, any adjectives and one noun, directly after each other.
+
+    A word goes on with the phrase of the word before it if it is an adjective
+    or noun after a determiner or adjective; every other word starts anew. What
+    ends in a noun is a phrase. Words follow each other by place, then by
+    number; only the tags DT, JJ and NN count.
+    """
+    sentence = Window.partitionBy("text_id", "sent").orderBy("idx", "token_id")
+    goes_on = F.col("pos").isin("JJ", "NN") & F.lag("pos").over(sentence).isin("DT", "JJ")
+    words = read_table(spark, data_dir, "token_tags").withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    parts = words.withColumn("part", F.sum("starts").over(sentence)).where(F.col("pos").isin("DT", "JJ", "NN"))
+    word = F.struct("idx", "token_id", "word", "pos")
+    phrases = parts.groupBy("text_id", "sent", "part").agg(F.array_sort(F.collect_list(word)).alias("words"))
+    first = F.col("words")[0]
+    return phrases.where(F.element_at("words", -1)["pos"] == "NN").select(
+        first["token_id"].alias("token_id"), "text_id", "sent", first["idx"].alias("first_idx"), F.size("words").alias("n_words"), F.array_join("words.word", " ").alias("phrase"))
+
+
+NOUN_PHRASES_SQL = """
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY text_id, sent ORDER BY idx, token_id) AS r FROM token_tags),
+n AS (SELECT text_id, sent, r AS last, (SELECT coalesce(max(b.r), 0) FROM t b WHERE b.text_id = a.text_id AND b.sent = a.sent AND b.r < a.r AND b.pos IS DISTINCT FROM 'JJ') AS other
+      FROM t a WHERE pos = 'NN'),
+p AS (SELECT n.*, CASE WHEN t.pos = 'DT' THEN other ELSE other + 1 END AS start FROM n LEFT JOIN t ON t.text_id = n.text_id AND t.sent = n.sent AND t.r = n.other)
+SELECT arg_min(t.token_id, t.r) AS token_id, t.text_id, t.sent, arg_min(t.idx, t.r) AS first_idx, CAST(count(*) AS INTEGER) AS n_words, string_agg(t.word, ' ' ORDER BY t.r) AS phrase
+FROM p JOIN t ON t.text_id = p.text_id AND t.sent = p.sent AND t.r BETWEEN p.start AND p.last GROUP BY t.text_id, t.sent, p.last
+"""

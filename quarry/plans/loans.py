@@ -294,6 +294,42 @@ SELECT *, CASE WHEN stddev_samp(residual) OVER () > 0 THEN (residual - avg(resid
 """
 
 
+def annuity_influential_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each defaulter's application sways the annuity model: leverage, residual without it, Cook's distance.
+
+    All come from the fit to all rows, without a refit. Where the other rows
+    share one income, a fit without the row does not exist and both of its
+    figures are null, as is Cook's distance when the model fits every row
+    exactly. There are no rows with fewer than three applications or with one
+    income only.
+    """
+    d = _defaulters_with_annuity(spark, data_dir).select(F.col("SK_ID_CURR").alias("sk_id_curr"), F.col("AMT_INCOME_TOTAL").alias("x"), F.col("AMT_ANNUITY").alias("y"))
+    fit = ols(d, "y", ["x"])
+    known = fit is not None and fit.n >= 3 and fit.p == 2
+    n, slope, spread, s2 = (fit.n, float(fit.beta[1]), float(1 / fit.xtx_inv[1, 1]), fit.sigma2 if fit.sse > 1e-20 * fit.sst else None) if known else (1, 0.0, 1.0, None)
+    low, high = d.agg(F.min("x"), F.max("x")).first()
+    at_low, at_high = d.agg(F.count_if(F.col("x") == low), F.count_if(F.col("x") == high)).first() if known else (0, 0)
+    alone = F.lit(False)
+    for end, others in ((low, at_high), (high, at_low)):
+        alone = alone | (F.lit(others == n - 1) & (F.col("x") == end))
+    away = F.col("x") - (fit.means["x"] if known else 0.0)
+    h = F.lit(1.0 / n) + away * away / spread
+    found = d.where(F.lit(known)).select("sk_id_curr", h.alias("leverage"), (F.col("y") - (fit.means["y"] if known else 0.0) - slope * away).alias("e"), alone.alias("alone"))
+    deleted = F.when(~F.col("alone"), F.col("e") / (1 - F.col("leverage")))
+    cook = deleted * deleted * F.col("leverage") / F.lit(2 * s2 if s2 else None).cast("double")
+    return found.select("sk_id_curr", "leverage", deleted.alias("deleted_residual"), cook.alias("cooks_distance"))
+
+
+ANNUITY_INFLUENTIAL_APPLICATIONS_SQL = """
+WITH d AS (SELECT SK_ID_CURR AS id, AMT_ANNUITY AS y, AMT_INCOME_TOTAL AS x FROM loan_applications
+           WHERE TARGET = 1 AND AMT_ANNUITY IS NOT NULL AND AMT_INCOME_TOTAL IS NOT NULL),
+f AS (SELECT count(*) AS n, avg(x) AS mx, regr_sxx(y, x) AS sxx, regr_slope(y, x) AS b1, regr_intercept(y, x) AS b0 FROM d),
+r AS (SELECT id, n, 1.0 / n + (x - mx) * (x - mx) / sxx AS h, y - b0 - b1 * x AS e FROM d, f),
+s AS (SELECT *, sum(e * e) OVER () / (n - 2) AS s2 FROM r)
+SELECT id AS sk_id_curr, h AS leverage, e / (1 - h) AS deleted_residual, e * e * h / ((1 - h) * (1 - h) * 2 * s2) AS cooks_distance FROM s
+"""
+
+
 def _omnibus(n: int, skew: float, kurt: float) -> tuple[float, float]:
     """D'Agostino-Pearson K^2 from sample skewness and (non-excess) kurtosis."""
     if n < 8:
@@ -392,6 +428,7 @@ STUDY_PARTS = {
     "annuity_regression_metrics": annuity_regression_metrics,
     "annuity_standardized_residuals": annuity_standardized_residuals,
     "annuity_residual_diagnostics": annuity_residual_diagnostics,
+    "annuity_influential_applications": annuity_influential_applications,
 }
 
 

@@ -14,19 +14,19 @@ from quarry.functions.distributions import chi2_sf, t_two_sided, vec
 from quarry.operators import stattests
 from quarry.operators.evaluation import confusion_metrics
 from quarry.operators.glm import GlmFit, binary_density, binary_mean, fit_glm
-from quarry.operators.gram import batch_sums
-from quarry.operators.linear import INTERCEPT, cluster_covariance, hc_covariance, ols, ols_many, residual_sums, wald_f
-from quarry.operators.ordering import global_rank
-from quarry.operators.profile import describe
+from quarry.operators.gram import batch_sums, shifted_moments
+from quarry.operators.grouped import ols_by
+from quarry.operators.linear import INTERCEPT, cluster_covariance, hc_covariance, ols, ols_many, residual_sums, solve_from_moments, wald_f
+from quarry.operators.ordering import global_rank, with_earlier
+from quarry.operators.profile import describe, measures_long
 from quarry.session import job_folder
 from quarry.sources.common import persisted, sub, write_table
 from quarry.sources.readers import read_table
+from quarry.sources.schemas import SCHEMAS
 
 MNT = ["MntWines", "MntFruits", "MntMeatProducts", "MntFishProducts", "MntSweetProducts", "MntGoldProds"]
 PURCHASES = ["NumDealsPurchases", "NumWebPurchases", "NumCatalogPurchases", "NumStorePurchases"]
 CAMPAIGNS = ["AcceptedCmp1", "AcceptedCmp2", "AcceptedCmp3", "AcceptedCmp4", "AcceptedCmp5"]
-FEATURES = ["ID", "income", "expenditure", "total_purchases", "purchasesq", "accepted_any", "last30", "cohort", "yob_level",
-            "yr_customer", "ln_income", "ln_expenditure", "phd"]
 
 
 def prepare(shoppers: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def prepare(shoppers: DataFrame) -> DataFrame:
         any_null = any_null | F.col(c).isNull()
     decade = F.floor(F.col("Year_Birth") / 10) * 10
     yob = F.when(F.col("Year_Birth").between(1960, 2009), F.format_string("[%d,%d)", decade.cast("int"), (decade + 10).cast("int")))
-    kept = [F.col(c) for c in distinct.columns if c != "Income"]
+    kept = [F.col(c).alias("Income_original" if c == "Income" else c) for c in distinct.columns]
     return distinct.crossJoin(F.broadcast(mean_income)).select(
-        *kept, F.col("Income").alias("Income_original"),
+        *kept,
         F.coalesce(F.col("Income"), F.col("_mean_income")).alias("income"),
         spend.cast("int").alias("expenditure"),
         purchases.cast("int").alias("total_purchases"),
@@ -75,13 +75,14 @@ def shopper_features(spark: SparkSession, data_dir: str, output_dir: str | None
     written = spark.read.parquet(sub(folder, "shoppers_prepared"))
     nulls = written.agg(F.count_if(F.col("Income_original").isNull()).alias("income_null_before"), F.count_if(F.col("income").isNull()).alias("income_null_after"))
     write_table(nulls, sub(folder, "null_report"))
-    return written.select(*FEATURES)
+    return written
 
 
 SHOPPER_FEATURES_SQL = """
 WITH d AS (SELECT DISTINCT ON (ID) * FROM shoppers),
 m AS (SELECT avg(Income) AS mi FROM d)
-SELECT ID, coalesce(Income, mi) AS income,
+SELECT """ + ", ".join("Income AS Income_original" if f.name == "Income" else f.name for f in SCHEMAS["shoppers"].fields) + """,
+  coalesce(d.Income, mi) AS income,
   CAST(MntWines + MntFruits + MntMeatProducts + MntFishProducts + MntSweetProducts + MntGoldProds AS INTEGER) AS expenditure,
   CAST(coalesce(NumDealsPurchases, 0) + coalesce(NumWebPurchases, 0) + coalesce(NumCatalogPurchases, 0) + coalesce(NumStorePurchases, 0) AS INTEGER) AS total_purchases,
   CAST(power(coalesce(NumDealsPurchases, 0) + coalesce(NumWebPurchases, 0) + coalesce(NumCatalogPurchases, 0) + coalesce(NumStorePurchases, 0), 2) AS INTEGER) AS purchasesq,
@@ -90,7 +91,7 @@ SELECT ID, coalesce(Income, mi) AS income,
   CASE WHEN Year_Birth >= 2000 THEN 'genz' ELSE 'millennial' END AS cohort,
   CASE WHEN Year_Birth BETWEEN 1960 AND 2009 THEN '[' || CAST(Year_Birth // 10 * 10 AS VARCHAR) || ',' || CAST(Year_Birth // 10 * 10 + 10 AS VARCHAR) || ')' END AS yob_level,
   CAST(year(Dt_Customer) AS INTEGER) AS yr_customer,
-  ln(coalesce(Income, mi) + 1) AS ln_income,
+  ln(coalesce(d.Income, mi) + 1) AS ln_income,
   ln(MntWines + MntFruits + MntMeatProducts + MntFishProducts + MntSweetProducts + MntGoldProds + 1) AS ln_expenditure,
   CASE WHEN Education = 'PhD' THEN 1 ELSE 0 END AS phd
 FROM d, m
@@ -114,11 +115,9 @@ def cohort_welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sided Welch tests of genz against millennial customers for each measure."""
     p = prepared(spark, data_dir)
     a, b = F.col("cohort") == "genz", F.col("cohort") == "millennial"
-    parts = [p.agg(*stattests.welch_moments(F.col(m), a, b)).select(F.lit(m).alias("measure"), "*") for m in WELCH_MEASURES]
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out.select("measure", "n_a", "n_b", "mean_a", "mean_b", *stattests.welch_columns("two-sided"))
+    names = ["n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b"]
+    moments = measures_long(p, WELCH_MEASURES, lambda x: list(zip(names, stattests.welch_moments(x, a, b))))
+    return moments.select("measure", "n_a", "n_b", "mean_a", "mean_b", *stattests.welch_columns("two-sided"))
 
 
 CHANNELS = {"Deals": "NumDealsPurchases", "Web": "NumWebPurchases", "Catalog": "NumCatalogPurchases", "Store": "NumStorePurchases"}
@@ -139,7 +138,7 @@ def channel_purchase_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("share", F.try_divide(F.col("total_purchases").cast("double"), F.sum("total_purchases").over(Window.partitionBy("segment"))))
 
 
-CHANNEL_PURCHASE_MEANS_SQL = "WITH p AS (" + SHOPPER_FEATURES_SQL.replace("SELECT ID, coalesce", "SELECT d.* EXCLUDE (Income), coalesce", 1) + """),
+CHANNEL_PURCHASE_MEANS_SQL = "WITH p AS (" + SHOPPER_FEATURES_SQL + """),
 s AS (
   SELECT 'all' AS segment, * FROM p UNION ALL SELECT 'genz', * FROM p WHERE cohort = 'genz'
   UNION ALL SELECT 'millennial', * FROM p WHERE cohort = 'millennial' UNION ALL SELECT 'accepted_any', * FROM p WHERE accepted_any = 1
@@ -160,18 +159,10 @@ def _coef_rows(fit, extra=()) -> list[tuple]:
 
 
 def web_visits_ols_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly web visits on campaign acceptances and response, for all customers and each cohort."""
-    p = prepared(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    xs = CAMPAIGNS + ["Response"]
-    samples = {"all": p, "genz": p.filter(F.col("cohort") == "genz"), "millennial": p.filter(F.col("cohort") == "millennial")}
-    rows = []
-    for name, df in samples.items():
-        fit = ols(df, "NumWebVisitsMonth", xs)
-        if fit is None:
-            continue
-        rows += [(name,) + r + (fit.n, fit.adj_r2 if not math.isnan(fit.adj_r2) else None) for r in fit.coefficient_rows()]
-    p.unpersist()
-    return spark.createDataFrame(rows, "sample string, term string, estimate double, std_error double, t_value double, p_value double, n bigint, adj_r2 double")
+    """Monthly web visits on campaign acceptances and response, for all customers and each cohort, in one pass."""
+    samples = prepared(spark, data_dir).withColumn("sample", F.explode(F.array(F.lit("all"), F.col("cohort"))))
+    fits = ols_by(samples, "sample", "NumWebVisitsMonth", CAMPAIGNS + ["Response"])
+    return fits.select("sample", "term", "estimate", "std_error", "t_value", "p_value", "n", "adj_r2")
 
 
 LPM_TERMS = ["income", "Kidhome", "Teenhome", "Recency"] + MNT + PURCHASES + ["NumWebVisitsMonth", "Response"]
@@ -490,7 +481,7 @@ def _panel_frames(spark, data_dir):
     within = p.join(F.broadcast(means), "yr_customer").select("ID", "yr_customer", *[(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in cols])
     ranked = global_rank(p, [F.col("yr_customer").asc(), F.col("ID").asc()], "_t")
     prev = ranked.select((F.col("_t") + 1).alias("_t"), "yr_customer", *[F.col(c).alias(f"_p_{c}") for c in cols])
-    diff = ranked.join(prev, ["_t", "yr_customer"]).select("ID", "yr_customer", *[(F.col(c) - F.col(f"_p_{c}")).alias(c) for c in cols])
+    diff = ranked.join(prev, ["_t", "yr_customer"]).select("_t", "ID", "yr_customer", *[(F.col(c) - F.col(f"_p_{c}")).alias(c) for c in cols])
     return p, within, diff
 
 
@@ -535,7 +526,7 @@ def expenditure_panel_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [("hausman", h, len(shared), float(chi2_sf(abs(h), len(shared))))]
     e = wframe.select("ID", "yr_customer", *PANEL_TERMS, (F.col("ln_expenditure") - within.prediction()).alias("e"))
     ranked = global_rank(e, [F.col("yr_customer").asc(), F.col("ID").asc()], "_t")
-    lagged = ranked.join(ranked.select((F.col("_t") + 1).alias("_t"), "yr_customer", F.col("e").alias("e_lag")), ["_t", "yr_customer"])
+    lagged = with_earlier(ranked, "_t", "yr_customer", "e", 1, "earlier").withColumn("e_lag", F.col("earlier")[0])
     aux = ols(lagged, "e", PANEL_TERMS + ["e_lag"])
     bg = aux.n * aux.r2
     rows.append(("breusch_godfrey", float(bg), 1, float(chi2_sf(bg, 1))))
@@ -543,6 +534,34 @@ def expenditure_panel_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "test string, statistic double, df int, p_value double")
 
 
+def expenditure_serial_correlation(spark: SparkSession, data_dir: str, lags: int = 4) -> DataFrame:
+    """Breusch-Godfrey tests of the first-difference expenditure model for serial correlation over 1 to ``lags`` lags.
+
+    Residuals before an entity's first difference count as 0. One pass over the
+    rows yields the moments of all auxiliary regressions. Statistics are null
+    when the model fits every difference exactly; without differences there are
+    no rows.
+    """
+    p, _, diff = _panel_frames(spark, data_dir)
+    fit = ols(diff, "ln_expenditure", PANEL_TERMS)
+    schema = "lags int, n bigint, chi2 double, p_value double"
+    if fit is None:
+        p.unpersist()
+        return spark.createDataFrame([], schema)
+    residuals = diff.select("_t", "yr_customer", *PANEL_TERMS, (F.col("ln_expenditure") - fit.prediction()).alias("e"))
+    earlier = with_earlier(residuals, "_t", "yr_customer", "e", lags, "earlier")
+    names = [f"e{k}" for k in range(1, lags + 1)]
+    rows = earlier.select("e", *PANEL_TERMS, *[F.coalesce(F.col("earlier")[k], F.lit(0.0)).alias(c) for k, c in enumerate(names)])
+    n, mean, cov = shifted_moments(rows, ["e", *PANEL_TERMS, *names])
+    p.unpersist()
+    found, exact = [], fit.sse <= 1e-20 * max(fit.sst, 1e-300)
+    for k in range(1, lags + 1):
+        used = 1 + len(PANEL_TERMS) + k
+        chi2 = None if exact else max(0.0, n * solve_from_moments("e", PANEL_TERMS + names[:k], n, mean[:used], cov[:used, :used], True).r2)
+        found.append((k, n, chi2, None if exact else float(chi2_sf(chi2, k))))
+    return spark.createDataFrame(found, schema)
+
+
 def lowess_fit(points: DataFrame, x: str, y: str, span: float = 2.0 / 3.0, iterations: int = 3) -> list[tuple[float, float]]:
     """Robust locally weighted linear fit at each distinct x (tricube weights, bisquare
     robustness). The tricube weights depend on x only, so each pass aggregates the
@@ -617,6 +636,7 @@ STUDY_PARTS = {
     "shopper_panel_profile": shopper_panel_profile,
     "expenditure_panel_estimators": expenditure_panel_estimators,
     "expenditure_panel_tests": expenditure_panel_tests,
+    "expenditure_serial_correlation": expenditure_serial_correlation,
     "expenditure_lowess": expenditure_lowess,
 }
 

@@ -91,48 +91,24 @@ def ridge_path(lo: float = 1e-2, hi: float = 1e10, k: int = 100) -> list[float]:
 
 
 def sales_ridge_tuning(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
-    """10-fold cross-validated ridge penalty over a path of 100 values, refit on all rows.
-
-    Per-fold sums of the design come from one grouped aggregate; every
-    (fold, penalty) fit and its held-out error is then p x p algebra.
-    """
+    """10-fold cross-validated ridge penalty over a path of 100 values, refit on all rows."""
     with persisted(_rows(spark, data_dir, ["sales", "sell_price"])) as rows:
         d, terms, _ = design(rows, ["category_of_product", "weekday"])
         fold = F.floor(seeded_unit(seed, *ROW_KEY) * folds).cast("int")
-        per_fold = d.withColumn("_fold", fold).groupBy("_fold").agg(*pen.sums_exprs("sales", terms)).collect()
-    p = len(terms)
-    stats = {r["_fold"]: pen.sums_from_row(r, p) for r in per_fold}
-    total = [sum(s[i] for s in stats.values()) for i in range(6)]
-    out = []
-    for lam in ridge_path():
-        mses = []
-        for k, s in stats.items():
-            train = [t - v for t, v in zip(total, s)]
-            m = pen.Moments.from_sums(terms, *train)
-            b0, beta = pen.solve_penalized(m, lam, 0.0)
-            mses.append(pen.fold_sse(b0, beta, *s) / s[0])
-        out.append((lam, float(np.mean(mses)), float(np.std(mses, ddof=1) / math.sqrt(len(mses)))))
-    best = min(out, key=lambda r: (r[1], -r[0]))[0]
-    m_all = pen.Moments.from_sums(terms, *total)
-    b0, beta = pen.solve_penalized(m_all, best, 0.0)
-    coef = {INTERCEPT: b0, **{t: float(b) for t, b in zip(terms, beta)}}
-    rows_out = [(lam, mse, se, lam == best, None, None) for lam, mse, se in out]
-    rows_out += [(best, None, None, True, t, v) for t, v in coef.items()]
+        errors, best, (b0, beta) = pen.tune_ridge(d.withColumn("_fold", fold), "sales", terms, "_fold", ridge_path())
+    rows_out = [(lam, mse, se, lam == best, None, None) for lam, mse, se in errors]
+    rows_out += [(best, None, None, True, t, float(v)) for t, v in zip([INTERCEPT, *terms], [b0, *beta])]
     return spark.createDataFrame(rows_out, "lambda double, cv_mse double, cv_se double, selected boolean, term string, estimate double")
 
 
-def _glm_rows(fit) -> list[tuple]:
-    return fit.coefficient_rows()
-
-
 def sales_poisson_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poisson regression of daily units on price, category and weekday, as rate ratios."""
+    """Poisson regression of daily units on price, category and weekday, as rate ratios; no rows where no estimate exists."""
     rows = _rows(spark, data_dir, ["sales", "sell_price"]).filter(F.col("sales") >= 0)
     d, terms, _ = cached_design(rows, "sales", ["category_of_product", "weekday"])
     fit = fit_glm(d, "sales", terms, "poisson", "log", persist=False)
     dev = poisson_deviance(d, fit)
     d.unpersist()
-    out = [(t, b, math.exp(b), s, z, p, fit.n, dev, fit.mcfadden_r2) for t, b, s, z, p in fit.coefficient_rows()]
+    out = [(t, b, math.exp(b), s, z, p, fit.n, dev, fit.mcfadden_r2) for t, b, s, z, p in fit.coefficient_rows() if fit.exists]
     return spark.createDataFrame(out, "term string, estimate double, rate_ratio double, std_error double, z_value double, p_value double, n bigint, deviance double, mcfadden_r2 double")
 
 
@@ -141,27 +117,31 @@ def _sold_design(spark, data_dir):
 
 
 def sold_flag_logit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression of any unit sold on price, category and weekday, with AUC."""
+    """Logistic regression of any unit sold on price, category and weekday, with AUC.
+
+    No rows where no estimate exists: with one outcome only, or where a term
+    tells the outcomes apart completely.
+    """
     d, terms, _ = _sold_design(spark, data_dir)
     fit = fit_glm(d, "sold", terms, "binomial", "logit", persist=False)
     auc = auc_from_scores(d.withColumn("_p", fit.mean()), "sold", "_p").collect()[0]["auc"]
     d.unpersist()
-    out = [r + (fit.n, fit.mcfadden_r2, float(auc)) for r in fit.coefficient_rows()]
+    out = [r + (fit.n, fit.mcfadden_r2, auc) for r in fit.coefficient_rows() if fit.exists]
     return spark.createDataFrame(out, "term string, estimate double, std_error double, z_value double, p_value double, n bigint, mcfadden_r2 double, auc double")
 
 
 def sold_flag_roc_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """True and false positive rates of the sold-flag logit at each distinct fitted probability."""
+    """True and false positive rates of the sold-flag logit at each distinct fitted probability; no rows where no estimate exists."""
     d, terms, _ = _sold_design(spark, data_dir)
     fit = fit_glm(d, "sold", terms, "binomial", "logit", persist=False)
     folder = job_folder(spark, "sold_flag_roc_curve", output_dir)
-    write_table(roc_points(d.withColumn("_p", fit.mean()), "sold", "_p"), sub(folder, "roc"))
+    write_table(roc_points(d.withColumn("_p", fit.mean()), "sold", "_p").where(F.lit(fit.exists)), sub(folder, "roc"))
     d.unpersist()
     return spark.read.parquet(sub(folder, "roc"))
 
 
 def sold_flag_deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequential deviance of the sold-flag logit as price, category and weekday enter."""
+    """Sequential deviance of the sold-flag logit as price, category and weekday enter; null from the first model without an estimate."""
     d, terms, levels = _sold_design(spark, data_dir)
     cat = [t for t in terms if t.startswith("category_of_product")]
     wk = [t for t in terms if t.startswith("weekday")]
@@ -171,7 +151,7 @@ def sold_flag_deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, (name, xs) in enumerate(steps):
         if xs:
             fit = fit_glm(d, "sold", xs, "binomial", "logit", persist=False)
-            dev, n = fit.deviance, fit.n
+            dev, n = fit.deviance if fit.exists else None, fit.n
         else:
             head = d.agg(F.count(F.lit(1)).alias("n"), F.avg("sold").alias("m")).collect()[0]
             n, m = int(head["n"]), float(head["m"])
@@ -181,8 +161,8 @@ def sold_flag_deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
             out.append((i, name, None, None, n - k, dev, None))
         else:
             dfree = k - prev[1]
-            drop = prev[0] - dev
-            out.append((i, name, dfree, drop, n - k, dev, chi2_sf(drop, dfree) if dfree > 0 else None))
+            drop = prev[0] - dev if None not in (prev[0], dev) else None
+            out.append((i, name, dfree, drop, n - k, dev, chi2_sf(drop, dfree) if dfree > 0 and drop is not None else None))
         prev = (dev, k)
     d.unpersist()
     return spark.createDataFrame(out, "step int, term string, df int, deviance_drop double, resid_df bigint, resid_deviance double, p_value double")
@@ -213,7 +193,7 @@ def multiclass_auc(scored: DataFrame, label: str, prob_cols: dict) -> float:
 
 
 def sales_band_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-class logit of sales band on price and category against the zero-sales band."""
+    """Three-class logit of sales band on price and category against the zero-sales band; no rows where no estimate exists."""
     d, terms, _ = cached_design(_rows(spark, data_dir, ["sales_band", "sell_price"]), "sales_band", ["category_of_product"])
     fit = fit_multinomial(d, "sales_band", terms)
     probs = fit.probabilities()
@@ -226,7 +206,7 @@ def sales_band_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     out = []
     p = len(fit.terms)
     r2 = 1.0 - fit.loglik / fit.loglik_null
-    for k in range(len(fit.classes) - 1):
+    for k in range(len(fit.classes) - 1 if fit.exists else 0):
         for i, t in enumerate(fit.terms):
             b = float(fit.beta[k, i])
             s = float(se[k * p + i])
@@ -270,7 +250,8 @@ def sales_regression_tree(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None) -> DataFrame:
     """Fit eight retail models on a 75% split, score the held-out 25% and rank them:
-    R2 and RMSE for the sales models, AUC for the classifiers (like with like)."""
+    R2 and RMSE for the sales models, AUC for the classifiers (like with like).
+    Models without an estimate are left out."""
     base = _rows(spark, data_dir, ["sales", "sell_price", "state"]).persist(StorageLevel.MEMORY_AND_DISK)
     levels = factor_levels(base, ["category_of_product", "state", "weekday"])
     d, _, _ = design(base, ["category_of_product", "state", "weekday"], levels)
@@ -290,7 +271,8 @@ def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42,
         b0, beta = pen.solve_penalized(m, 4.0, alpha)
         preds[name] = pen.prediction(small, b0, beta)
     pois = fit_glm(train.filter(F.col("sales") >= 0), "sales", small, "poisson", "log")
-    preds["poisson"] = pois.mean()
+    if pois.exists:
+        preds["poisson"] = pois.mean()
     tree = _tree_pipeline(["category_of_product", "state", "weekday"], leaf=False).fit(train)
     tree_scored = tree.transform(test).select("sales", F.col("prediction").alias("_pred")).withColumn("model", F.lit("tree"))
     scored = None
@@ -303,12 +285,12 @@ def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42,
         reg.select("model", F.lit("rmse").alias("metric"), F.col("rmse").alias("value"))
     )
     logit = fit_glm(train, "sold", small, "binomial", "logit")
-    auc_logit = auc_from_scores(test.withColumn("_p", logit.mean()), "sold", "_p").select(F.lit("logit").alias("model"), F.lit("auc").alias("metric"), F.col("auc").alias("value"))
+    auc_logit = auc_from_scores(test.withColumn("_p", logit.mean()), "sold", "_p").where(F.lit(logit.exists)).select(F.lit("logit").alias("model"), F.lit("auc").alias("metric"), F.col("auc").alias("value"))
     multi = fit_multinomial(train.filter(F.col("sales_band").isNotNull()), "sales_band", ["sell_price"] + cat)
     probs = multi.probabilities()
     mscored = test.filter(F.col("sales_band").isNotNull()).select("sales_band", *[p.alias(f"_p{c}") for p, c in zip(probs, multi.classes)])
     mauc = multiclass_auc(mscored, "sales_band", {c: f"_p{c}" for c in multi.classes})
-    auc_multi = spark.createDataFrame([("multinomial", "auc", float(mauc))], "model string, metric string, value double")
+    auc_multi = spark.createDataFrame([("multinomial", "auc", float(mauc))] if multi.exists else [], "model string, metric string, value double")
     allm = metrics.unionByName(auc_logit).unionByName(auc_multi)
     folder = job_folder(spark, "retail_model_leaderboard", output_dir)
     write_table(allm, sub(folder, "metrics"))

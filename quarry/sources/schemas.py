@@ -111,6 +111,17 @@ SCHEMAS: dict[str, StructType] = {
     "embeddings": _schema("vec_id bigint, embedding floats, label int"),
     "labels": _schema("doc_id bigint, quality int, toxic int"),
     "pages": _schema("page_id bigint, url string, html string"),
+    "diagnostic_cnt": _schema(
+        "cnt_id string, active_status boolean, cnt_name string, phoneNumber string, emailID string, GSTIN string,"
+        " address string, city string, state string, zipcode string, location string, start_time int, end_time int,"
+        " ambulance string, POC string, Referral_code string"
+    ),
+    "vets": _schema(
+        "vet_id string, active_status boolean, vet_name string, phoneNumber string, emailID string, GSTIN string,"
+        " address string, city string, state string, zipcode string, location string, doctor string, ambulance string,"
+        " Referral_code string"
+    ),
+    "token_tags": _schema("token_id bigint, text_id bigint, sent int, idx int, word string, pos string"),
 }
 
 # Record tables of the app's record export, which fills one nullable struct per row. The first column is the key.

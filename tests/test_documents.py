@@ -14,7 +14,7 @@ from quarry.operators.textmining import phrase_counts
 from quarry.plans import documents as dm
 from tests.oracle import assert_matches_sql, duckdb_rows
 
-SQL_CASES = ["resume_clean_text", "resume_screening_score", "conversation_assembly", "document_tfidf", "term_frequencies_by_language"]
+SQL_CASES = ["resume_clean_text", "resume_screening_score", "conversation_assembly", "document_tfidf", "term_frequencies_by_language", "noun_phrases"]
 
 
 @pytest.mark.parametrize("name", SQL_CASES)

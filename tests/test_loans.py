@@ -10,7 +10,7 @@ from tests.oracle import assert_matches_sql, duckdb_rows
 SQL_CASES = [
     "loan_applications_ingest", "loan_missing_report", "loan_defaulter_profile", "defaulter_credit_breakdowns",
     "loan_shape_statistics", "loan_pair_grid", "loan_correlation_matrix", "organization_term_frequencies",
-    "annuity_regression_metrics", "annuity_standardized_residuals",
+    "annuity_regression_metrics", "annuity_standardized_residuals", "annuity_influential_applications",
 ]
 
 

@@ -9,7 +9,7 @@ from tests.oracle import assert_matches_sql, duckdb_rows
 
 @pytest.fixture(scope="module")
 def prep(sf01):
-    cols, rows = duckdb_rows("WITH p AS (" + mk.SHOPPER_FEATURES_SQL.replace("SELECT ID, coalesce", "SELECT d.* EXCLUDE (Income), coalesce", 1) + ") SELECT * FROM p ORDER BY ID", sf01)
+    cols, rows = duckdb_rows("WITH p AS (" + mk.SHOPPER_FEATURES_SQL + ") SELECT * FROM p ORDER BY ID", sf01)
     return {c: np.array([r[i] for r in rows], dtype=object) for i, c in enumerate(cols)}
 
 
@@ -185,6 +185,47 @@ def test_panel_estimators(spark, sf01, prep):
         assert math.isclose(got[("first_difference", t)].estimate, bf[j], rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_serial_correlation_over_lags(spark, sf01, prep):
+    ent, ids = prep["yr_customer"].astype(int), prep["ID"].astype(int)
+    rows = np.column_stack([prep["ln_expenditure"].astype(float), _f(prep, *mk.PANEL_TERMS)])
+    order = np.lexsort((ids, ent))
+    pairs = [(a, c) for a, c in zip(order, order[1:]) if ent[a] == ent[c]]
+    diff, entity = np.array([rows[c] - rows[a] for a, c in pairs]), np.array([ent[a] for a, _ in pairs])
+    _, _, e = _ols(diff[:, 1:], diff[:, 0])
+    found = {r.lags: r for r in mk.expenditure_serial_correlation(spark, sf01).collect()}
+    assert sorted(found) == [1, 2, 3, 4]
+    lagged = diff[:, 1:]
+    for lags in range(1, 5):
+        earlier = np.append(np.zeros(lags), e[:-lags]) * np.append(np.zeros(lags), entity[lags:] == entity[:-lags])
+        lagged = np.column_stack([lagged, earlier])
+        rest = _ols(lagged, e)[2]
+        chi2 = len(e) * (1 - rest @ rest / ((e - e.mean()) @ (e - e.mean())))
+        assert found[lags].n == len(e) and math.isclose(found[lags].chi2, chi2, rel_tol=1e-7)
+        assert 0 <= found[lags].p_value <= 1
+
+
+def test_web_visits_by_cohort(spark, sf01, prep):
+    found = {(r["sample"], r.term): r for r in mk.web_visits_ols_by_cohort(spark, sf01).collect()}
+    terms = mk.CAMPAIGNS + ["Response"]
+    for sample in ("all", "genz", "millennial"):
+        rows = np.ones(len(prep["ID"]), bool) if sample == "all" else prep["cohort"] == sample
+        x, y = _f(prep, *terms)[rows], prep["NumWebVisitsMonth"].astype(float)[rows]
+        kept = [t for t in terms if (sample, t) in found]
+        design, b, e = _ols(x[:, [terms.index(t) for t in kept]], y)
+        assert np.linalg.matrix_rank(np.column_stack([np.ones(len(y)), x])) == len(kept) + 1
+        errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * (e @ e) / (len(y) - len(b)))
+        for t, estimate, error in zip(["(Intercept)", *kept], b, errors):
+            r = found[sample, t]
+            assert (r.n, r.estimate, r.std_error) == (len(y), pytest.approx(estimate, rel=1e-7, abs=1e-10), pytest.approx(error, rel=1e-7))
+
+
+def test_cohort_welch_tests(spark, sf01, prep):
+    for r in mk.cohort_welch_tests(spark, sf01).collect():
+        a, b = (prep[r.measure][prep["cohort"] == c].astype(float) for c in ("genz", "millennial"))
+        assert (r.n_a, r.n_b, r.mean_a, r.mean_b) == (len(a), len(b), pytest.approx(a.mean()), pytest.approx(b.mean()))
+        assert r.t == pytest.approx((a.mean() - b.mean()) / math.sqrt(a.var(ddof=1) / len(a) + b.var(ddof=1) / len(b)))
+
+
 def _lowess_rows(x, y, f=2 / 3, it=3):
     n = len(x)
     q = int(math.floor(f * n + 1e-5))
