@@ -14,12 +14,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.distributions import chi2_sf
 from quarry.functions.exprs import ratio
 from quarry.operators import stattests
 from quarry.operators.evaluation import regression_metrics
 from quarry.operators.linear import ols
 from quarry.operators.profile import by_dimensions
+from quarry.operators.significance import significance_tree
 from quarry.session import job_folder
 from quarry.sources import ingest
 from quarry.sources.common import persisted, sub, write_table
@@ -315,63 +315,11 @@ def city_tree_classifiers(spark: SparkSession, data_dir: str, cases: DataFrame |
 
 
 def days_left_significance_tree(spark: SparkSession, data_dir: str, alpha: float = 0.05, min_split: int = 20, min_bucket: int = 7, max_depth: int = 6) -> DataFrame:
-    """Conditional-inference style tree of price on days left.
-
-    Days left takes few values, so one aggregate of count, sum and sum of
-    squares per value carries all the information the tree needs; each node
-    tests the association (n - 1) r^2 against chi-square on 1 df and, while
-    significant, splits at the cut with the largest standardised statistic.
-    """
-    f = fares(spark, data_dir)
-    per_value = sorted(
-        f.groupBy("days_left").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"), F.sum(F.col("price") * F.col("price")).alias("ss")).collect(),
-        key=lambda r: r["days_left"],
-    )
-    xs = np.array([r["days_left"] for r in per_value], dtype=float)
-    ns = np.array([r["n"] for r in per_value], dtype=float)
-    s1 = np.array([r["s"] for r in per_value], dtype=float)
-    s2 = np.array([r["ss"] for r in per_value], dtype=float)
-    out = []
-
-    def grow(lo: int, hi: int, depth: int, node: int):
-        n = ns[lo:hi].sum()
-        sy, syy = s1[lo:hi].sum(), s2[lo:hi].sum()
-        sx = (ns[lo:hi] * xs[lo:hi]).sum()
-        sxx = (ns[lo:hi] * xs[lo:hi] ** 2).sum()
-        sxy = (xs[lo:hi] * s1[lo:hi]).sum()
-        vx, vy = sxx - sx * sx / n, syy - sy * sy / n
-        r2 = ((sxy - sx * sy / n) ** 2 / (vx * vy)) if vx > 0 and vy > 0 else 0.0
-        stat = (n - 1) * r2
-        p = chi2_sf(stat, 1) if vx > 0 and vy > 0 else 1.0
-        mean = sy / n
-        split = None
-        if p < alpha and n >= min_split and hi - lo > 1 and depth < max_depth:
-            best = None
-            var_y = vy / n
-            for c in range(lo + 1, hi):
-                nl = ns[lo:c].sum()
-                if nl < min_bucket or n - nl < min_bucket:
-                    continue
-                t = s1[lo:c].sum()
-                e = nl * mean
-                v = nl * (n - nl) / (n - 1) * var_y * n / n if n > 1 else 0
-                score = (t - e) ** 2 / v if v > 0 else 0
-                if best is None or score > best[0]:
-                    best = (score, c)
-            if best is not None:
-                split = best[1]
-        out.append((node, depth, int(xs[lo]), int(xs[hi - 1]), int(n), float(mean), float(stat), float(p),
-                    int(xs[split - 1]) if split else None, split is None))
-        if split:
-            grow(lo, split, depth + 1, 2 * node)
-            grow(split, hi, depth + 1, 2 * node + 1)
-
-    if len(xs):
-        grow(0, len(xs), 0, 1)
-    return spark.createDataFrame(
-        out, "node int, depth int, days_left_low int, days_left_high int, n bigint, mean_price double,"
-             " statistic double, p_value double, split_at int, is_leaf boolean",
-    )
+    """Conditional-inference tree of price on days left: split while the association is significant."""
+    tree = significance_tree(fares(spark, data_dir), "days_left", "price", alpha, min_split, min_bucket, max_depth)
+    return tree.select(
+        F.col("node").cast("int"), "depth", F.col("low").cast("int").alias("days_left_low"), F.col("high").cast("int").alias("days_left_high"),
+        "n", F.col("mean").alias("mean_price"), "statistic", "p_value", F.col("split_at").cast("int").alias("split_at"), "is_leaf")
 
 
 def fare_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 11) -> DataFrame:

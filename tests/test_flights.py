@@ -91,10 +91,14 @@ def test_ols_with_stops(spark, sf01, prices):
     assert math.isclose(got[0].r2, r2, rel_tol=1e-8)
 
 
-def test_budget_days_law(spark):
-    rows = spark.createDataFrame([(4500.0, 2.0)], "budget double, duration double")
-    b0, b1, b2 = 4819.6004, 43.4959, -7.5340
-    assert round((b0 + b1 * 2 - 4500) / (-b2), 2) == 53.97
+def test_budget_days_reach_the_budget(spark, sf01, prices):
+    design, y = np.array([[1.0, r[4], r[5]] for r in prices]), np.array([r[0] for r in prices])
+    b = np.linalg.lstsq(design, y, rcond=None)[0]
+    cases = spark.createDataFrame([(4500.0, 2.0), (9000.0, 11.5)], "budget double, duration double")
+    for r in fl.fare_budget_days(spark, sf01, cases).collect():
+        assert np.allclose([r.b0, r.b_duration, r.b_days_left], b, rtol=1e-7)
+        assert math.isclose(r.predicted_at_30, b @ [1, r.duration, 30], rel_tol=1e-7)
+        assert abs(b @ [1, r.duration, r.days_left_needed] - r.budget) <= 0.0051 * abs(b[2])
 
 
 def test_discriminant_matches_numpy(spark, sf001):
