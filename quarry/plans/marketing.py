@@ -19,6 +19,7 @@ from quarry.operators.grouped import ols_by
 from quarry.operators.linear import INTERCEPT, cluster_covariance, hc_covariance, ols, ols_many, residual_sums, solve_from_moments, wald_f
 from quarry.operators.ordering import global_rank, with_earlier
 from quarry.operators.profile import describe, measures_long
+from quarry.operators.smoothing import lowess
 from quarry.session import job_folder
 from quarry.sources.common import persisted, sub, write_table
 from quarry.sources.readers import read_table
@@ -562,62 +563,9 @@ def expenditure_serial_correlation(spark: SparkSession, data_dir: str, lags: int
     return spark.createDataFrame(found, schema)
 
 
-def lowess_fit(points: DataFrame, x: str, y: str, span: float = 2.0 / 3.0, iterations: int = 3) -> list[tuple[float, float]]:
-    """Robust locally weighted linear fit at each distinct x (tricube weights, bisquare
-    robustness). The tricube weights depend on x only, so each pass aggregates the
-    robustness-weighted sums per distinct x on Spark; the local fits use those sums."""
-    rows = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    fitted: dict[float, float] | None = None
-    scale = None
-    for it in range(iterations + 1):
-        if fitted is None:
-            w = F.lit(1.0)
-        else:
-            fmap = F.create_map(*[v for kv in fitted.items() for v in (F.lit(kv[0]), F.lit(kv[1]))])
-            r = F.abs(F.col("y") - F.element_at(fmap, F.col("x")))
-            u = r / F.lit(6.0 * scale) if scale > 0 else F.lit(0.0)
-            w = F.when(u < 1, F.pow(F.lit(1.0) - u * u, 2)).otherwise(F.lit(0.0))
-        g = rows.groupBy("x").agg(F.count(F.lit(1)).alias("c"), F.sum(w).alias("sw"), F.sum(w * F.col("y")).alias("swy")).collect()
-        g = sorted((r["x"], r["c"], r["sw"], r["swy"]) for r in g)
-        xs = np.array([a[0] for a in g])
-        cs = np.array([a[1] for a in g], dtype=float)
-        sw = np.array([a[2] for a in g])
-        swy = np.array([a[3] for a in g])
-        n = cs.sum()
-        q = max(int(math.floor(span * n + 1e-5)), 2)
-        new = {}
-        for x0 in xs:
-            dist = np.abs(xs - x0)
-            order = np.argsort(dist, kind="stable")
-            cum = np.cumsum(cs[order])
-            hq = dist[order][np.searchsorted(cum, q)] if cum[-1] >= q else dist.max()
-            hq = max(hq, 1e-12)
-            tri = np.where(dist < hq, (1 - (dist / hq) ** 3) ** 3, 0.0)
-            ww = tri * sw
-            s0, s1, s2 = ww.sum(), (ww * xs).sum(), (ww * xs * xs).sum()
-            t0, t1 = (tri * swy).sum(), (tri * swy * xs).sum()
-            den = s0 * s2 - s1 * s1
-            if s0 <= 0:
-                new[float(x0)] = float("nan")
-            elif abs(den) < 1e-12 * max(s0 * s2, 1e-300):
-                new[float(x0)] = t0 / s0
-            else:
-                b = (s0 * t1 - s1 * t0) / den
-                a = (t0 - b * s1) / s0
-                new[float(x0)] = a + b * x0
-        fitted = new
-        if it < iterations:
-            fmap = F.create_map(*[v for kv in fitted.items() for v in (F.lit(kv[0]), F.lit(kv[1]))])
-            scale = float(rows.agg(F.percentile(F.abs(F.col("y") - F.element_at(fmap, F.col("x"))), 0.5)).collect()[0][0])
-    rows.unpersist()
-    return sorted(fitted.items())
-
-
 def expenditure_lowess(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOWESS of log expenditure on total purchases (span 2/3, three robustness passes)."""
-    pts = lowess_fit(prepared(spark, data_dir), "total_purchases", "ln_expenditure")
-    return spark.createDataFrame([(float(a), float(b)) for a, b in pts], "total_purchases double, fitted double")
+    return lowess(prepared(spark, data_dir), "total_purchases", "ln_expenditure").withColumnRenamed("x", "total_purchases")
 
 
 STUDY_PARTS = {

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from quarry.operators.smoothing import lowess
 from quarry.plans import marketing as mk
 from tests.oracle import assert_matches_sql, duckdb_rows
 
@@ -235,7 +236,7 @@ def _lowess_rows(x, y, f=2 / 3, it=3):
         fit = {}
         for x0 in xs:
             d = np.abs(x - x0)
-            h = np.sort(d)[q]
+            h = np.sort(d)[q - 1]
             w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0) * rw
             X = np.column_stack([np.ones(n), x])
             W = X.T @ (X * w[:, None])
@@ -253,6 +254,16 @@ def test_lowess_matches_row_level(spark, sf001):
     cols, rows = duckdb_rows("WITH p AS (" + mk.SHOPPER_FEATURES_SQL + ") SELECT total_purchases, ln_expenditure FROM p", sf001)
     a = np.array(rows, dtype=float)
     want = _lowess_rows(a[:, 0], a[:, 1])
-    got = dict(mk.lowess_fit(mk.prepared(spark, sf001), "total_purchases", "ln_expenditure"))
+    got = {r.total_purchases: r.fitted for r in mk.expenditure_lowess(spark, sf001).collect()}
+    assert set(got) == set(want)
     for x0, v in want.items():
         assert math.isclose(got[x0], v, rel_tol=1e-7, abs_tol=1e-9), x0
+
+
+def test_lowess_of_continuous_values(spark):
+    rng = np.random.default_rng(3)
+    x = rng.uniform(-2, 3, 3000)
+    y = np.sin(2 * x) + rng.standard_normal(3000) * 0.1 + 20.0 * (rng.random(3000) < 0.02)
+    got = {r.x: r.fitted for r in lowess(spark.createDataFrame(list(zip(x.tolist(), y.tolist())), "x double, y double"), "x", "y", span=0.2).collect()}
+    want = _lowess_rows(x, y, f=0.2)
+    assert len(got) == 3000 and max(abs(got[v] - want[v]) for v in want) < 2e-3
