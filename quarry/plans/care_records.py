@@ -425,3 +425,32 @@ APP_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(
     f" FROM ({_values_sql(child, column)}) WHERE r <> ''"
     for parent, children in REFERENCES.items() for child, column in children
 )
+
+
+def clinic_free_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the doctor of an active clinic is free within its opening hours, on each day on which the doctor has an appointment.
+
+    Overlapping appointments are one busy period. Clinics and appointments need
+    a doctor and an end after their start.
+    """
+    valid = (F.col("end_time") > F.col("start_time")) & F.col("doctor").isNotNull()
+    clinics = _records(spark, data_dir, "clinics").where(valid & F.col("active_status")).select("clinic_id", "doctor", F.col("start_time").alias("opens"), F.col("end_time").alias("closes"))
+    busy = _records(spark, data_dir, "appointments").where(valid & F.col("Appointment_Date").isNotNull()).select("doctor", F.col("Appointment_Date").alias("free_date"), "start_time", "end_time")
+    days = clinics.join(busy, "doctor")
+    # Closing time counts as one more appointment, so that the last gap ends there.
+    closing = days.select(*clinics.columns, "free_date", F.col("closes").alias("start_time"), F.col("closes").alias("end_time")).distinct()
+    earlier = Window.partitionBy("clinic_id", "free_date").orderBy("start_time", "end_time").rowsBetween(Window.unboundedPreceding, -1)
+    free_from = F.greatest("opens", F.coalesce(F.max("end_time").over(earlier), F.col("opens")))
+    gaps = days.select(closing.columns).unionAll(closing).withColumn("free_from", free_from).withColumn("free_until", F.least("start_time", "closes"))
+    return gaps.where("free_from < free_until").select("clinic_id", "doctor", "free_date", "free_from", "free_until")
+
+
+CLINIC_FREE_TIMES_SQL = _with("clinics", "appointments") + """
+, days AS (SELECT c.clinic_id, c.doctor, a.Appointment_Date AS day, c.start_time AS opens, c.end_time AS closes, list(struct_pack(s := a.start_time, e := a.end_time)) AS busy
+    FROM clinics_l c JOIN appointments_l a ON c.doctor = a.doctor
+    WHERE c.active_status AND c.end_time > c.start_time AND a.end_time > a.start_time AND a.Appointment_Date IS NOT NULL GROUP BY ALL),
+starts AS (SELECT *, unnest(list_distinct(list_append(list_transform(busy, lambda b: b.e), opens))) AS t FROM days),
+free AS (SELECT * FROM starts WHERE t >= opens AND t < closes AND len(list_filter(busy, lambda b: b.s <= t AND t < b.e)) = 0)
+SELECT clinic_id, doctor, day AS free_date, t AS free_from, coalesce(list_min(list_filter(list_transform(busy, lambda b: b.s), lambda s: s > t AND s < closes)), closes) AS free_until
+FROM free
+"""

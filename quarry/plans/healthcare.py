@@ -589,3 +589,32 @@ SELECT upper(rtrim(payment_method)) AS payment_method, count(*) AS n_records, CA
        count(DISTINCT payment_method) AS n_spellings, count(*) / sum(count(*)) OVER () AS share
 FROM income_l GROUP BY 1
 """
+
+
+def payment_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who first paid in a month pay again in each later month, and how much.
+
+    Months without such payments are listed with zeros, up to the last month in
+    which anyone paid.
+    """
+    month = F.trunc("transaction_date", "month").cast("date")
+    paid = src.loaded_table(spark, data_dir, "income").where("user_id is not null and transaction_date is not null")
+    monthly = paid.groupBy("user_id", month.alias("month")).agg(F.sum("transaction_amount").alias("amount"))
+    first = F.min("month").over(Window.partitionBy("user_id")).alias("cohort")
+    counts = monthly.select("month", "amount", first).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n_paying"), F.sum("amount").alias("amount_paid"))
+    last = counts.agg(F.max("month").alias("last"))
+    sizes = counts.where("cohort = month").select("cohort", F.col("n_paying").alias("n_users"))
+    calendar = sizes.crossJoin(F.broadcast(last)).select("cohort", "n_users", F.posexplode(F.sequence("cohort", "last", F.expr("interval 1 month"))).alias("months_since", "month"))
+    found = calendar.join(counts, ["cohort", "month"], "left").fillna(0, ["n_paying", "amount_paid"])
+    return found.select("cohort", "months_since", "n_users", "n_paying", (F.col("n_paying") / F.col("n_users")).alias("retention"), "amount_paid")
+
+
+PAYMENT_RETENTION_COHORTS_SQL = _with("income") + """
+, p AS (SELECT user_id, date_trunc('month', transaction_date) AS month, transaction_amount AS amount FROM income_l WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM p GROUP BY 1),
+n AS (SELECT cohort, count(*) AS n_users FROM c GROUP BY 1),
+m AS (SELECT cohort, n_users, unnest(generate_series(cohort, (SELECT max(month) FROM p), INTERVAL 1 MONTH)) AS month FROM n)
+SELECT CAST(m.cohort AS DATE) AS cohort, CAST(date_diff('month', m.cohort, m.month) AS INTEGER) AS months_since, n_users, count(DISTINCT p.user_id) AS n_paying,
+       count(DISTINCT p.user_id) / n_users AS retention, CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount_paid
+FROM m LEFT JOIN (c JOIN p USING (user_id)) ON m.cohort = c.cohort AND m.month = p.month GROUP BY m.cohort, m.month, n_users
+"""

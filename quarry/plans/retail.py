@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import top_k
@@ -325,3 +325,31 @@ def _structure_sql() -> str:
 
 
 TABLE_STRUCTURE_REPORT_SQL = _structure_sql()
+
+
+def suspected_stockouts(spark: SparkSession, data_dir: str, alpha: float = 0.001) -> DataFrame:
+    """Spells of days without a sale that are too long for a product's usual demand at an outlet.
+
+    With z the share of a product's days without a sale, a spell of n days has
+    the chance z ^ n; spells below ``alpha`` are listed. Days without data
+    neither break nor lengthen a spell. A product at an outlet has one row per
+    day at most, so each such series fits into one task.
+    """
+    series = ["product_identifier", "outlet"]
+    days = src.enriched_sales(spark, data_dir).where("sales >= 0").groupBy(*series, "date").agg(F.sum("sales").alias("units"))
+    whole, so_far = Window.partitionBy(*series), Window.partitionBy(*series).orderBy("date")
+    marked = days.select(
+        *series, "date", "units", F.avg(F.when(F.col("units") == 0, 1.0).otherwise(0.0)).over(whole).alias("z"),
+        F.max("date").over(whole).alias("last"), F.count_if(F.col("units") > 0).over(so_far).alias("spell"))
+    spells = marked.where("units = 0").groupBy(*series, "spell", "z", "last").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_days"))
+    found = spells.withColumn("chance", F.pow("z", "n_days")).where(F.col("chance") < alpha)
+    return found.select(*series, "first_date", "last_date", "n_days", "chance", (F.col("last_date") == F.col("last")).alias("still_open"))
+
+
+SUSPECTED_STOCKOUTS_SQL = ENRICHED_SALES_CTE + """
+, d AS (SELECT product_identifier, outlet, date, sum(sales) AS units FROM enriched WHERE sales >= 0 GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER w - row_number() OVER (PARTITION BY product_identifier, outlet, units = 0 ORDER BY date) AS spell FROM d WINDOW w AS (PARTITION BY product_identifier, outlet ORDER BY date)),
+s AS (SELECT product_identifier, outlet, count(*) FILTER (WHERE units = 0) / count(*) AS z, max(date) AS last FROM d GROUP BY 1, 2)
+SELECT product_identifier, outlet, min(date) AS first_date, max(date) AS last_date, count(*) AS n_days, power(z, count(*)) AS chance, max(date) = last AS still_open
+FROM r JOIN s USING (product_identifier, outlet) WHERE units = 0 GROUP BY product_identifier, outlet, spell, z, last HAVING power(z, count(*)) < 0.001
+"""

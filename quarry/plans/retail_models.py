@@ -215,10 +215,12 @@ def sales_band_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "band int, term string, estimate double, std_error double, z_value double, p_value double, n bigint, mcfadden_r2 double, multiclass_auc double")
 
 
-def _tree_pipeline(factors: list[str], leaf: bool = True):
+def _tree_pipeline(rows: DataFrame, factors: list[str], leaf: bool = True):
+    """A regression tree on price and factors; each level of a factor, and one for unseen levels, has a bin of its own."""
+    levels = rows.agg(*[F.count_distinct(f) for f in factors]).first()
     idx = [StringIndexer(inputCol=f, outputCol=f"{f}_idx", stringOrderType="alphabetAsc", handleInvalid="keep") for f in factors]
     vec = VectorAssembler(inputCols=["sell_price"] + [f"{f}_idx" for f in factors], outputCol="features")
-    tree = DecisionTreeRegressor(labelCol="sales", featuresCol="features", maxDepth=6, maxBins=64, minInstancesPerNode=20, seed=7,
+    tree = DecisionTreeRegressor(labelCol="sales", featuresCol="features", maxDepth=6, maxBins=max(64, *(n + 1 for n in levels)), minInstancesPerNode=20, seed=7,
                                  leafCol="leaf" if leaf else "")
     return Pipeline(stages=idx + [vec, tree])
 
@@ -231,7 +233,8 @@ def sales_regression_tree(spark: SparkSession, data_dir: str, seed: int = 42) ->
         "split", F.when(seeded_unit(seed, *ROW_KEY) < 0.5, F.lit("train")).otherwise(F.lit("test"))
     )
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    model = _tree_pipeline(factors).fit(rows.filter(F.col("split") == "train"))
+    train = rows.filter(F.col("split") == "train")
+    model = _tree_pipeline(train, factors).fit(train)
     scored = model.transform(rows).withColumn("leaf", F.col("leaf").cast("int"))
     overall = regression_metrics(scored.filter(F.col("split") == "test"), "sales", "prediction").select(
         F.col("rmse").alias("test_rmse_all"), F.col("r2").alias("test_r2_all")
@@ -273,7 +276,7 @@ def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42,
     pois = fit_glm(train.filter(F.col("sales") >= 0), "sales", small, "poisson", "log")
     if pois.exists:
         preds["poisson"] = pois.mean()
-    tree = _tree_pipeline(["category_of_product", "state", "weekday"], leaf=False).fit(train)
+    tree = _tree_pipeline(train, ["category_of_product", "state", "weekday"], leaf=False).fit(train)
     tree_scored = tree.transform(test).select("sales", F.col("prediction").alias("_pred")).withColumn("model", F.lit("tree"))
     scored = None
     for name, expr in preds.items():

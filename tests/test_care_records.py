@@ -13,7 +13,7 @@ REPORTS = [
     "care_records_load", "inactive_clinics", "clinic_with_no_ambulance", "last_maintenance_date_six_months", "escalated_tickets",
     "recurring_appointments", "negative_feedback_users", "tips_campaign", "referral_leaderboard", "error_logs", "modified_logs",
     "users_with_edit_access", "inactive_users", "recent_login", "double_booked_appointments", "member_history",
-    "nearest_hospital_by_speciality", "app_reference_audit",
+    "nearest_hospital_by_speciality", "app_reference_audit", "clinic_free_times",
 ]
 
 

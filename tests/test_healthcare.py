@@ -25,6 +25,7 @@ CASES = [
     ("healthcare_column_audit", hc.HEALTHCARE_COLUMN_AUDIT_SQL),
     ("monthly_cash_statement", hc.MONTHLY_CASH_STATEMENT_SQL),
     ("income_payment_method_mix", hc.INCOME_PAYMENT_METHOD_MIX_SQL),
+    ("payment_retention_cohorts", hc.PAYMENT_RETENTION_COHORTS_SQL),
 ]
 
 

@@ -40,7 +40,7 @@ from tests.oracle import duckdb_rows
 SQL_CASES = [
     "retail_missing_report", "sales_summary_profile", "sales_dispersion", "sales_histogram",
     "sales_box_stats_by_category", "sales_two_way_tables", "sales_weekday_profile", "top_products_by_revenue",
-    "sales_state_geo_totals", "table_structure_report",
+    "sales_state_geo_totals", "table_structure_report", "suspected_stockouts",
 ]
 
 

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from quarry.operators.glm import fit_glm, fit_multinomial
 from quarry.plans import retail, retail_models as rm
 from tests.oracle import duckdb_rows
 
@@ -152,3 +153,27 @@ def test_multinomial_matches_numpy(spark, sf01):
     for k, band in enumerate([2, 3]):
         for i, t in enumerate(terms):
             assert math.isclose(got[(band, t)], b[k * p + i], rel_tol=1e-5, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("outcomes", [[0, 0, 0, 1, 1, 1], [1, 1, 1, 1, 1, 1]], ids=["separated", "one class"])
+def test_no_estimate_without_a_maximum(spark, outcomes):
+    table = spark.createDataFrame([(y, float(x)) for x, y in enumerate(outcomes)] * 5, "y int, x double")
+    assert not fit_glm(table, "y", ["x"], "binomial", "logit").exists
+    assert not fit_multinomial(table, "y", ["x"]).exists
+
+
+def test_regression_tree_leaves_hold_all_rows(spark, sf001, rows):
+    leaves = rm.sales_regression_tree(spark, sf001).collect()
+    complete = [r for r in rows if r[3] is not None]
+    assert sum(r.n_train + r.n_test for r in leaves) == len(complete)
+    errors = sum(r.n_test * r.test_rmse**2 for r in leaves if r.n_test)
+    assert leaves[0].test_rmse_all == pytest.approx(math.sqrt(errors / sum(r.n_test for r in leaves)))
+
+
+def test_leaderboard_ranks_each_metric(spark, sf001):
+    found = rm.retail_model_leaderboard(spark, sf001).collect()
+    board = {m: sorted((r for r in found if r.metric == m), key=lambda r: r["rank"]) for m in ("r2", "rmse", "auc")}
+    assert [r.value for r in board["rmse"]] == sorted(r.value for r in board["rmse"])
+    assert [r.value for r in board["r2"]] == sorted((r.value for r in board["r2"]), reverse=True)
+    assert [r.model for r in board["rmse"]] == [r.model for r in board["r2"]] and len(board["r2"]) >= 5
+    assert all(0.5 < r.value <= 1 for r in board["auc"])
