@@ -84,7 +84,7 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, in order of first use."""
-    mixed = mixing.mix_sources(table(spark, data_dir, "documents"), CURVES, BUDGET)
+    mixed = mixing.mix_sources(table(spark, data_dir, "documents"), CURVES, BUDGET, draw_by=["doc_id", "text"])
     taken = F.aggregate("copies", F.lit(0).cast("bigint"), lambda n, c: n + c["words"])
     found = mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.get("copies", 0)["position"].alias("position"))
     return found.repartitionByRange(F.asc_nulls_last("position"), "doc_id").sortWithinPartitions(F.asc_nulls_last("position"), "doc_id")
