@@ -82,3 +82,8 @@ def test_approx_outlet_profile_within_bounds(spark, sf01):
             target = math.ceil(q * m)
             ranks = np.nonzero(v == val)[0] + 1
             assert ranks.size and min(abs(ranks - target)) <= 0.01 * m + 1
+
+
+def test_describe_plans_start_from_stored_values(spark, sf001):
+    files = retail.sales_describe_profile(spark, sf001).inputFiles()
+    assert files and not any("retail_sales" in f for f in files)
