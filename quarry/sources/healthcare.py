@@ -50,6 +50,18 @@ def load(table: str, raw: DataFrame) -> Loaded:
     return Loaded(table, raw, loaded, quarantine)
 
 
+def with_status(table: str, rows: DataFrame) -> DataFrame:
+    """The distinct rows with their ``_status`` under the rules of ``load``: loaded, or the quarantine reason."""
+    key = PRIMARY_KEYS[table]
+    distinct_rows = rows.dropDuplicates()
+    clashing = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") > 1) & F.col(key).isNotNull())
+    missing = F.lit(False)
+    for c in NOT_NULL[table]:
+        missing = missing | F.col(c).isNull()
+    status = F.when(F.col(key).isNull() | F.col("_n").isNotNull(), "duplicate_key").when(missing, "not_null").otherwise("loaded")
+    return distinct_rows.join(clashing, key, "left").select(*rows.columns, status.alias("_status"))
+
+
 def loaded_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The loaded rows of one app table, planned lazily from the raw export."""
     return load(table, read_table(spark, data_dir, table)).loaded

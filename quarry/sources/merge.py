@@ -15,11 +15,13 @@ first unmerged batch; the same log carries the rows read for the counts.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.sources.healthcare import load
+from quarry.sources.healthcare import with_status
 from quarry.sources.schemas import PRIMARY_KEYS
 
 BUCKETS = 64
@@ -44,21 +46,21 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str
     cols = batch.columns
     store = os.path.join(folder, "store", table)
     rows = batch.withColumn("_bucket", _bucket(key))
-    touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-    merged = rows.dropDuplicates()
+    sizes = {r["_bucket"]: r["count"] for r in rows.groupBy("_bucket").count().collect()}
+    touched = list(sizes)
+    merged = batch
     if _exists(spark, store) and touched:
-        old = spark.read.parquet(store).filter(F.col("_bucket").isin(*touched)).drop("_status")
-        merged = merged.unionByName(old.select(*cols, "_bucket")).dropDuplicates()
+        stored = StructType([*rows.schema.fields, StructField("_status", StringType())])
+        old = spark.read.schema(stored).parquet(store).filter(F.col("_bucket").isin(*touched))
+        merged = merged.unionByName(old.select(*cols))
     # Status of every distinct row of the touched buckets: loaded or the quarantine reason.
-    plan = load(table, merged.drop("_bucket"))
-    status = plan.loaded.withColumn("_status", F.lit("loaded")).unionByName(
-        plan.quarantine.select(*cols, F.col("reason").alias("_status"))
-    ).withColumn("_bucket", _bucket(key))
+    # Rebalanced, a bucket is one file and not one from every task; AQE splits large ones.
+    status = with_status(table, merged).withColumn("_bucket", _bucket(key)).hint("rebalance", "_bucket")
     staging = os.path.join(folder, "staging", table, f"batch={batch_id}")
     status.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
     staged = spark.read.schema(status.schema).parquet(staging)  # an empty delivery writes no file to tell it from
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(store)
-    spark.createDataFrame([(batch_id, batch.count())], "batch_id string, n_read bigint").write.mode("overwrite").parquet(log)
+    spark.createDataFrame([(batch_id, sum(sizes.values()))], "batch_id string, n_read bigint").write.mode("overwrite").parquet(log)
     return True
 
 
@@ -74,10 +76,14 @@ def merged_counts(spark: SparkSession, folder: str, tables: list[str]) -> DataFr
 
 def merge_deliveries(spark: SparkSession, deliveries: dict[str, list[tuple[str, DataFrame]]], folder: str) -> DataFrame:
     """Merge every table's batches in order, skipping batches merged before, and
-    return one row of counts per table."""
-    for table, batches in deliveries.items():
-        for batch_id, df in batches:
+    return one row of counts per table. Tables do not depend on each other and
+    are merged side by side, so small batches leave no executor idle."""
+    def merge_table(table: str) -> None:
+        for batch_id, df in deliveries[table]:
             merge_batch(spark, table, df, batch_id, folder)
+
+    with ThreadPoolExecutor(max(1, len(deliveries))) as pool:
+        list(pool.map(merge_table, deliveries))
     return merged_counts(spark, folder, list(deliveries))
 
 

@@ -43,3 +43,12 @@ def test_clash_in_later_batch_quarantines_earlier_rows(spark, tmp_path):
     assert {r.id for r in loaded(spark, folder, "attendance").collect()} == {"a2"}
     c = merged_counts(spark, folder, ["attendance"]).collect()[0]
     assert (c.n_read, c.n_repeats, c.n_quarantined, c.n_loaded) == (4, 1, 2, 1)
+
+
+def test_a_batch_writes_each_bucket_once(spark, sf001, tmp_path):
+    folder = tmp_path / "m"
+    income = read_table(spark, sf001, "income").repartition(8)
+    merge_batch(spark, "income", income, "1", str(folder))
+    buckets = list((folder / "store" / "income").glob("_bucket=*"))
+    assert len(buckets) > 8
+    assert all(len(list(b.glob("part-*"))) == 1 for b in buckets)
