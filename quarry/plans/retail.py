@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import top_k
 from quarry.operators.profile import by_dimensions, describe, measures_long, missing_report
 from quarry.sources import retail as src
+from quarry.sources.common import spread
 from quarry.sources.readers import read_table
 from quarry.sources.schemas import SCHEMAS
 
@@ -336,7 +337,10 @@ def suspected_stockouts(spark: SparkSession, data_dir: str, alpha: float = 0.001
     day at most, so each such series fits into one task.
     """
     series = ["product_identifier", "outlet"]
-    days = src.enriched_sales(spark, data_dir).where("sales >= 0").groupBy(*series, "date").agg(F.sum("sales").alias("units"))
+    sales = src.enriched_sales(spark, data_dir).where("sales >= 0").select(*series, "date", "sales")
+    # Days, windows and spells all keep to the partitions of this one shuffle.
+    by_series = spread(sales, read_table(spark, data_dir, "retail_sales").count(), *series)
+    days = by_series.groupBy(*series, "date").agg(F.sum("sales").alias("units"))
     whole, so_far = Window.partitionBy(*series), Window.partitionBy(*series).orderBy("date")
     marked = days.select(
         *series, "date", "units", F.avg(F.when(F.col("units") == 0, 1.0).otherwise(0.0)).over(whole).alias("z"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import job_folder
-from quarry.sources.common import bounded_broadcast, sub, write_table
+from quarry.sources.common import bounded_broadcast, spread, sub, write_table
 from quarry.sources.readers import read_table
 
 DAY_FORMAT = "dd-MM-yyyy"
@@ -62,8 +62,9 @@ def enrich(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> Enriched
 
     The calendar is a day-to-week map (one row per day), so it is broadcast
     after a size check. Sales are hash-partitioned once on the price key
-    (product, outlet, week); the de-duplication and the price join both reuse
-    that partitioning, so the fact table is shuffled a single time.
+    (product, outlet, week), into partitions of bounded row count; the
+    de-duplication and the price join both reuse that partitioning, so the fact
+    table is shuffled a single time.
     """
     normalised = sales.withColumn("category_of_product", F.lower(F.trim("category_of_product"))).withColumn(
         "_day", parse_day(F.col("date"))
@@ -81,13 +82,16 @@ def enrich(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> Enriched
         "outlet", "state", "sales",
     )
     keyed = valid.join(bounded_broadcast(day_week), "date", "left")
-    distinct_rows = keyed.repartition("product_identifier", "outlet", "week_id").dropDuplicates()
+    price_key = ["product_identifier", "outlet", "week_id"]
+    n_rows = sales.count()
+    distinct_rows = spread(keyed, n_rows, *price_key).dropDuplicates()
+    # Dealt like the sales, or the join would shuffle one side again or broadcast it.
     week_price = (
-        prices.filter(F.col("sell_price").isNotNull())
-        .groupBy("product_identifier", "outlet", "week_id")
+        spread(prices.filter(F.col("sell_price").isNotNull()), n_rows, *price_key)
+        .groupBy(*price_key)
         .agg(F.min("sell_price").alias("sell_price"))
     )
-    joined = distinct_rows.join(week_price, ["product_identifier", "outlet", "week_id"], "left")
+    joined = distinct_rows.join(week_price, price_key, "left")
     enriched = joined.select(
         "date", "week_id", "product_identifier", "department_identifier", "category_of_product", "outlet",
         "state", "sales", "sell_price",
@@ -114,7 +118,8 @@ def run_enrich_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = job_folder(spark, "retail_enrich", output_dir)
     sales = read_table(spark, data_dir, "retail_sales")
     plan = enrich(sales, read_table(spark, data_dir, "retail_calendar"), read_table(spark, data_dir, "weekly_prices"))
-    write_table(plan.enriched, sub(folder, "enriched_sales"), partition_by=["week_id"])
+    # Whole weeks per task, large ones split: few files, and little to sort by week in each task.
+    write_table(plan.enriched.hint("rebalance", "week_id"), sub(folder, "enriched_sales"), partition_by=["week_id"])
     write_table(plan.quarantine, sub(folder, "quarantine"))
     n_read = sales.count()
     n_quarantined = spark.read.parquet(sub(folder, "quarantine")).count()

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from quarry.plans import retail
+from quarry.sources import common
 from quarry.sources import retail as src
 from tests.oracle import assert_matches_sql
 
@@ -84,6 +85,19 @@ def test_approx_outlet_profile_within_bounds(spark, sf01):
             assert ranks.size and min(abs(ranks - target)) <= 0.01 * m + 1
 
 
+def test_tasks_hold_a_bounded_number_of_sales(spark, sf001, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 200)
+    n_tasks = -(-src.read_table(spark, sf001, "retail_sales").count() // 200)
+    assert src.enriched_sales(spark, sf001).rdd.getNumPartitions() == n_tasks > 8
+    assert retail.suspected_stockouts(spark, sf001).rdd.getNumPartitions() == n_tasks
+
+
+def test_enriched_weeks_are_written_in_few_files(spark, sf001, tmp_path):
+    retail.retail_enrich_sales(spark, sf001, str(tmp_path))
+    weeks = list((tmp_path / "enriched_sales").glob("week_id=*"))
+    assert weeks and all(len(list(w.glob("part-*"))) == 1 for w in weeks)
+
+
 def test_describe_plans_start_from_stored_values(spark, sf001):
     files = retail.sales_describe_profile(spark, sf001).inputFiles()
     assert files and not any("retail_sales" in f for f in files)
