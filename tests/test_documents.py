@@ -204,3 +204,10 @@ def test_noun_chunks(spark):
     got = [(r.word, r.chunk, r.bos, r.eos, r.suffix3) for r in dm.token_features(df).orderBy("idx").collect()]
     assert [g[1] for g in got] == ["B-NP", "I-NP", "I-NP", "O", "B-NP", "I-NP", "O"]
     assert got[0][2] and got[-1][3] and got[1][4] == "ick"
+
+
+def test_token_features_shuffle_texts_and_not_words(spark, sf001, capsys):
+    dm.document_token_features(spark, sf001).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    got = dm.document_token_features(spark, sf001).select("doc_id", "sent", "idx", "word")
+    assert got.exceptAll(dm.document_token_table(spark, sf001)).isEmpty() and got.count() == dm.document_token_table(spark, sf001).count()
