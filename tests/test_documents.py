@@ -22,6 +22,16 @@ def test_matches_sql(spark, sf01, name):
     assert_matches_sql(getattr(dm, name)(spark, sf01), getattr(dm, name.upper() + "_SQL"), sf01, rel=1e-9)
 
 
+def test_tfidf_leaves_postings_of_common_terms_in_place(spark, sf001, capsys):
+    dm.document_tfidf(spark, sf001).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_tfidf_weighs_rare_terms_alike(spark, sf001, monkeypatch):
+    monkeypatch.setattr("quarry.operators.textmining.COMMON_TERMS", 50)
+    assert_matches_sql(dm.document_tfidf(spark, sf001), dm.DOCUMENT_TFIDF_SQL, sf001, rel=1e-9)
+
+
 def test_clean_rules(spark):
     # Made-up text for the test: hyphenation, C++, digits, accents and stop words.
     rows = [(1, "The a-b  C++ 2024 x2 Café\tdata!"), (2, None), (3, "the and of")]
