@@ -42,8 +42,10 @@ fares AS (
 """
 
 
-def fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.clean_fares(spark, data_dir)
+def fares(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """The clean fares of a folder of tables. A table of clean fares is taken as it is,
+    so that the parts of a study can share one."""
+    return source if isinstance(source, DataFrame) else ingest.clean_fares(spark, source)
 
 
 def flight_fares_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -439,7 +441,8 @@ def flight_fare_study(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = job_folder(spark, "flight_fare_study", output_dir)
     report = ingest.run_fares_job(spark, data_dir, sub(folder, "ingest"))
     rows = [("clean_fares", report["rows_written"])]
+    clean = spark.read.parquet(sub(report["folder"], "fares"))
     for name, fn in STUDY_PARTS.items():
-        write_table(fn(spark, data_dir), sub(folder, name))
+        write_table(fn(spark, clean), sub(folder, name))
         rows.append((name, spark.read.parquet(sub(folder, name)).count()))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")

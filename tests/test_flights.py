@@ -152,3 +152,13 @@ def test_significance_tree_partitions_days_left(spark, sf001):
 def test_city_trees_probabilities_sum_to_one(spark, sf001):
     got = fl.city_tree_classifiers(spark, sf001).groupBy("target", "case_id").agg(F.sum("probability").alias("s")).collect()
     assert got and all(math.isclose(r.s, 1.0, rel_tol=1e-9) for r in got)
+
+
+def test_parts_of_a_study_share_its_clean_fares(spark, sf001, tmp_path, monkeypatch):
+    def again(*_):
+        raise AssertionError("fares were cleaned again")
+
+    monkeypatch.setattr(fl.ingest, "clean_fares", again)
+    monkeypatch.setattr(fl, "STUDY_PARTS", {"hub_traffic": fl.hub_traffic})
+    rows = {r.table_name: r.n_rows for r in fl.flight_fare_study(spark, sf001, str(tmp_path)).collect()}
+    assert rows["clean_fares"] > rows["hub_traffic"] > 0
