@@ -57,6 +57,20 @@ class EnrichedSales:
     quarantine: DataFrame
 
 
+PRICE_KEY = ["product_identifier", "outlet", "week_id"]
+
+
+def with_week_price(sales: DataFrame, prices: DataFrame, n_rows: int) -> DataFrame:
+    """Add the selling price of the week to sales that ``spread`` has dealt by ``PRICE_KEY`` for ``n_rows`` rows."""
+    # Dealt like the sales, or the join would shuffle one side again or broadcast it.
+    week_price = (
+        spread(prices.filter(F.col("sell_price").isNotNull()), n_rows, *PRICE_KEY)
+        .groupBy(*PRICE_KEY)
+        .agg(F.min("sell_price").alias("sell_price"))
+    )
+    return sales.join(week_price, PRICE_KEY, "left")
+
+
 def enrich(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> EnrichedSales:
     """Plan the enriched sales table and the quarantine of rows with a bad date.
 
@@ -82,16 +96,8 @@ def enrich(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> Enriched
         "outlet", "state", "sales",
     )
     keyed = valid.join(bounded_broadcast(day_week), "date", "left")
-    price_key = ["product_identifier", "outlet", "week_id"]
     n_rows = sales.count()
-    distinct_rows = spread(keyed, n_rows, *price_key).dropDuplicates()
-    # Dealt like the sales, or the join would shuffle one side again or broadcast it.
-    week_price = (
-        spread(prices.filter(F.col("sell_price").isNotNull()), n_rows, *price_key)
-        .groupBy(*price_key)
-        .agg(F.min("sell_price").alias("sell_price"))
-    )
-    joined = distinct_rows.join(week_price, price_key, "left")
+    joined = with_week_price(spread(keyed, n_rows, *PRICE_KEY).dropDuplicates(), prices, n_rows)
     enriched = joined.select(
         "date", "week_id", "product_identifier", "department_identifier", "category_of_product", "outlet",
         "state", "sales", "sell_price",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources import retail as retail_src
-from quarry.sources.common import bounded_broadcast
+from quarry.sources.common import bounded_broadcast, spread
 from quarry.sources.schemas import SCHEMAS
 
 
@@ -36,6 +36,12 @@ def _overwrite(path: str):
     return write
 
 
+def batch_rows(spark: SparkSession, source_dir: str, max_files_per_trigger: int) -> int:
+    """About how many of the sales that have arrived so far meet in one micro-batch."""
+    arrived = spark.read.schema(SCHEMAS["retail_sales"]).parquet(source_dir)
+    return -(-arrived.count() * max_files_per_trigger // max(len(arrived.inputFiles()), max_files_per_trigger))
+
+
 def income_daily_totals(spark: SparkSession, source_dir: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Daily income totals per transaction type from a folder of income files."""
     _state_store(spark)
@@ -80,9 +86,10 @@ def retail_weekly_revenue(spark: SparkSession, source_dir: str, calendar: DataFr
     unique = valid.dropDuplicates()
     day_week = (calendar.select(retail_src.parse_day(F.col("date")).alias("date"), "week_id")
                 .filter(F.col("date").isNotNull()).dropDuplicates(["date"]))
-    week_price = (prices.filter(F.col("sell_price").isNotNull()).groupBy("product_identifier", "outlet", "week_id")
-                  .agg(F.min("sell_price").alias("sell_price")))
-    enriched = unique.join(bounded_broadcast(day_week), "date", "left").join(week_price, ["product_identifier", "outlet", "week_id"], "left")
+    # The tasks of the state are as many on the first day as ever after; those that join prices follow the rows.
+    n_rows = max(batch_rows(spark, source_dir, max_files_per_trigger), prices.count())
+    dated = unique.join(bounded_broadcast(day_week), "date", "left")
+    enriched = retail_src.with_week_price(spread(dated, n_rows, *retail_src.PRICE_KEY), prices, n_rows)
     weekly = enriched.filter(F.col("week_id").isNotNull()).groupBy("outlet", "week_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("sales").alias("units"), F.sum(F.col("sales") * F.col("sell_price")).alias("revenue"))
     result = os.path.join(folder, "weekly_revenue")

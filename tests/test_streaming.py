@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.plans.retail import ENRICHED_SALES_CTE
+from quarry.sources import common, retail
 from quarry.sources.readers import read_table
 from quarry.streaming import jobs
 from tests.oracle import assert_matches_sql
@@ -48,3 +49,22 @@ def test_retail_stream_equals_batch(spark, sf001, tmp_path):
     assert_matches_sql(got, sql, sf001)
     q = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert q.count() > 0 and set(r.reason for r in q.select("reason").distinct().collect()) == {"unparsable_date"}
+
+
+def test_price_join_of_a_batch_follows_its_rows(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    sales, prices = read_table(spark, sf001, "retail_sales"), read_table(spark, sf001, "weekly_prices")
+    src = str(tmp_path / "src")
+    sales.repartition(4).write.parquet(src)
+    assert jobs.batch_rows(spark, src, 1) == -(-sales.count() // 4)
+    assert jobs.batch_rows(spark, src, 9) == sales.count()
+    dealt, join = [], retail.with_week_price
+
+    def seen(left, right, n_rows):
+        dealt.append((left._jdf.queryExecution().analyzed().numPartitions(), n_rows))
+        return join(left, right, n_rows)
+
+    monkeypatch.setattr(retail, "with_week_price", seen)
+    jobs.retail_weekly_revenue(spark, src, read_table(spark, sf001, "retail_calendar"), prices, str(tmp_path / "out"), 4)
+    n_rows = max(sales.count(), prices.count())
+    assert dealt == [(-(-n_rows // 100), n_rows)]
