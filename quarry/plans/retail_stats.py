@@ -16,6 +16,7 @@ from quarry.operators.density import kde_on_grid
 from quarry.operators.ordering import global_rank
 from quarry.operators.ranks import running_weight
 from quarry.sources import retail as src
+from quarry.sources.readers import read_table
 
 PRICED = "sell_price IS NOT NULL AND sales IS NOT NULL"
 
@@ -194,7 +195,8 @@ def sales_stratified_split(spark: SparkSession, data_dir: str, fraction: float =
     tagged = e.crossJoin(F.broadcast(q)).withColumn("stratum", stratum.cast("int")).drop("q").withColumn(
         "_h", seeded_unit(seed, *tie)
     )
-    ranked = global_rank(tagged, [F.col("stratum").asc(), F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in tie], "_rank")
+    ranked = global_rank(tagged, [F.col("stratum").asc(), F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in tie], "_rank",
+                         n_rows=read_table(spark, data_dir, "retail_sales").count())
     sizes = tagged.groupBy("stratum").agg(F.count(F.lit(1)).alias("_m"))
     starts = sizes.select(
         "stratum", "_m",

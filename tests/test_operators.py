@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarry.operators import evaluation as ev
 from quarry.operators import features as fe
 from quarry.operators import tables as tb
-from quarry.sources import files
+from quarry.operators.ordering import global_rank
+from quarry.sources import common, files
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +119,11 @@ def test_assemble_and_catalog(spark, tmp_path):
     assert spark.table(names[0]).count() == 3
     files.register_views({"pages_view": pages})
     assert spark.sql("SELECT count(*) FROM pages_view").collect()[0][0] == 3
+
+
+def test_ranking_tasks_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 50)
+    rows = spark.range(1000).withColumn("x", F.xxhash64("id"))
+    ranked = global_rank(rows, [F.col("x").asc()])
+    assert ranked.select(F.spark_partition_id()).distinct().count() == 20
+    assert [r.x for r in ranked.orderBy("rank").collect()] == sorted(r.x for r in rows.collect())
