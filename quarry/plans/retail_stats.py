@@ -13,7 +13,7 @@ from quarry.functions.distributions import norm_ppf, norm_sf, t_two_sided_col
 from quarry.functions.exprs import seeded_unit
 from quarry.operators import stattests
 from quarry.operators.density import kde_on_grid
-from quarry.operators.ordering import global_rank
+from quarry.operators.ordering import global_rank, smallest_share
 from quarry.operators.ranks import running_weight
 from quarry.sources import retail as src
 from quarry.sources.readers import read_table
@@ -134,14 +134,15 @@ def sales_normality_screen(spark: SparkSession, data_dir: str, sample_size: int
     """Shapiro-Wilk W per category and state segment on a repeatable sample of at most
     ``sample_size`` rows each.
 
-    The per-segment sample is a top-n by a seeded hash (Spark limits each
-    group on the map side before the shuffle); each bounded sample is then
-    tested in one Arrow batch per segment.
+    The per-segment sample is a top-n by a seeded hash, taken from the rows with
+    small hashes; each bounded sample is then tested in one Arrow batch per segment.
     """
     e = src.enriched_sales(spark, data_dir).filter(F.col("sales").isNotNull())
     key = seeded_unit(seed, "date", "product_identifier", "outlet", "department_identifier", "category_of_product", "sales")
-    w = Window.partitionBy("category_of_product", "state").orderBy(key.asc(), "date", "product_identifier", "outlet")
-    sample = e.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= sample_size).select(
+    segment = ["category_of_product", "state"]
+    near = smallest_share(e.withColumn("_key", key), segment, "_key", sample_size)
+    w = Window.partitionBy(*segment).orderBy("_key", "date", "product_identifier", "outlet")
+    sample = near.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= sample_size).select(
         "category_of_product", "state", F.col("sales").cast("double").alias("sales")
     )
 
@@ -164,8 +165,8 @@ def retail_sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, group:
     """Exactly min(n, m) enriched rows per group of m rows, repeatable for a seed.
 
     The draw orders rows by a seeded hash of their content, so it does not
-    depend on partitioning. Ungrouped it is a distributed top-n; grouped it is
-    a row_number filter that Spark limits per group before shuffling.
+    depend on partitioning. Ungrouped it is a distributed top-n; grouped it
+    numbers the rows with small hashes.
     """
     e = src.enriched_sales(spark, data_dir)
     cols = ["date", "product_identifier", "outlet", "sales", "sell_price"]
@@ -174,8 +175,8 @@ def retail_sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, group:
     order = [key.asc()] + [F.col(c).asc_nulls_first() for c in tie]
     if group is None:
         return e.orderBy(*order).limit(n).select(F.lit(None).cast("string").alias("group_value"), *cols)
-    w = Window.partitionBy(group).orderBy(*order)
-    return e.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).select(
+    w = Window.partitionBy(group).orderBy("_key", *order[1:])
+    return smallest_share(e.withColumn("_key", key), [group], "_key", n).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).select(
         F.col(group).cast("string").alias("group_value"), *cols
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import evaluation as ev
 from quarry.operators import features as fe
 from quarry.operators import tables as tb
-from quarry.operators.ordering import global_rank
+from quarry.operators.ordering import global_rank, smallest_share
 from quarry.sources import common, files
 
 
@@ -127,3 +127,16 @@ def test_ranking_tasks_follow_the_rows(spark, monkeypatch):
     ranked = global_rank(rows, [F.col("x").asc()])
     assert ranked.select(F.spark_partition_id()).distinct().count() == 20
     assert [r.x for r in ranked.orderBy("rank").collect()] == sorted(r.x for r in rows.collect())
+
+
+def test_smallest_share_keeps_little_more_than_the_smallest(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 4 > 0, F.col("id") % 2).alias("g"), (F.col("id") * 7919 % 20_000 / 20_000).alias("u"))
+    kept = {}
+    for r in smallest_share(rows, ["g"], "u", 100).collect():
+        kept.setdefault(r.g, []).append(r.u)
+    whole = {}
+    for r in rows.collect():
+        whole.setdefault(r.g, []).append(r.u)
+    assert kept.keys() == whole.keys() == {None, 0, 1}
+    for g, units in kept.items():
+        assert sorted(units)[:100] == sorted(whole[g])[:100] and len(units) <= 120
