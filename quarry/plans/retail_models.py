@@ -255,11 +255,12 @@ def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42,
     """Fit eight retail models on a 75% split, score the held-out 25% and rank them:
     R2 and RMSE for the sales models, AUC for the classifiers (like with like).
     Models without an estimate are left out."""
-    base = _rows(spark, data_dir, ["sales", "sell_price", "state"]).persist(StorageLevel.MEMORY_AND_DISK)
-    levels = factor_levels(base, ["category_of_product", "state", "weekday"])
-    d, _, _ = design(base, ["category_of_product", "state", "weekday"], levels)
-    d = d.withColumn("split", F.when(seeded_unit(seed, *ROW_KEY) < 0.75, F.lit("train")).otherwise(F.lit("test")))
-    d = d.persist(StorageLevel.MEMORY_AND_DISK)
+    factors = ["category_of_product", "state", "weekday"]
+    split = F.when(seeded_unit(seed, *ROW_KEY) < 0.75, F.lit("train")).otherwise(F.lit("test"))
+    # Only these columns are kept: the dummies of a row take more room than the row, and are quick to make.
+    base = _rows(spark, data_dir, ["sales", "sell_price", "state"]).select(
+        "sales", "sold", "sales_band", "sell_price", *factors, split.alias("split")).persist(StorageLevel.MEMORY_AND_DISK)
+    d, _, levels = design(base, factors)
     train, test = d.filter(F.col("split") == "train"), d.filter(F.col("split") == "test")
     cat = [f"category_of_product{lv}" for lv in levels["category_of_product"][1:]]
     st = [f"state{lv}" for lv in levels["state"][1:]]
@@ -273,23 +274,20 @@ def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42,
     for name, alpha in PENALTIES.items():
         b0, beta = pen.solve_penalized(m, 4.0, alpha)
         preds[name] = pen.prediction(small, b0, beta)
-    pois = fit_glm(train.filter(F.col("sales") >= 0), "sales", small, "poisson", "log")
+    pois = fit_glm(train.filter(F.col("sales") >= 0), "sales", small, "poisson", "log", persist=False)
     if pois.exists:
         preds["poisson"] = pois.mean()
-    tree = _tree_pipeline(train, ["category_of_product", "state", "weekday"], leaf=False).fit(train)
-    tree_scored = tree.transform(test).select("sales", F.col("prediction").alias("_pred")).withColumn("model", F.lit("tree"))
-    scored = None
-    for name, expr in preds.items():
-        part = test.select("sales", expr.alias("_pred")).withColumn("model", F.lit(name))
-        scored = part if scored is None else scored.unionByName(part)
-    scored = scored.unionByName(tree_scored)
+    tree = _tree_pipeline(train, factors, leaf=False).fit(train)
+    preds["tree"] = F.col("prediction")
+    # One scan of the held-out rows scores every model.
+    scored = tree.transform(test).select("sales", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("model"), expr.alias("_pred")) for name, expr in preds.items()])))
     reg = regression_metrics(scored, "sales", "_pred", ["model"])
-    metrics = reg.select("model", F.lit("r2").alias("metric"), F.col("r2").alias("value")).unionByName(
-        reg.select("model", F.lit("rmse").alias("metric"), F.col("rmse").alias("value"))
-    )
-    logit = fit_glm(train, "sold", small, "binomial", "logit")
+    metrics = reg.select("model", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(name).alias("value")) for name in ["r2", "rmse"]])))
+    logit = fit_glm(train, "sold", small, "binomial", "logit", persist=False)
     auc_logit = auc_from_scores(test.withColumn("_p", logit.mean()), "sold", "_p").where(F.lit(logit.exists)).select(F.lit("logit").alias("model"), F.lit("auc").alias("metric"), F.col("auc").alias("value"))
-    multi = fit_multinomial(train.filter(F.col("sales_band").isNotNull()), "sales_band", ["sell_price"] + cat)
+    multi = fit_multinomial(train.filter(F.col("sales_band").isNotNull()), "sales_band", ["sell_price"] + cat, persist=False)
     probs = multi.probabilities()
     mscored = test.filter(F.col("sales_band").isNotNull()).select("sales_band", *[p.alias(f"_p{c}") for p, c in zip(probs, multi.classes)])
     mauc = multiclass_auc(mscored, "sales_band", {c: f"_p{c}" for c in multi.classes})
@@ -297,7 +295,6 @@ def retail_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42,
     allm = metrics.unionByName(auc_logit).unionByName(auc_multi)
     folder = job_folder(spark, "retail_model_leaderboard", output_dir)
     write_table(allm, sub(folder, "metrics"))
-    d.unpersist()
     base.unpersist()
     allm = spark.read.parquet(sub(folder, "metrics"))
     order = F.when(F.col("metric") == "rmse", F.col("value")).otherwise(-F.col("value"))

@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators import glm
 from quarry.operators.glm import fit_glm, fit_multinomial
 from quarry.plans import retail, retail_models as rm
 from tests.oracle import duckdb_rows
@@ -177,3 +179,21 @@ def test_leaderboard_ranks_each_metric(spark, sf001):
     assert [r.value for r in board["r2"]] == sorted((r.value for r in board["r2"]), reverse=True)
     assert [r.model for r in board["rmse"]] == [r.model for r in board["r2"]] and len(board["r2"]) >= 5
     assert all(0.5 < r.value <= 1 for r in board["auc"])
+
+
+def test_fits_to_many_rows_take_few_passes(spark, monkeypatch):
+    u = lambda k: F.pmod(F.xxhash64(F.lit(k), "id"), F.lit(10_000)) / 10_000
+    rows = spark.range(30_000).select("id", (4 * u(1)).alias("x")).select(
+        "x", (u(2) < 1 / (1 + F.exp(4 - F.col("x")))).cast("int").alias("y")).persist()
+    passes, sums = [], glm.batch_sums
+    monkeypatch.setattr(glm, "batch_sums", lambda *a: passes.append(1) or sums(*a))
+    for fit in (lambda: fit_glm(rows, "y", ["x"]), lambda: fit_glm(rows, "y", ["x"], "poisson", "log"), lambda: fit_multinomial(rows, "y", ["x"])):
+        monkeypatch.setattr(glm, "START_ROWS", 1_000_000)
+        passes.clear()
+        cold, before = fit(), len(passes)
+        monkeypatch.setattr(glm, "START_ROWS", 5_000)
+        passes.clear()
+        warm = fit()
+        assert len(passes) < before and warm.exists and cold.exists
+        assert np.allclose(warm.beta, cold.beta, rtol=1e-8) and warm.loglik == pytest.approx(cold.loglik)
+    rows.unpersist()
